@@ -9,18 +9,19 @@ prediction and truth values agree and ``0`` when they differ. From a code
 * a category (``mismatch_type``) that singles out differences in the entity
   id, the column an entity-resolution decision hinges on.
 
-All are unrolled ``when`` / ``substring`` expressions over a fixed label list,
-so they are generated code rather than interpreted lambdas or Python UDFs.
+All are unrolled ``CASE`` / ``substring`` expressions over a fixed label
+list, so they run as generated code rather than Python.
 """
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairaudit.functions.tokens import names_agree
+from pairaudit.functions.sql import concat, ident, string
+from pairaudit.functions.tokens import names_agree_sql
 from pairaudit.spec import AuditSpec
 
 NA = "NA"
@@ -32,73 +33,87 @@ MISSING = "Record Missing from ER Output"
 UNKNOWN = "Unknown Error"
 
 
-def column_agrees(spec: AuditSpec, name: str, pred: Column, truth: Column) -> Column:
+def column_agrees_sql(spec: AuditSpec, name: str, pred: str, truth: str) -> str:
     """Boolean, never NULL: whether one compared column agrees."""
     if name in spec.token_columns:
-        return names_agree(pred, truth, spec.tokenizer, spec.null_names_agree)
-    return pred.eqNullSafe(truth)
+        return names_agree_sql(pred, truth, spec.tokenizer, spec.null_names_agree)
+    return f"({pred} <=> {truth})"
 
 
-def mismatch_code(spec: AuditSpec, pred: str, truth: str) -> Column:
-    """Code of a paired row; ``pred`` and ``truth`` qualify the two sides."""
-    bits = [
-        F.when(column_agrees(spec, name, F.col(f"{pred}.{name}"), F.col(f"{truth}.{name}")), F.lit("1")).otherwise(
-            F.lit("0")
-        )
-        for name in spec.compared_columns
-    ]
-    return F.concat(*bits)
+def qualified(side: str, name: str) -> str:
+    """``side.name``: a field of a struct column or a column of an aliased frame."""
+    return ident(name, side)
 
 
-def zero_count(code: Column) -> Column:
+def agreement_sql(spec: AuditSpec, pred: str, truth: str, ref: Callable[[str, str], str] = qualified) -> list[str]:
+    """Per compared column, whether the two sides agree; ``ref(side, name)`` names a side's column."""
+    return [column_agrees_sql(spec, n, ref(pred, n), ref(truth, n)) for n in spec.compared_columns]
+
+
+def mismatch_code_sql(spec: AuditSpec, pred: str, truth: str, ref: Callable[[str, str], str] = qualified) -> str:
+    """Code of a paired row; ``pred`` and ``truth`` name the two sides."""
+    return concat([f"CASE WHEN {a} THEN '1' ELSE '0' END" for a in agreement_sql(spec, pred, truth, ref)])
+
+
+def mismatch_code(spec: AuditSpec, pred: str, truth: str, ref: Callable[[str, str], str] = qualified) -> Column:
+    return F.expr(mismatch_code_sql(spec, pred, truth, ref))
+
+
+def zero_count_sql(code: str) -> str:
     """Number of ``0`` characters; NULL for a NULL code."""
-    return (F.length(code) - F.length(F.replace(code, F.lit("0"), F.lit("")))).cast("int")
+    return f"CAST(length({code}) - length(replace({code}, '0', '')) AS INT)"
+
 
+def zero_count(code: str) -> Column:
+    return F.expr(zero_count_sql(ident(code)))
 
-def mismatch_columns(code: Column, labels: Sequence[str]) -> Column:
+
+def mismatch_columns_sql(code: str, labels: Sequence[str]) -> str:
     """Labels at the ``0`` positions, in order, joined with ``,``.
 
     ``''`` when nothing differs, NULL for a NULL code. A ``0`` past the label
     list is named ``bit_<position>`` (1-based); codes built by the audit
     always have a label for every position.
     """
-    parts = [
-        F.when(F.substring(code, i + 1, 1) == "0", F.lit(label)) for i, label in enumerate(labels)
-    ]
-    named = F.concat_ws(",", *parts)
+    parts = [f"CASE WHEN substring({code}, {i + 1}, 1) = '0' THEN {string(label)} END" for i, label in enumerate(labels)]
+    named = "concat_ws(',', " + ", ".join(parts) + ")"
     width = len(labels)
-    tail = F.array_join(
-        F.transform(
-            F.filter(
-                F.sequence(F.lit(width + 1), F.greatest(F.length(code), F.lit(width + 1))),
-                lambda p: F.substring(code, p, 1) == "0",
-            ),
-            lambda p: F.concat(F.lit("bit_"), p.cast("string")),
-        ),
-        ",",
+    tail = (
+        f"array_join(transform(filter(sequence({width + 1}, greatest(length({code}), {width + 1})), "
+        f"i -> substring({code}, i, 1) = '0'), i -> concat('bit_', CAST(i AS STRING))), ',')"
     )
-    long_code = F.concat_ws(",", F.when(named != "", named), F.when(tail != "", tail))
-    return F.when(code.isNull(), F.lit(None).cast("string")).when(F.length(code) <= width, named).otherwise(long_code)
+    long_code = f"concat_ws(',', nullif({named}, ''), nullif({tail}, ''))"
+    return f"CASE WHEN {code} IS NULL THEN NULL WHEN length({code}) <= {width} THEN {named} ELSE {long_code} END"
+
 
+def mismatch_columns(code: str, labels: Sequence[str]) -> Column:
+    return F.expr(mismatch_columns_sql(ident(code), labels))
 
-def deviation(code: Column, label_count: int, method: str = "floor") -> Column:
+
+def deviation_sql(code: str, label_count: int, method: str = "floor") -> str:
     """Share of ``0`` characters among ``label_count`` labels, in percent."""
-    zeros = zero_count(code)
+    zeros = zero_count_sql(code)
     if method == "floor":
-        return F.floor(zeros * F.lit(100) / F.lit(label_count)).cast("int")
+        return f"CAST(floor({zeros} * 100 / {label_count}) AS INT)"
     if method == "truncate":
-        return (zeros.cast("double") / F.lit(float(label_count)) * F.lit(100.0)).cast("int")
+        return f"CAST(CAST({zeros} AS DOUBLE) / {float(label_count)!r}D * 100.0D AS INT)"
     raise ValueError(f"unknown deviation method {method!r}")
 
 
-def code_status(code: Column) -> Column:
+def deviation(code: str, label_count: int, method: str = "floor") -> Column:
+    return F.expr(deviation_sql(ident(code), label_count, method))
+
+
+def code_status_sql(code: str) -> str:
     """``Mismatch`` if the code has a ``0``, else ``Match``; NULL for NULL."""
-    return F.when(code.isNull(), F.lit(None).cast("string")).when(code.contains("0"), F.lit("Mismatch")).otherwise(
-        F.lit("Match")
-    )
+    return f"CASE WHEN {code} IS NULL THEN NULL WHEN contains({code}, '0') THEN 'Mismatch' ELSE 'Match' END"
 
 
-def mismatch_type(code: Column, flag: Column, entity_position: int | None) -> Column:
+def code_status(code: str) -> Column:
+    return F.expr(code_status_sql(ident(code)))
+
+
+def mismatch_type_sql(code: str, flag: str, entity_position: int | None) -> str:
     """Category of a code and presence flag.
 
     With no flag (both sides present): ``NA`` without zeros, then by the
@@ -109,21 +124,22 @@ def mismatch_type(code: Column, flag: Column, entity_position: int | None) -> Co
     an extra prediction, flag true a missing one; a flag without zeros is
     ``Unknown Error``. NULL code, NULL category.
     """
-    zeros = zero_count(code)
+    zeros = zero_count_sql(code)
     if entity_position is None:
-        entity_bit = F.lit("1")
+        bit = "'1'"
     else:
-        entity_bit = F.when(F.length(code) > entity_position, F.substring(code, entity_position + 1, 1)).otherwise(
-            F.lit("1")
-        )
-    paired = flag.isNull()
+        bit = f"CASE WHEN length({code}) > {entity_position} THEN substring({code}, {entity_position + 1}, 1) ELSE '1' END"
     return (
-        F.when(code.isNull(), F.lit(None).cast("string"))
-        .when(paired & (zeros == 0), F.lit(NA))
-        .when(paired & (entity_bit == "0") & (zeros == 1), F.lit(ONLY_ENTITY))
-        .when(paired & (entity_bit == "0") & (zeros > 1), F.lit(ENTITY_AND_OTHER))
-        .when(paired & (zeros >= 1), F.lit(OTHER_COLUMNS))
-        .when(~flag & (zeros >= 1), F.lit(EXTRA))
-        .when(flag & (zeros >= 1), F.lit(MISSING))
-        .otherwise(F.lit(UNKNOWN))
+        f"CASE WHEN {code} IS NULL THEN NULL "
+        f"WHEN {flag} IS NULL AND {zeros} = 0 THEN '{NA}' "
+        f"WHEN {flag} IS NULL AND {bit} = '0' AND {zeros} = 1 THEN '{ONLY_ENTITY}' "
+        f"WHEN {flag} IS NULL AND {bit} = '0' AND {zeros} > 1 THEN '{ENTITY_AND_OTHER}' "
+        f"WHEN {flag} IS NULL AND {zeros} >= 1 THEN '{OTHER_COLUMNS}' "
+        f"WHEN NOT {flag} AND {zeros} >= 1 THEN '{EXTRA}' "
+        f"WHEN {flag} AND {zeros} >= 1 THEN '{MISSING}' "
+        f"ELSE '{UNKNOWN}' END"
     )
+
+
+def mismatch_type(code: str, flag: str, entity_position: int | None) -> Column:
+    return F.expr(mismatch_type_sql(ident(code), ident(flag), entity_position))

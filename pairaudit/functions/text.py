@@ -15,8 +15,8 @@ Two encodings join those texts:
   NULL as ``~``, concatenated without a separator, so two encodings are equal
   exactly when all values are.
 
-All functions return ``Column`` expressions built from Spark built-ins, so
-they stay inside whole-stage code generation.
+Expressions are Spark built-ins only, so they stay inside whole-stage code
+generation.
 """
 
 from __future__ import annotations
@@ -25,20 +25,12 @@ from typing import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DoubleType,
-    FloatType,
-    StringType,
-    StructType,
-)
+from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructType
 
+from pairaudit.functions.sql import ident
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
-
-def plain_number_text(c: Column | str) -> Column:
+def plain_number_text_sql(x: str) -> str:
     """Shortest round-trip decimal text of a double, without an exponent.
 
     Spark writes doubles below 1e-3 or from 1e7 on in scientific notation
@@ -48,22 +40,27 @@ def plain_number_text(c: Column | str) -> Column:
     Other values keep Spark's shortest form, which already has a fractional
     digit; values outside that exponent range keep scientific notation.
     """
-    s = _col(c).cast("string")
-    small = s.try_cast("decimal(38,37)").cast("string")
-    large = s.try_cast("decimal(38,10)").cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(F.when(s.contains("E-"), small).otherwise(large), r"0+$", ""), r"\.$", ".0"
+    s = f"CAST({x} AS STRING)"
+    small = f"CAST(try_cast({s} AS DECIMAL(38,37)) AS STRING)"
+    large = f"CAST(try_cast({s} AS DECIMAL(38,10)) AS STRING)"
+    plain = (
+        f"regexp_replace(regexp_replace(CASE WHEN contains({s}, 'E-') THEN {small} ELSE {large} END, "
+        f"r'0+$', ''), r'\\.$', '.0')"
     )
-    return F.when(s.contains("E"), F.coalesce(plain, s)).otherwise(s)
+    return f"CASE WHEN contains({s}, 'E') THEN coalesce({plain}, {s}) ELSE {s} END"
+
+
+def plain_number_text(c: str) -> Column:
+    return F.expr(plain_number_text_sql(ident(c)))
 
 
-def value_text(c: Column | str, dtype: DataType) -> Column:
+def value_text_sql(x: str, dtype: DataType) -> str:
     """Text of a value for keys and fingerprints; NULL stays NULL."""
     if isinstance(dtype, StringType):
-        return _col(c)
+        return x
     if isinstance(dtype, (DoubleType, FloatType)):
-        return plain_number_text(c)
-    return _col(c).cast("string")
+        return plain_number_text_sql(x)
+    return f"CAST({x} AS STRING)"
 
 
 def _types(schema: StructType, columns: Iterable[str]) -> list[tuple[str, DataType]]:
@@ -76,45 +73,44 @@ def _types(schema: StructType, columns: Iterable[str]) -> list[tuple[str, DataTy
     return out
 
 
-def plain_encoding(schema: StructType, columns: Iterable[str], qualifier: str | None = None) -> Column:
+def plain_encoding_sql(schema: StructType, columns: Iterable[str], qualifier: str | None = None) -> str:
     """Texts joined with ``-``, NULL written as ``''``."""
-    parts = [
-        F.coalesce(value_text(_qualified(name, qualifier), dtype), F.lit(""))
-        for name, dtype in _types(schema, columns)
-    ]
-    return F.concat_ws("-", *parts)
+    parts = [f"coalesce({value_text_sql(ident(n, qualifier), t)}, '')" for n, t in _types(schema, columns)]
+    return "concat_ws('-', " + ", ".join(parts) + ")"
 
 
-def unambiguous_encoding(schema: StructType, columns: Iterable[str], qualifier: str | None = None) -> Column:
+def unambiguous_encoding_sql(schema: StructType, columns: Iterable[str], qualifier: str | None = None) -> str:
     """Each value as ``<length>:<text>``, NULL as ``~``, with no separator."""
     parts = []
-    for name, dtype in _types(schema, columns):
-        t = value_text(_qualified(name, qualifier), dtype)
-        parts.append(F.coalesce(F.concat(F.char_length(t).cast("string"), F.lit(":"), t), F.lit("~")))
-    return F.concat(*parts)
+    for n, t in _types(schema, columns):
+        v = value_text_sql(ident(n, qualifier), t)
+        parts.append(f"coalesce(concat(CAST(char_length({v}) AS STRING), ':', {v}), '~')")
+    return "concat(" + ", ".join(parts) + ")"
 
 
-def _qualified(name: str, qualifier: str | None) -> Column:
-    return F.col(f"{qualifier}.{name}") if qualifier else F.col(name)
+def composite_key_sql(
+    schema: StructType, key_columns: Iterable[str], unambiguous: bool = False, qualifier: str | None = None
+) -> str:
+    """Pair key string of the key columns; never NULL."""
+    enc = unambiguous_encoding_sql if unambiguous else plain_encoding_sql
+    return enc(schema, key_columns, qualifier)
 
 
 def composite_key(
-    schema: StructType,
-    key_columns: Iterable[str],
-    unambiguous: bool = False,
-    qualifier: str | None = None,
+    schema: StructType, key_columns: Iterable[str], unambiguous: bool = False, qualifier: str | None = None
 ) -> Column:
-    """Pair key string of the key columns; never NULL."""
-    enc = unambiguous_encoding if unambiguous else plain_encoding
-    return enc(schema, key_columns, qualifier)
+    return F.expr(composite_key_sql(schema, key_columns, unambiguous, qualifier))
+
+
+def row_fingerprint_sql(
+    schema: StructType, columns: Iterable[str], unambiguous: bool = True, qualifier: str | None = None
+) -> str:
+    """Lower-case hex MD5 of the encoded row; never NULL."""
+    enc = unambiguous_encoding_sql if unambiguous else plain_encoding_sql
+    return f"md5({enc(schema, columns, qualifier)})"
 
 
 def row_fingerprint(
-    schema: StructType,
-    columns: Iterable[str],
-    unambiguous: bool = True,
-    qualifier: str | None = None,
+    schema: StructType, columns: Iterable[str], unambiguous: bool = True, qualifier: str | None = None
 ) -> Column:
-    """Lower-case hex MD5 of the encoded row; never NULL."""
-    enc = unambiguous_encoding if unambiguous else plain_encoding
-    return F.md5(enc(schema, columns, qualifier))
+    return F.expr(row_fingerprint_sql(schema, columns, unambiguous, qualifier))

@@ -18,32 +18,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def letter_tokens(c: Column) -> Column:
+def letter_tokens_sql(x: str) -> str:
     """Lower-cased Unicode letter runs; ``[]`` when there are none."""
-    return F.regexp_extract_all(F.lower(c), F.lit(r"\p{L}+"), 0)
+    return f"regexp_extract_all(lower({x}), r'\\p{{L}}+', 0)"
 
 
-def ascii_tokens(c: Column) -> Column:
+def ascii_tokens_sql(x: str) -> str:
     """Historical tokens: non ``a``-``z`` to space, split at whitespace runs."""
-    return F.split(F.regexp_replace(c, r"[^a-z]", " "), r"\s+", -1)
+    return f"split(regexp_replace({x}, r'[^a-z]', ' '), r'\\s+', -1)"
 
 
-def name_tokens(c: Column, tokenizer: str = "letters") -> Column:
+def name_tokens_sql(x: str, tokenizer: str = "letters") -> str:
     if tokenizer == "letters":
-        return letter_tokens(c)
+        return letter_tokens_sql(x)
     if tokenizer == "ascii":
-        return ascii_tokens(c)
+        return ascii_tokens_sql(x)
     raise ValueError(f"unknown tokenizer {tokenizer!r}")
 
 
-def names_agree(a: Column, b: Column, tokenizer: str = "letters", null_names_agree: bool = True) -> Column:
+def name_tokens(c: str, tokenizer: str = "letters") -> Column:
+    """Tokens of the named column."""
+    return F.expr(name_tokens_sql(f"`{c}`", tokenizer))
+
+
+def names_agree_sql(a: str, b: str, tokenizer: str = "letters", null_names_agree: bool = True) -> str:
     """Boolean, never NULL: whether two names agree.
 
     With ``null_names_agree`` two NULLs agree and equal texts agree; otherwise
     (historical behaviour) a NULL on either side never agrees. In both modes a
     shared token makes the names agree.
     """
-    overlap = F.coalesce(F.arrays_overlap(name_tokens(a, tokenizer), name_tokens(b, tokenizer)), F.lit(False))
+    overlap = f"coalesce(arrays_overlap({name_tokens_sql(a, tokenizer)}, {name_tokens_sql(b, tokenizer)}), false)"
+    both = f"({a} IS NOT NULL AND {b} IS NOT NULL AND {overlap})"
     if null_names_agree:
-        return a.eqNullSafe(b) | (a.isNotNull() & b.isNotNull() & overlap)
-    return a.isNotNull() & b.isNotNull() & overlap
+        return f"(({a} <=> {b}) OR {both})"
+    return both
+
+
+def names_agree(a: str, b: str, tokenizer: str = "letters", null_names_agree: bool = True) -> Column:
+    """Agreement of the two named columns."""
+    return F.expr(names_agree_sql(f"`{a}`", f"`{b}`", tokenizer, null_names_agree))

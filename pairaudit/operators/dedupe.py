@@ -19,6 +19,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairaudit.functions.sql import ident
 from pairaudit.spec import CORRECTED, AuditSpec
 
 PAIR = "_pair"
@@ -26,18 +27,26 @@ ROWS_FOR_KEY = "rows_for_key"
 PREDICTION_EXTRA = ("scored_at", "model_version")
 
 
+def pair_key_sql(spec: AuditSpec = CORRECTED) -> str:
+    return "struct(" + ", ".join(ident(k) for k in spec.key_columns) + ")"
+
+
 def pair_key(spec: AuditSpec = CORRECTED) -> Column:
     """The pair key as a struct of the key columns."""
-    return F.struct(*[F.col(k) for k in spec.key_columns])
+    return F.expr(pair_key_sql(spec))
+
+
+# Survivor preference: lowest rank, highest score (NULL lowest), latest scoring.
+SURVIVOR_ORDER_SQL = [
+    "0L - CAST(`er_rank` AS BIGINT) AS _o_rank",
+    "`er_score` AS _o_score",
+    "`scored_at` AS _o_time",
+]
 
 
-def survivor_order() -> list[Column]:
-    """Survivor preference: lowest rank, highest score (NULL lowest), latest scoring."""
-    return [
-        (F.lit(0).cast("long") - F.col("er_rank").cast("long")).alias("_o_rank"),
-        F.col("er_score").alias("_o_score"),
-        F.col("scored_at").alias("_o_time"),
-    ]
+def best_row(payload: Sequence[str]) -> Column:
+    """``max`` of the preference order followed by the row: the survivor."""
+    return F.expr("max(struct(" + ", ".join([*SURVIVOR_ORDER_SQL, *[ident(c) for c in payload]]) + ")) AS _best")
 
 
 def dedupe_with_pair(
@@ -52,9 +61,8 @@ def dedupe_with_pair(
     the row's values and the result does not depend on row order.
     """
     payload = [*spec.compared_columns, *[c for c in keep if c not in spec.compared_columns]]
-    best = F.max(F.struct(*survivor_order(), *[F.col(c) for c in payload])).alias("_best")
-    grouped = pairs.groupBy(pair_key(spec).alias(PAIR)).agg(best, F.count(F.lit(1)).alias(ROWS_FOR_KEY))
-    return grouped.select(PAIR, *[F.col(f"_best.{c}").alias(c) for c in payload], ROWS_FOR_KEY)
+    grouped = pairs.groupBy(pair_key(spec).alias(PAIR)).agg(best_row(payload), F.expr(f"count(1) AS {ROWS_FOR_KEY}"))
+    return grouped.selectExpr(PAIR, *[f"{ident(c, '_best')} AS {ident(c)}" for c in payload], ROWS_FOR_KEY)
 
 
 def dedupe_predictions(
@@ -69,4 +77,4 @@ def dedupe_predictions(
 def distinct_truth(truth: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """Truth rows equal in the compared and extra columns kept once, with ``_pair``."""
     cols = [*spec.compared_columns, *spec.truth_extra_columns]
-    return truth.select(*cols).distinct().withColumn(PAIR, pair_key(spec))
+    return truth.select(*cols).distinct().selectExpr(*[ident(c) for c in cols], f"{pair_key_sql(spec)} AS {PAIR}")

@@ -17,95 +17,82 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pairaudit.functions.codes import column_agrees, zero_count
-from pairaudit.functions.text import value_text
-from pairaudit.operators.reconcile import P, T, in_prediction, in_truth, rows_identical
+from pairaudit.functions.codes import agreement_sql
+from pairaudit.functions.sql import ident, string
+from pairaudit.functions.text import value_text_sql
+from pairaudit.operators.reconcile import BOTH, IN_P, IN_T, P, T, rows_identical_sql, side_ref, side_types
 from pairaudit.spec import CORRECTED, AuditSpec
 
 
 def paired(frame: DataFrame) -> DataFrame:
-    return frame.where(in_prediction() & in_truth())
+    return frame.where(BOTH)
 
 
-def _bits(spec: AuditSpec) -> list[Column]:
-    return [
-        column_agrees(spec, name, F.col(f"{P}.{name}"), F.col(f"{T}.{name}")) for name in spec.compared_columns
-    ]
-
-
-def _rows_from_structs(df: DataFrame, structs: list[Column]) -> DataFrame:
-    return df.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+def _explode_structs(df: DataFrame, structs: list[str], keep: list[str] = ()) -> DataFrame:
+    """One row per non-NULL struct of ``structs`` (NULL entries are skipped)."""
+    array = "array_compact(array(" + ", ".join(structs) + "))"
+    return df.selectExpr(*keep, f"explode({array}) AS d").selectExpr(*keep, "d.*")
 
 
 def mismatch_column_frequency(frame: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """Per compared column: paired rows whose code has ``0`` there, and their share."""
-    bits = _bits(spec)
-    counts = paired(frame).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.count_if(~b).alias(f"_z{i}") for i, b in enumerate(bits)]
+    agrees = agreement_sql(spec, P, T, side_ref)
+    counts = paired(frame).selectExpr(*[f"{a} AS _a{i}" for i, a in enumerate(agrees)]).agg(
+        F.expr("count(1) AS _n"), *[F.expr(f"count_if(NOT _a{i}) AS _z{i}") for i in range(len(agrees))]
     )
-    n = F.col("_n")
     structs = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(i + 1).alias("position"),
-            F.col(f"_z{i}").alias("mismatches"),
-            F.when(n > 0, F.col(f"_z{i}") / n).otherwise(F.lit(0.0)).alias("mismatch_share"),
-        )
+        f"struct({string(name)} AS column_name, {i + 1} AS position, _z{i} AS mismatches, "
+        f"CASE WHEN _n > 0 THEN _z{i} / _n ELSE 0.0D END AS mismatch_share)"
         for i, name in enumerate(spec.compared_columns)
     ]
-    return _rows_from_structs(counts, structs)
+    return _explode_structs(counts, structs)
 
 
 def column_value_diff(frame: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """One row per paired row and disagreeing column, with both values as text."""
-    p_type = frame.schema[P].dataType
+    types = side_types(frame, P)
     entries = []
-    for name, agrees in zip(spec.compared_columns, _bits(spec)):
-        dtype = p_type[name].dataType
+    for name, agrees in zip(spec.compared_columns, agreement_sql(spec, P, T, side_ref)):
+        dtype = types[name]
+        pv, tv = value_text_sql(side_ref(P, name), dtype), value_text_sql(side_ref(T, name), dtype)
         entries.append(
-            F.when(
-                ~agrees,
-                F.struct(
-                    F.lit(name).alias("column_name"),
-                    value_text(F.col(f"{P}.{name}"), dtype).alias("prediction_value"),
-                    value_text(F.col(f"{T}.{name}"), dtype).alias("truth_value"),
-                ),
-            )
+            f"CASE WHEN NOT {agrees} THEN struct({string(name)} AS column_name, "
+            f"{pv} AS prediction_value, {tv} AS truth_value) END"
         )
-    rows = paired(frame).select(
-        *[F.col(f"{P}.{k}").alias(k) for k in spec.key_columns],
-        F.explode(F.array_compact(F.array(*entries))).alias("d"),
-    )
-    return rows.select(*spec.key_columns, "d.column_name", "d.prediction_value", "d.truth_value")
+    keys = [f"{side_ref(P, k)} AS {ident(k)}" for k in spec.key_columns]
+    rows = paired(frame).selectExpr(*keys, "explode(array_compact(array(" + ", ".join(entries) + "))) AS d")
+    return rows.selectExpr(*[ident(k) for k in spec.key_columns], "d.column_name", "d.prediction_value", "d.truth_value")
 
 
 def entity_id_crosswalk(frame: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """Predicted and truth entity ids of paired rows that disagree on them."""
     entity = spec.entity_column
-    bits = _bits(spec)
+    agrees = agreement_sql(spec, P, T, side_ref)
     pos = spec.compared_columns.index(entity)
-    others_agree = F.lit(True)
-    for i, b in enumerate(bits):
-        if i != pos:
-            others_agree = others_agree & b
-    rows = paired(frame).where(~bits[pos])
-    return rows.groupBy(
-        F.col(f"{P}.{entity}").alias("predicted_entity_id"), F.col(f"{T}.{entity}").alias("truth_entity_id")
-    ).agg(F.count(F.lit(1)).alias("pairs"), F.count_if(others_agree).alias("only_entity"))
+    others = " AND ".join(a for i, a in enumerate(agrees) if i != pos) or "true"
+    rows = paired(frame).where(f"NOT {agrees[pos]}").selectExpr(
+        f"{side_ref(P, entity)} AS predicted_entity_id", f"{side_ref(T, entity)} AS truth_entity_id", f"{others} AS _only"
+    )
+    return rows.groupBy("predicted_entity_id", "truth_entity_id").agg(
+        F.expr("count(1) AS pairs"), F.expr("count_if(_only) AS only_entity")
+    )
 
 
 def daily_validation_trend(frame: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """Per day of the survivor's scoring: compared, differing and unpaired rows."""
-    rows = frame.where(in_prediction())
-    both = in_truth()
-    differ = both & ~rows_identical(frame, spec)
-    agg = rows.groupBy(F.to_date(F.col(f"{P}.scored_at")).alias("score_day")).agg(
-        F.count_if(both).alias("compared"),
-        F.count_if(differ).alias("mismatched"),
-        F.count_if(~both).alias("extra"),
+    rows = frame.where(IN_P).selectExpr(
+        f"to_date({side_ref(P, 'scored_at')}) AS score_day",
+        f"{IN_T} AS _both",
+        f"{IN_T} AND NOT {rows_identical_sql(frame, spec)} AS _differ",
     )
-    return agg.withColumn(
-        "mismatch_share", F.when(F.col("compared") > 0, F.col("mismatched") / F.col("compared"))
+    agg = rows.groupBy("score_day").agg(
+        F.expr("count_if(_both) AS compared"),
+        F.expr("count_if(_differ) AS mismatched"),
+        F.expr("count_if(NOT _both) AS extra"),
+    )
+    return agg.selectExpr(
+        "score_day", "compared", "mismatched", "extra",
+        "CASE WHEN compared > 0 THEN mismatched / compared END AS mismatch_share",
     )
 
 
@@ -143,16 +130,14 @@ def normalised_mismatch_residue(frame: DataFrame, spec: AuditSpec = CORRECTED) -
     into one row per differing string value pair first, so the Python step
     sees just those, in Arrow batches.
     """
-    p_type = frame.schema[P].dataType
-    names = [n for n in spec.compared_columns if p_type[n].dataType.simpleString() == "string"]
+    types = side_types(frame, P)
+    names = [n for n in spec.compared_columns if types[n].simpleString() == "string"]
     entries = [
-        F.when(
-            ~F.col(f"{P}.{n}").eqNullSafe(F.col(f"{T}.{n}")),
-            F.struct(F.lit(n).alias("column_name"), F.col(f"{P}.{n}").alias("a"), F.col(f"{T}.{n}").alias("b")),
-        )
+        f"CASE WHEN NOT ({side_ref(P, n)} <=> {side_ref(T, n)}) THEN "
+        f"struct({string(n)} AS column_name, {side_ref(P, n)} AS a, {side_ref(T, n)} AS b) END"
         for n in names
     ]
-    diffs = paired(frame).select(F.explode(F.array_compact(F.array(*entries))).alias("d")).select("d.*")
+    diffs = _explode_structs(paired(frame), entries)
     residue = diffs.select(
         "column_name", (~normalise(F.col("a")).eqNullSafe(normalise(F.col("b")))).alias("still_differs")
     )
@@ -175,5 +160,4 @@ __all__ = [
     "entity_id_crosswalk",
     "mismatch_column_frequency",
     "normalised_mismatch_residue",
-    "zero_count",
 ]

@@ -14,9 +14,10 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairaudit.functions.rules import error_class, rule_matches
+from pairaudit.functions.rules import error_class_sql, rule_matches, rule_sql
+from pairaudit.functions.sql import ident, string
 from pairaudit.operators.labels import PRED_MATCHED, RULE_MATCHED, TRUTH_MATCHED
-from pairaudit.operators.reconcile import P, T, error_matrix_class, in_prediction, in_truth
+from pairaudit.operators.reconcile import IN_P, IN_T, P, T, error_matrix_class, in_prediction, in_truth, side_name, side_ref
 from pairaudit.spec import CORRECTED, SCORE_COLUMNS, AuditSpec, MatchRule
 
 CLASSES = ("TP", "TN", "FP", "FN")
@@ -57,7 +58,7 @@ def precision_recall_f1(frame: DataFrame) -> DataFrame:
 
 def error_matrix_by(frame: DataFrame, column: str, share: bool = False) -> DataFrame:
     """Error-matrix rows counted per survivor ``column`` value and class."""
-    rows = classified(frame).select(F.col(f"{P}.{column}").alias(column), "error_matrix")
+    rows = classified(frame).select(F.col(f"{P}__{column}").alias(column), "error_matrix")
     counted = rows.groupBy(column, "error_matrix").agg(F.count(F.lit(1)).alias("pairs"))
     if not share:
         return counted
@@ -70,19 +71,19 @@ def error_matrix_by(frame: DataFrame, column: str, share: bool = False) -> DataF
 def score_calibration_bins(frame: DataFrame) -> DataFrame:
     """Share of truth matches per tenth of the survivor's ``er_score``."""
     rows = classified(frame).where(F.col("error_matrix").isNotNull())
-    score = F.col(f"{P}.er_score")
+    score = F.col(f"{P}__er_score")
     score_bin = F.when(score >= 1.0, F.lit(9)).otherwise(F.floor(score * 10)).cast("int")
     agg = rows.groupBy(score_bin.alias("score_bin")).agg(
         F.count(F.lit(1)).alias("pairs"),
-        _count_if(F.col(f"{T}.{TRUTH_MATCHED}")).alias("truth_matched"),
-        _count_if(F.col(f"{P}.{PRED_MATCHED}")).alias("predicted_matched"),
+        _count_if(F.col(f"{T}__{TRUTH_MATCHED}")).alias("truth_matched"),
+        _count_if(F.col(f"{P}__{PRED_MATCHED}")).alias("predicted_matched"),
     )
     return agg.withColumn("truth_share", F.col("truth_matched") / F.col("pairs"))
 
 
 def attribute_score_profile(frame: DataFrame, scores: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
     """Count, min, max and mean of each score column per error class."""
-    rows = classified(frame).select("error_matrix", *[F.col(f"{P}.{c}").alias(c) for c in scores])
+    rows = classified(frame).select("error_matrix", *[F.col(f"{P}__{c}").alias(c) for c in scores])
     long = rows.unpivot(["error_matrix"], list(scores), "score_name", "score")
     return long.groupBy("error_matrix", "score_name").agg(
         F.count("score").alias("non_null"),
@@ -94,9 +95,9 @@ def attribute_score_profile(frame: DataFrame, scores: Sequence[str] = SCORE_COLU
 
 def top_error_sources(frame: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` source records with the most FP and FN rows."""
-    rows = classified(frame).where(F.col(f"{P}.source_primary_key").isNotNull())
+    rows = classified(frame).where(F.col(f"{P}__source_primary_key").isNotNull())
     cls = F.col("error_matrix")
-    per = rows.groupBy(F.col(f"{P}.source_primary_key").alias("source_primary_key")).agg(
+    per = rows.groupBy(F.col(f"{P}__source_primary_key").alias("source_primary_key")).agg(
         _count_if(cls == "FP").alias("false_positives"),
         _count_if(cls == "FN").alias("false_negatives"),
         _count_if(cls.isin("FP", "FN")).alias("errors"),
@@ -112,48 +113,47 @@ def top_error_sources(frame: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def rule_decisions(rule: MatchRule) -> tuple[Column, Column]:
-    """Prediction and truth decisions of the frame's rows under ``rule``.
+def rule_decisions_sql(rule: MatchRule) -> tuple[str, str]:
+    """Prediction and truth decisions of the frame's rows under ``rule``, as SQL.
 
     The truth decision keeps the exception inversion recorded in the frame:
     a listed pair is one whose inverted decision differs from the plain rule.
     """
-    pred = rule_matches(rule, P)
-    listed = F.col(f"{T}.{RULE_MATCHED}") != F.col(f"{T}.{TRUTH_MATCHED}")
-    truth = rule_matches(rule, T) != listed
-    return pred, truth
+    listed = f"({side_ref(T, RULE_MATCHED)} != {side_ref(T, TRUTH_MATCHED)})"
+    return rule_sql(rule, ref=lambda n: side_ref(P, n)), f"({rule_sql(rule, ref=lambda n: side_ref(T, n))} != {listed})"
 
 
 def threshold_sweep(frame: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
     """Confusion counts and F1 per rule set, all in one pass over the frame."""
-    rows = frame.where(in_prediction())
-    aggs = []
+    classes = []
     for i, rule in enumerate(rules):
-        pred, truth = rule_decisions(rule)
-        cls = F.when(in_truth(), error_class(pred, truth))
-        for c in CLASSES:
-            aggs.append(_count_if(cls == c).alias(f"r{i}_{c.lower()}"))
-        aggs.append(_count_if(cls.isNull()).alias(f"r{i}_no_truth"))
+        pred, truth = rule_decisions_sql(rule)
+        classes.append(f"CASE WHEN {IN_T} THEN {error_class_sql(pred, truth)} END AS _c{i}")
+    rows = frame.where(IN_P).selectExpr(*classes)
+    aggs = []
+    for i in range(len(rules)):
+        aggs += [F.expr(f"count_if(_c{i} = '{c}') AS r{i}_{c.lower()}") for c in CLASSES]
+        aggs.append(F.expr(f"count_if(_c{i} IS NULL) AS r{i}_no_truth"))
     wide = rows.agg(*aggs)
     structs = [
-        F.struct(
-            F.lit(rule.name).alias("rule_set"),
-            *[F.col(f"r{i}_{k}").alias(k) for k in ("tp", "tn", "fp", "fn", "no_truth")],
-        )
+        f"struct({string(rule.name)} AS rule_set, "
+        + ", ".join(f"r{i}_{k} AS {k}" for k in ("tp", "tn", "fp", "fn", "no_truth"))
+        + ")"
         for i, rule in enumerate(rules)
     ]
-    long = wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    den = 2 * tp + fp + fn
-    return long.withColumn("f1", F.when(den > 0, 2 * tp / den))
+    long = wide.selectExpr("explode(array(" + ", ".join(structs) + ")) AS r").selectExpr("r.*")
+    return long.selectExpr("*", "CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) END AS f1")
 
 
 def with_rule(frame: DataFrame, rule: MatchRule) -> DataFrame:
     """The frame with both decisions recomputed under ``rule``."""
-    pred, truth = rule_decisions(rule)
-    return frame.withColumn(
-        P, F.when(in_prediction(), F.col(P).withField(PRED_MATCHED, pred))
-    ).withColumn(T, F.when(in_truth(), F.col(T).withField(TRUTH_MATCHED, truth)))
+    pred, truth = rule_decisions_sql(rule)
+    return frame.withColumns(
+        {
+            side_name(P, PRED_MATCHED): F.expr(f"CASE WHEN {IN_P} THEN {pred} END"),
+            side_name(T, TRUTH_MATCHED): F.expr(f"CASE WHEN {IN_T} THEN {truth} END"),
+        }
+    )
 
 
 def sampled_error_shares(frame: DataFrame, seed: int, fraction: float = 0.1) -> DataFrame:
@@ -163,7 +163,7 @@ def sampled_error_shares(frame: DataFrame, seed: int, fraction: float = 0.1) ->
     [0, 1), is below ``fraction``: independent of partitioning and row order,
     so the same seed and input always give the same sample.
     """
-    fields = [F.col(f"_pair.{k}") for k in CORRECTED.key_columns]
+    fields = [F.col(side_name(P, k)) for k in CORRECTED.key_columns]
     hashed = F.xxhash64(F.lit(seed), *[x for f in fields for x in (f.isNull(), f)])
     draw = hashed.bitwiseAND(F.lit((1 << 52) - 1)).cast("double") / float(1 << 52)
     rows = classified(frame).where(draw < fraction)
@@ -186,9 +186,9 @@ def best_score_threshold(frame: DataFrame) -> DataFrame:
     from pairaudit.operators.running import running_totals
 
     rows = classified(frame).where(F.col("error_matrix").isNotNull())
-    score = F.col(f"{P}.er_score")
-    rank1 = F.coalesce(F.col(f"{P}.er_rank") == 1, F.lit(False))
-    truth = F.col(f"{T}.{TRUTH_MATCHED}")
+    score = F.col(f"{P}__er_score")
+    rank1 = F.coalesce(F.col(f"{P}__er_rank") == 1, F.lit(False))
+    truth = F.col(f"{T}__{TRUTH_MATCHED}")
     per_score = (
         rows.where(score.isNotNull())
         .groupBy(score.alias("threshold"))

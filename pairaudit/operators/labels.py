@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairaudit.functions.rules import decision, rule_matches
+from pairaudit.functions.sql import ident
 from pairaudit.spec import CORRECTED, AuditSpec
 
 LISTED = "_listed"
@@ -90,11 +91,9 @@ def blank_fill(pairs: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     kinds = dict(pairs.select(*spec.compared_columns).dtypes)
     cols = []
     for name in spec.compared_columns:
-        if kinds[name] == "string":
-            cols.append(F.coalesce(F.nullif(F.col(name), F.lit("")), F.lit("null")).alias(name))
-        else:
-            cols.append(F.col(name))
-    return pairs.select(*cols)
+        c = ident(name)
+        cols.append(f"coalesce(nullif({c}, ''), 'null') AS {c}" if kinds[name] == "string" else c)
+    return pairs.selectExpr(*cols)
 
 
 def split_blank_keys(pairs: DataFrame, spec: AuditSpec = CORRECTED) -> tuple[DataFrame, DataFrame]:

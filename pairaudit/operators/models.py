@@ -31,8 +31,8 @@ from pairaudit.spec import CORRECTED, SCORE_COLUMNS
 def _training_rows(frame: DataFrame) -> DataFrame:
     rows = classified(frame).where(F.col("error_matrix").isNotNull())
     return rows.select(
-        F.col(f"{P}.er_score").alias("x"),
-        F.col(f"{T}.{TRUTH_MATCHED}").cast("double").alias("y"),
+        F.col(f"{P}__er_score").alias("x"),
+        F.col(f"{T}__{TRUTH_MATCHED}").cast("double").alias("y"),
     ).where(F.col("x").isNotNull())
 
 
@@ -84,16 +84,16 @@ def _features(frame: DataFrame) -> DataFrame:
     cols: list[Column] = []
     names = []
     for c in SCORE_COLUMNS:
-        v = F.col(f"{P}.{c}")
+        v = F.col(f"{P}__{c}")
         cols.append(F.coalesce(v, F.lit(0.0)).alias(c))
         cols.append(v.isNull().cast("double").alias(f"{c}_missing"))
         names += [c, f"{c}_missing"]
-    keys = [F.col(f"_pair.{k}") for k in CORRECTED.key_columns]
+    keys = [F.col(f"{P}__{k}") for k in CORRECTED.key_columns]
     split = F.abs(F.xxhash64(*[x for k in keys for x in (k.isNull(), k)])) % 5
     data = rows.select(
         *cols,
-        F.col(f"{T}.{TRUTH_MATCHED}").cast("double").alias("label"),
-        F.col(f"{P}.{PRED_MATCHED}").cast("double").alias("rule_prediction"),
+        F.col(f"{T}__{TRUTH_MATCHED}").cast("double").alias("label"),
+        F.col(f"{P}__{PRED_MATCHED}").cast("double").alias("rule_prediction"),
         (split == 0).alias("held_out"),
     )
     return VectorAssembler(inputCols=names, outputCol="features").transform(data)

@@ -7,8 +7,10 @@ one row per
 * surviving prediction whose key has no truth row, and
 * distinct truth row whose key has no prediction,
 
-with the prediction side packed into struct ``p`` and the truth side into
-struct ``t`` (each NULL when absent).
+with the prediction side in columns ``p__<name>`` and the truth side in
+``t__<name>`` (NULL when absent), and presence flags ``_in_p`` and ``_in_t``.
+Sides are flat columns rather than structs so that Catalyst prunes and pushes
+down each column on its own.
 
 The pairing is written as ``truth LEFT JOIN survivors`` plus ``survivors LEFT
 ANTI JOIN truth keys`` rather than one full outer join. The survivors hold one
@@ -24,16 +26,19 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
-from pairaudit.functions.codes import mismatch_code
-from pairaudit.functions.rules import decision, error_class, rule_matches
+from pairaudit.functions.codes import mismatch_code_sql
+from pairaudit.functions.rules import decision_sql, error_class_sql, rule_matches
+from pairaudit.functions.sql import ident, string
 from pairaudit.operators.dedupe import PAIR, PREDICTION_EXTRA, ROWS_FOR_KEY, dedupe_with_pair, distinct_truth
 from pairaudit.operators.labels import PRED_MATCHED, RULE_MATCHED, TRUTH_MATCHED, with_truth_decision
 from pairaudit.spec import CORRECTED, AuditSpec
 
 P = "p"
 T = "t"
+IN_P_COL = "_in_p"
+IN_T_COL = "_in_t"
 
 
 def survivors(predictions: DataFrame, spec: AuditSpec = CORRECTED, keep: Sequence[str] = PREDICTION_EXTRA) -> DataFrame:
@@ -46,6 +51,60 @@ def labelled_truth(truth: DataFrame, exceptions: DataFrame | None, spec: AuditSp
     return with_truth_decision(distinct_truth(truth, spec), exceptions, spec)
 
 
+def side_name(side: str, name: str) -> str:
+    """Column of the reconciled frame holding ``name`` of one side."""
+    return f"{side}__{name}"
+
+
+def side_ref(side: str, name: str) -> str:
+    return ident(side_name(side, name))
+
+
+def side_types(frame: DataFrame, side: str) -> dict[str, DataType]:
+    """Types of one side's columns, by unprefixed name."""
+    prefix = f"{side}__"
+    return {f.name[len(prefix):]: f.dataType for f in frame.schema.fields if f.name.startswith(prefix)}
+
+
+def _pack(df: DataFrame, columns: Sequence[str], side: str, flag: str) -> DataFrame:
+    return df.selectExpr(
+        ident(PAIR), f"true AS {flag}", *[f"{ident(c)} AS {side_ref(side, c)}" for c in columns]
+    )
+
+
+def prediction_side(surv: DataFrame) -> DataFrame:
+    """Survivors as ``_pair``, ``_in_p`` and ``p__*`` columns."""
+    return _pack(surv, [c for c in surv.columns if c != PAIR], P, IN_P_COL)
+
+
+def truth_side(tl: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
+    """Labelled distinct truth rows as ``_pair``, ``_in_t`` and ``t__*`` columns."""
+    return _pack(tl, [*spec.compared_columns, *spec.truth_extra_columns, RULE_MATCHED, TRUTH_MATCHED], T, IN_T_COL)
+
+
+def _null_side(df: DataFrame, flag: str) -> list[str]:
+    """``false`` presence and typed NULLs for every column of a packed side."""
+    cols = [f"false AS {flag}"]
+    for f in df.schema.fields:
+        if f.name not in (PAIR, flag):
+            cols.append(f"CAST(NULL AS {f.dataType.simpleString()}) AS {ident(f.name)}")
+    return cols
+
+
+def pair_sides(p: DataFrame, t: DataFrame) -> DataFrame:
+    """Reconciled rows of a prediction side and a truth side (see module docstring)."""
+    p_cols = [c for c in p.columns if c not in (PAIR, IN_P_COL)]
+    t_cols = [c for c in t.columns if c not in (PAIR, IN_T_COL)]
+    paired = t.join(p, on=PAIR, how="left").selectExpr(
+        PAIR, f"coalesce({IN_P_COL}, false) AS {IN_P_COL}", *p_cols, IN_T_COL, *t_cols
+    )
+    truth_keys = t.select(PAIR).distinct()
+    unpaired = p.join(truth_keys, on=PAIR, how="left_anti").selectExpr(
+        PAIR, IN_P_COL, *p_cols, *_null_side(t, IN_T_COL)
+    )
+    return paired.unionByName(unpaired)
+
+
 def audit_frame(
     predictions: DataFrame,
     truth: DataFrame,
@@ -53,154 +112,143 @@ def audit_frame(
     spec: AuditSpec = CORRECTED,
     keep: Sequence[str] = PREDICTION_EXTRA,
 ) -> DataFrame:
-    """Columns ``_pair``, ``p`` and ``t``; see the module docstring."""
-    surv = survivors(predictions, spec, keep)
-    payload = [c for c in surv.columns if c != PAIR]
-    p = surv.select(PAIR, F.struct(*payload).alias(P))
+    """Columns ``_pair``, ``_in_p``, ``p__*``, ``_in_t`` and ``t__*``; see the module docstring."""
+    p = prediction_side(survivors(predictions, spec, keep))
+    t = truth_side(labelled_truth(truth, exceptions, spec), spec)
+    return pair_sides(p, t)
 
-    tl = labelled_truth(truth, exceptions, spec)
-    t_cols = [*spec.compared_columns, *spec.truth_extra_columns, RULE_MATCHED, TRUTH_MATCHED]
-    t = tl.select(PAIR, F.struct(*t_cols).alias(T))
-    t_type: StructType = t.schema[T].dataType
 
-    paired = t.join(p, on=PAIR, how="left").select(PAIR, P, T)
-    truth_keys = t.select(PAIR).distinct()
-    unpaired = p.join(truth_keys, on=PAIR, how="left_anti").select(PAIR, P, F.lit(None).cast(t_type).alias(T))
-    return paired.unionByName(unpaired)
+IN_P = f"`{IN_P_COL}`"
+IN_T = f"`{IN_T_COL}`"
+BOTH = f"({IN_P} AND {IN_T})"
 
 
 def in_prediction() -> Column:
-    return F.col(P).isNotNull()
+    return F.expr(IN_P)
 
 
 def in_truth() -> Column:
-    return F.col(T).isNotNull()
+    return F.expr(IN_T)
 
 
-def presence_flag() -> Column:
-    """NULL when both sides exist, false for a prediction alone, true for truth alone."""
-    return F.when(in_prediction() & in_truth(), F.lit(None).cast("boolean")).otherwise(in_truth())
+PRESENCE_FLAG_SQL = f"CASE WHEN {BOTH} THEN CAST(NULL AS BOOLEAN) ELSE {IN_T} END"
 
 
-def shown(name: str) -> Column:
+def shown_sql(name: str) -> str:
     """The prediction's value of a column, else truth's."""
-    return F.when(in_prediction(), F.col(f"{P}.{name}")).otherwise(F.col(f"{T}.{name}"))
+    return f"CASE WHEN {IN_P} THEN {side_ref(P, name)} ELSE {side_ref(T, name)} END"
 
 
-def _value_equal(a: Column, b: Column, dtype: str) -> Column:
-    eq = a.eqNullSafe(b)
+def _value_equal_sql(a: str, b: str, dtype: str) -> str:
     if dtype in ("double", "float"):
         # Fingerprints compare text, where 0.0 and -0.0 differ.
-        eq = eq & ~F.coalesce((a == 0) & (a.cast("string") != b.cast("string")), F.lit(False))
-    return eq
+        return f"(({a} <=> {b}) AND NOT coalesce({a} = 0 AND CAST({a} AS STRING) != CAST({b} AS STRING), false))"
+    return f"({a} <=> {b})"
 
 
-def rows_identical(frame: DataFrame, spec: AuditSpec = CORRECTED) -> Column:
+def rows_identical_sql(frame: DataFrame, spec: AuditSpec = CORRECTED) -> str:
     """Whether both sides exist and their fingerprints would be equal.
 
     Fingerprints are injective encodings of the values' text, so comparing
     the values themselves gives the same verdict without hashing both sides.
     """
-    p_type: StructType = frame.schema[P].dataType
-    kinds = {f.name: f.dataType.simpleString() for f in p_type.fields}
-    test = in_prediction() & in_truth()
-    for name in spec.compared_columns:
-        test = test & _value_equal(F.col(f"{P}.{name}"), F.col(f"{T}.{name}"), kinds[name])
-    return test
+    kinds = {n: t.simpleString() for n, t in side_types(frame, P).items()}
+    tests = [_value_equal_sql(side_ref(P, n), side_ref(T, n), kinds[n]) for n in spec.compared_columns]
+    return "(" + " AND ".join([BOTH, *tests]) + ")"
 
 
-def validation_status(frame: DataFrame, spec: AuditSpec = CORRECTED) -> Column:
-    return F.when(rows_identical(frame, spec), F.lit("Match")).otherwise(F.lit("Mismatch"))
+def validation_status_sql(frame: DataFrame, spec: AuditSpec = CORRECTED) -> str:
+    return f"CASE WHEN {rows_identical_sql(frame, spec)} THEN 'Match' ELSE 'Mismatch' END"
 
 
-def code(spec: AuditSpec = CORRECTED) -> Column:
+def code_sql(spec: AuditSpec = CORRECTED) -> str:
     """Mismatch code of paired rows; the one-sided code otherwise."""
-    return F.when(in_prediction() & in_truth(), mismatch_code(spec, P, T)).otherwise(F.lit(spec.unpaired_code))
+    return f"CASE WHEN {BOTH} THEN {mismatch_code_sql(spec, P, T, side_ref)} ELSE {string(spec.unpaired_code)} END"
 
 
-def pred_status() -> Column:
-    return F.when(in_prediction(), decision(F.col(f"{P}.{PRED_MATCHED}")))
+PRED_STATUS_SQL = f"CASE WHEN {IN_P} THEN {decision_sql(side_ref(P, PRED_MATCHED))} END"
+TRUTH_STATUS_SQL = f"CASE WHEN {IN_T} THEN {decision_sql(side_ref(T, TRUTH_MATCHED))} END"
+ERROR_CLASS_SQL = error_class_sql(side_ref(P, PRED_MATCHED), side_ref(T, TRUTH_MATCHED))
 
 
-def truth_status() -> Column:
-    return F.when(in_truth(), decision(F.col(f"{T}.{TRUTH_MATCHED}")))
+def error_matrix_class() -> Column:
+    return F.expr(ERROR_CLASS_SQL)
 
 
-def error_matrix_class() -> Column:
-    return error_class(F.col(f"{P}.{PRED_MATCHED}"), F.col(f"{T}.{TRUTH_MATCHED}"))
+def _as(expr: str, name: str) -> str:
+    return f"{expr} AS {ident(name)}"
 
 
 def keyed_diff(frame: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """Presence on each side, fingerprint verdict and mismatch code per row."""
-    return frame.select(
-        *[shown(k).alias(k) for k in spec.key_columns],
-        in_prediction().alias("in_prediction"),
-        in_truth().alias("in_truth"),
-        presence_flag().alias("extra_or_missing_flag"),
-        validation_status(frame, spec).alias("validation_status"),
-        code(spec).alias("mismatches_code"),
+    return frame.selectExpr(
+        *[_as(shown_sql(k), k) for k in spec.key_columns],
+        _as(IN_P, "in_prediction"),
+        _as(IN_T, "in_truth"),
+        _as(PRESENCE_FLAG_SQL, "extra_or_missing_flag"),
+        _as(validation_status_sql(frame, spec), "validation_status"),
+        _as(code_sql(spec), "mismatches_code"),
     )
 
 
 def error_matrix(frame: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """One row per survivor and paired distinct truth row (or none)."""
-    return frame.where(in_prediction()).select(
-        *[F.col(f"{P}.{k}").alias(k) for k in spec.key_columns],
-        pred_status().alias("match_status_er"),
-        truth_status().alias("match_status_manual"),
-        F.col(f"{T}.human_review").alias("human_review"),
-        error_matrix_class().alias("error_matrix"),
+    return frame.where(IN_P).selectExpr(
+        *[_as(side_ref(P, k), k) for k in spec.key_columns],
+        _as(PRED_STATUS_SQL, "match_status_er"),
+        _as(TRUTH_STATUS_SQL, "match_status_manual"),
+        _as(side_ref(T, "human_review"), "human_review"),
+        _as(ERROR_CLASS_SQL, "error_matrix"),
     )
 
 
-def side_columns(side: str, spec: AuditSpec = CORRECTED) -> list[Column]:
-    return [F.col(f"{side}.{c}").alias(c) for c in spec.compared_columns]
+def side_columns_sql(side: str, spec: AuditSpec = CORRECTED) -> list[str]:
+    return [_as(side_ref(side, c), c) for c in spec.compared_columns]
 
 
 def matched_records(frame: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """Paired survivors whose compared row equals the truth row."""
-    return frame.where(rows_identical(frame, spec)).select(
-        *side_columns(P, spec), F.lit("1" * len(spec.compared_columns)).alias("mismatches_code")
+    ones = string("1" * len(spec.compared_columns))
+    return frame.where(rows_identical_sql(frame, spec)).selectExpr(
+        *side_columns_sql(P, spec), _as(ones, "mismatches_code")
     )
 
 
 def mismatched_records(frame: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """Paired survivors whose compared row differs from the truth row."""
-    return frame.where(in_prediction() & in_truth() & ~rows_identical(frame, spec)).select(
-        *side_columns(P, spec), mismatch_code(spec, P, T).alias("mismatches_code")
+    return frame.where(f"{BOTH} AND NOT {rows_identical_sql(frame, spec)}").selectExpr(
+        *side_columns_sql(P, spec), _as(mismatch_code_sql(spec, P, T, side_ref), "mismatches_code")
     )
 
 
 def extra_records(frame: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """Survivors whose key has no truth row."""
-    return frame.where(~in_truth()).select(
-        *side_columns(P, spec),
-        decision(F.col(f"{P}.{PRED_MATCHED}")).alias("match_status_er"),
-        F.lit(spec.unpaired_code).alias("mismatches_code"),
-        F.lit(False).alias("extra_or_missing_flag"),
-        F.lit("Mismatch").alias("validation_status"),
+    return frame.where(f"NOT {IN_T}").selectExpr(
+        *side_columns_sql(P, spec),
+        _as(decision_sql(side_ref(P, PRED_MATCHED)), "match_status_er"),
+        _as(string(spec.unpaired_code), "mismatches_code"),
+        "false AS extra_or_missing_flag",
+        "'Mismatch' AS validation_status",
     )
 
 
 def missing_records(frame: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """Distinct truth rows whose key has no prediction."""
-    return frame.where(~in_prediction()).select(
-        *side_columns(T, spec),
-        *[F.col(f"{T}.{c}").alias(c) for c in spec.truth_extra_columns],
-        decision(F.col(f"{T}.{TRUTH_MATCHED}")).alias("match_status_manual"),
-        F.lit(spec.unpaired_code).alias("mismatches_code"),
-        F.lit(True).alias("extra_or_missing_flag"),
-        F.lit("Mismatch").alias("validation_status"),
+    return frame.where(f"NOT {IN_P}").selectExpr(
+        *side_columns_sql(T, spec),
+        *[_as(side_ref(T, c), c) for c in spec.truth_extra_columns],
+        _as(decision_sql(side_ref(T, TRUTH_MATCHED)), "match_status_manual"),
+        _as(string(spec.unpaired_code), "mismatches_code"),
+        "true AS extra_or_missing_flag",
+        "'Mismatch' AS validation_status",
     )
 
 
-def outcome(frame: DataFrame, spec: AuditSpec = CORRECTED) -> Column:
+def outcome_sql(frame: DataFrame, spec: AuditSpec = CORRECTED) -> str:
     """``matched``, ``mismatched``, ``extra`` or ``missing`` per row."""
     return (
-        F.when(~in_truth(), F.lit("extra"))
-        .when(~in_prediction(), F.lit("missing"))
-        .when(rows_identical(frame, spec), F.lit("matched"))
-        .otherwise(F.lit("mismatched"))
+        f"CASE WHEN NOT {IN_T} THEN 'extra' WHEN NOT {IN_P} THEN 'missing' "
+        f"WHEN {rows_identical_sql(frame, spec)} THEN 'matched' ELSE 'mismatched' END"
     )
 
 

@@ -2,7 +2,8 @@
 
 A running total over a whole table is usually written as a window with no
 partitioning, which moves every row into one task. Here the ordering column is
-cut into ranges at approximate quantiles, each range is summed in its own task,
+cut into ranges at approximate quantiles (one small job computes at most
+``ranges - 1`` split points), each range is summed in its own task,
 and each range's total is offset by the totals of the ranges before it. The
 offsets table has one row per range, so it is broadcast safely.
 """
@@ -30,9 +31,12 @@ def running_totals(
     key = -F.col(order_col) if descending else F.col(order_col)
     keyed = df.where(F.col(order_col).isNotNull()).withColumn("_rt_key", key.cast("double"))
     probs = [i / ranges for i in range(1, ranges)]
-    # Split points as a scalar subquery: computed once when the plan runs.
-    splits = keyed.select(F.percentile_approx("_rt_key", probs, 10000)).scalar()
-    bucketed = keyed.withColumn("_rt_range", F.size(F.filter(splits, lambda s: s < F.col("_rt_key"))))
+    # At most ranges - 1 split points, one small job.
+    splits = sorted(set(keyed.approxQuantile("_rt_key", probs, 0.001)))
+    position = F.lit(0)
+    for s in splits:
+        position = position + (F.col("_rt_key") > F.lit(s)).cast("int")
+    bucketed = keyed.withColumn("_rt_range", position)
 
     totals = bucketed.groupBy("_rt_range").agg(*[F.sum(c).alias(f"_rt_total_{c}") for c in sum_cols])
     before = Window.orderBy("_rt_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,20 +12,22 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from pairaudit.functions.codes import deviation, mismatch_columns, mismatch_type
-from pairaudit.functions.text import row_fingerprint
+from pairaudit.functions.codes import deviation_sql, mismatch_columns_sql, mismatch_type_sql
+from pairaudit.functions.sql import ident, string
+from pairaudit.functions.text import row_fingerprint_sql
 from pairaudit.operators.reconcile import (
+    ERROR_CLASS_SQL,
+    PRED_STATUS_SQL,
+    PRESENCE_FLAG_SQL,
+    TRUTH_STATUS_SQL,
     audit_frame,
-    code,
-    error_matrix_class,
-    pred_status,
-    presence_flag,
-    shown,
-    truth_status,
-    validation_status,
+    code_sql,
+    side_ref,
+    side_types,
+    shown_sql,
+    validation_status_sql,
 )
 from pairaudit.spec import CORRECTED, AuditSpec
 
@@ -35,44 +37,44 @@ def new_batch_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S")
 
 
-def diagnose_columns(spec: AuditSpec, code_col: str = "mismatches_code", flag_col: str = "extra_or_missing_flag"):
+def diagnose_sql(spec: AuditSpec, code: str = "mismatches_code", flag: str = "extra_or_missing_flag") -> list[str]:
     """``mismatches_columns``, ``mismatch_deviation`` and ``mismatch_type`` expressions."""
-    c = F.col(code_col)
+    c, f = ident(code), ident(flag)
     return [
-        mismatch_columns(c, spec.code_labels).alias("mismatches_columns"),
-        deviation(c, spec.label_count, spec.deviation).alias("mismatch_deviation"),
-        mismatch_type(c, F.col(flag_col), spec.entity_position).alias("mismatch_type"),
+        f"{mismatch_columns_sql(c, spec.code_labels)} AS mismatches_columns",
+        f"{deviation_sql(c, spec.label_count, spec.deviation)} AS mismatch_deviation",
+        f"{mismatch_type_sql(c, f, spec.entity_position)} AS mismatch_type",
     ]
 
 
 def audit_result(frame: DataFrame, spec: AuditSpec = CORRECTED, batch_id: str | None = None) -> DataFrame:
     """The 41 result columns from an :func:`audit_frame`."""
     batch = batch_id if batch_id is not None else new_batch_id()
-    p_type: StructType = frame.schema["p"].dataType
-    shown_schema = StructType([p_type[c] for c in spec.compared_columns])
-    base = frame.select(
-        *[shown(c).alias(c) for c in spec.compared_columns],
-        pred_status().alias("match_status_er"),
-        error_matrix_class().alias("error_matrix"),
-        truth_status().alias("match_status_manual"),
-        F.col("t.human_review").alias("human_review"),
-        validation_status(frame, spec).alias("validation_status"),
-        code(spec).alias("mismatches_code"),
-        presence_flag().alias("extra_or_missing_flag"),
+    types = side_types(frame, "p")
+    shown_schema = StructType([StructField(c, types[c]) for c in spec.compared_columns])
+    base = frame.selectExpr(
+        *[f"{shown_sql(c)} AS {ident(c)}" for c in spec.compared_columns],
+        f"{PRED_STATUS_SQL} AS match_status_er",
+        f"{ERROR_CLASS_SQL} AS error_matrix",
+        f"{TRUTH_STATUS_SQL} AS match_status_manual",
+        f"{side_ref('t', 'human_review')} AS human_review",
+        f"{validation_status_sql(frame, spec)} AS validation_status",
+        f"{code_sql(spec)} AS mismatches_code",
+        f"{PRESENCE_FLAG_SQL} AS extra_or_missing_flag",
     )
-    fingerprint = row_fingerprint(shown_schema, spec.compared_columns, unambiguous=spec.unambiguous_encoding)
-    return base.select(
-        *spec.compared_columns,
+    fingerprint = row_fingerprint_sql(shown_schema, spec.compared_columns, unambiguous=spec.unambiguous_encoding)
+    return base.selectExpr(
+        *[ident(c) for c in spec.compared_columns],
         "match_status_er",
         "error_matrix",
-        fingerprint.alias("src_tgt_md5_hash_column"),
+        f"{fingerprint} AS src_tgt_md5_hash_column",
         "match_status_manual",
         "human_review",
         "validation_status",
         "mismatches_code",
         "extra_or_missing_flag",
-        *diagnose_columns(spec),
-        F.lit(batch).alias("batch_id"),
+        *diagnose_sql(spec),
+        f"{string(batch)} AS batch_id",
     )
 
 

@@ -18,9 +18,21 @@ from pairaudit.functions.tokens import name_tokens, names_agree
 from pairaudit.operators import labels as L
 from pairaudit.operators import reconcile as R
 from pairaudit.operators.dedupe import dedupe_predictions as _dedupe
+from pairaudit.operators import clusters as C
+from pairaudit.operators import diagnose as D
+from pairaudit.operators import evaluate as E
+from pairaudit.operators import models as M
+from pairaudit.operators import profiles as Q
+from pairaudit.operators.labels import PRED_MATCHED, TRUTH_MATCHED
 from pairaudit.plans.audit import audit_result, report_view
+from pairaudit.plans.parity import parity_keyed_diff, parity_result
+from pairaudit.session import shared_folder
+from pairaudit.sources.rules import load_rule_set, load_rule_sets
+from pairaudit.sources.sinks import read_result, write_result
 from pairaudit.sources.tables import PairTables
 from pairaudit.spec import COMPARED_COLUMNS, CORRECTED, PARITY, AuditSpec
+from pairaudit.streaming import daily as SD
+from pairaudit.streaming import report as S
 
 NAME_COLUMNS = ("source_first_name", "target_first_name", "source_last_name", "target_last_name")
 
@@ -94,7 +106,7 @@ def _names(spark: SparkSession, data_dir: str, tokenizer: str) -> DataFrame:
     df = PairTables(spark, data_dir).predictions
     names = df.select(F.explode(F.array(*[F.col(c) for c in NAME_COLUMNS])).alias("name"))
     distinct = names.where(F.col("name").isNotNull()).distinct()
-    return distinct.select("name", name_tokens(F.col("name"), tokenizer).alias("tokens"))
+    return distinct.select("name", name_tokens("name", tokenizer).alias("tokens"))
 
 
 def name_tokens_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +125,10 @@ def _overlap(spark: SparkSession, data_dir: str, spec: AuditSpec) -> DataFrame:
         "source_primary_key",
         "target_primary_key",
         *NAME_COLUMNS,
-        names_agree(F.col("source_first_name"), F.col("target_first_name"), spec.tokenizer, spec.null_names_agree).alias(
+        names_agree("source_first_name", "target_first_name", spec.tokenizer, spec.null_names_agree).alias(
             "first_name_agree"
         ),
-        names_agree(F.col("source_last_name"), F.col("target_last_name"), spec.tokenizer, spec.null_names_agree).alias(
+        names_agree("source_last_name", "target_last_name", spec.tokenizer, spec.null_names_agree).alias(
             "last_name_agree"
         ),
     )
@@ -178,9 +190,9 @@ def missing_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decode(codes: DataFrame, spec: AuditSpec) -> DataFrame:
-    c = F.col("mismatches_code")
+    c = "mismatches_code"
     return codes.select(
-        "mismatches_code",
+        c,
         mismatch_columns(c, spec.code_labels).alias("mismatches_columns"),
         zero_count(c).alias("zero_count"),
         deviation(c, spec.label_count, spec.deviation).alias("mismatch_deviation"),
@@ -203,12 +215,12 @@ def decode_mismatch_columns_parity(spark: SparkSession, data_dir: str) -> DataFr
 def mismatch_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status and category per distinct code and presence flag."""
     pairs = R.keyed_diff(_frame(spark, data_dir)).select("mismatches_code", "extra_or_missing_flag").distinct()
-    c = F.col("mismatches_code")
+    c = "mismatches_code"
     return pairs.select(
-        "mismatches_code",
+        c,
         "extra_or_missing_flag",
         code_status(c).alias("code_status"),
-        mismatch_type(c, F.col("extra_or_missing_flag"), CORRECTED.entity_position).alias("mismatch_type"),
+        mismatch_type(c, "extra_or_missing_flag", CORRECTED.entity_position).alias("mismatch_type"),
     )
 
 
@@ -223,3 +235,260 @@ def er_validation_run(spark: SparkSession, data_dir: str, batch_id: str | None =
 def validation_report(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
     """The 13-column report view of the whole audit."""
     return report_view(er_validation_run(spark, data_dir, batch_id))
+
+
+def custom_rule_validation(
+    spark: SparkSession, data_dir: str, rule_set: str = "tight", batch_id: str | None = None
+) -> DataFrame:
+    """The report view with both decisions under a named rule set of the rule table."""
+    t = PairTables(spark, data_dir)
+    spec = CORRECTED.with_rule(load_rule_set(t.rules, rule_set))
+    frame = R.audit_frame(t.predictions, t.truth, t.exceptions, spec)
+    return report_view(audit_result(frame, spec, batch_id), spec)
+
+
+def er_validation_run_parity(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
+    """The whole audit as historical outputs were produced, quirks included."""
+    t = PairTables(spark, data_dir)
+    return parity_result(t.predictions, t.truth, t.exceptions, PARITY, batch_id)
+
+
+def keyed_diff_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The historical reconciliation: plain key string, verdict, code and flag."""
+    t = PairTables(spark, data_dir)
+    return parity_keyed_diff(t.predictions, t.truth, t.exceptions, PARITY)
+
+
+def validation_result_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    fmt: str = "parquet",
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Writes the whole audit to ``output`` in ``fmt`` and returns it as read back."""
+    result = er_validation_run(spark, data_dir, batch_id)
+    folder = output or shared_folder(spark, "audit-result")
+    write_result(result, folder, fmt)
+    return read_result(spark, folder, result.schema, fmt)
+
+
+def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: input rows, survivor keys, truth rows and the four outcome counts."""
+    t = PairTables(spark, data_dir)
+    frame = _frame(spark, data_dir)
+    outcome = R.outcome_sql(frame)
+    counts = frame.selectExpr(f"{outcome} AS outcome").agg(
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("matched", "mismatched", "extra", "missing")]
+    )
+    prediction_rows = t.predictions.select(F.count(F.lit(1))).scalar()
+    truth_rows = t.truth.select(F.count(F.lit(1))).scalar()
+    prediction_keys = R.survivors(t.predictions).select(F.count(F.lit(1))).scalar()
+    return counts.select(
+        prediction_rows.alias("prediction_rows"),
+        prediction_keys.alias("prediction_keys"),
+        truth_rows.alias("truth_rows"),
+        "matched", "mismatched", "extra", "missing",
+    )
+
+
+# -- decision quality --------------------------------------------------------
+
+
+def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.precision_recall_f1(_frame(spark, data_dir))
+
+
+def error_matrix_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.error_matrix_by(_frame(spark, data_dir), "model_version", share=True)
+
+
+def error_class_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.error_matrix_by(_frame(spark, data_dir), "er_rank").select("er_rank", "error_matrix", "pairs")
+
+
+def score_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.score_calibration_bins(_frame(spark, data_dir))
+
+
+def attribute_score_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.attribute_score_profile(_frame(spark, data_dir))
+
+
+def top_error_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.top_error_sources(_frame(spark, data_dir))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts and F1 under every rule set of the rule table."""
+    t = PairTables(spark, data_dir)
+    rules = list(load_rule_sets(t.rules).values())
+    return E.threshold_sweep(_frame(spark, data_dir), rules)
+
+
+def best_score_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.best_score_threshold(_frame(spark, data_dir))
+
+
+def sampled_error_rate_estimate(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    return E.sampled_error_shares(_frame(spark, data_dir), seed)
+
+
+def logistic_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.logistic_score_calibration(_frame(spark, data_dir))
+
+
+def match_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.match_classifier_training(_frame(spark, data_dir))
+
+
+# -- differences -------------------------------------------------------------
+
+
+def mismatch_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = er_validation_run(spark, data_dir, batch_id="")
+    return D.count_by(result, "validation_status", "mismatch_type")
+
+
+def deviation_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = er_validation_run(spark, data_dir, batch_id="")
+    return D.count_by(result, "mismatch_deviation", "extra_or_missing_flag")
+
+
+def mismatch_column_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.mismatch_column_frequency(_frame(spark, data_dir))
+
+
+def column_value_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.column_value_diff(_frame(spark, data_dir))
+
+
+def entity_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.entity_id_crosswalk(_frame(spark, data_dir))
+
+
+def daily_validation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.daily_validation_trend(_frame(spark, data_dir))
+
+
+def normalised_mismatch_residue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.normalised_mismatch_residue(_frame(spark, data_dir))
+
+
+# -- input profiles ----------------------------------------------------------
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = PairTables(spark, data_dir)
+    return Q.column_null_profile("er_pairs", t.predictions, COMPARED_COLUMNS).unionByName(
+        Q.column_null_profile("reviewed_pairs", t.truth, (*COMPARED_COLUMNS, "human_review"))
+    )
+
+
+def candidate_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.candidate_fanout(PairTables(spark, data_dir).predictions)
+
+
+def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = PairTables(spark, data_dir)
+    keys = CORRECTED.key_columns
+    return Q.duplicate_keys("er_pairs", t.predictions, COMPARED_COLUMNS, keys).unionByName(
+        Q.duplicate_keys("reviewed_pairs", t.truth, COMPARED_COLUMNS, keys)
+    )
+
+
+def multi_match_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.multi_match_sources(PairTables(spark, data_dir).predictions)
+
+
+def exception_pair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = PairTables(spark, data_dir)
+    return Q.exception_pair_audit(t.exceptions, t.predictions, t.truth)
+
+
+def rescore_decision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.rescore_changes(PairTables(spark, data_dir).predictions)
+
+
+def human_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = PairTables(spark, data_dir)
+    return Q.human_review_agreement(t.truth, t.exceptions)
+
+
+def decision_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.decision_paths(PairTables(spark, data_dir).predictions)
+
+
+def pair_key_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rows whose key is NULL or blank, set aside; written to ``output`` when given."""
+    t = PairTables(spark, data_dir)
+    quarantined, _remaining = Q.quarantine({"er_pairs": t.predictions, "reviewed_pairs": t.truth})
+    if output is None:
+        return quarantined
+    write_result(quarantined, output)
+    return read_result(spark, output, quarantined.schema)
+
+
+def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.approx_distinct_keys(PairTables(spark, data_dir).predictions)
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.approx_score_quantiles(PairTables(spark, data_dir).predictions)
+
+
+# -- clusters ----------------------------------------------------------------
+
+
+def _matched_edges(surv: DataFrame) -> DataFrame:
+    both = F.col("source_primary_key").isNotNull() & F.col("target_primary_key").isNotNull()
+    return surv.where(F.col(PRED_MATCHED) & both).select(
+        F.col("source_primary_key").alias("src"),
+        F.col("target_primary_key").alias("dst"),
+        F.col("target_entity_id").alias("entity"),
+    )
+
+
+def entity_cluster_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of records linked by Matched survivors, flagged when they span entity ids."""
+    surv = R.survivors(PairTables(spark, data_dir).predictions)
+    return C.cluster_consistency(_matched_edges(surv))
+
+
+def cluster_pair_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise precision and recall of predicted match clusters against truth's."""
+    t = PairTables(spark, data_dir)
+    predicted = _matched_edges(R.survivors(t.predictions))
+    tl = R.labelled_truth(t.truth, t.exceptions)
+    both = F.col("source_primary_key").isNotNull() & F.col("target_primary_key").isNotNull()
+    truth_edges = tl.where(F.col(TRUTH_MATCHED) & both).select(
+        F.col("source_primary_key").alias("src"), F.col("target_primary_key").alias("dst")
+    )
+    return C.pairwise_cluster_metrics(predicted.select("src", "dst"), truth_edges)
+
+
+# -- streams -----------------------------------------------------------------
+
+
+def stream_validate_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Streams the predictions through the audit and returns the current report."""
+    t = PairTables(spark, data_dir)
+    out = output or shared_folder(spark, "report-stream")
+    ckpt = checkpoint or shared_folder(spark, "report-stream-checkpoint")
+    return S.stream_validate_predictions(spark, t.path("er_pairs"), t.truth, t.exceptions, out, ckpt, batch_id)
+
+
+def stream_daily_error_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Streams the predictions into daily error-class totals and returns them."""
+    t = PairTables(spark, data_dir)
+    out = output or shared_folder(spark, "daily-counts")
+    ckpt = checkpoint or shared_folder(spark, "daily-counts-checkpoint")
+    return SD.stream_daily_error_counts(spark, t.path("er_pairs"), t.truth, t.exceptions, out, ckpt)

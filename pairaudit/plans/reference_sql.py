@@ -270,9 +270,12 @@ FROM diff GROUP BY ALL
 """
 
 ERROR_MATRIX_BY_MODEL_VERSION_SQL = AUDIT_CTES + """
-SELECT p.model_version AS model_version, error_matrix, count(*) AS pairs,
-       count(*) / sum(count(*)) OVER (PARTITION BY p.model_version) AS share
-FROM diff WHERE in_prediction GROUP BY ALL
+, counted AS (
+  SELECT p.model_version AS model_version, error_matrix, count(*) AS pairs
+  FROM diff WHERE in_prediction GROUP BY 1, 2
+)
+SELECT model_version, error_matrix, pairs, pairs / sum(pairs) OVER (PARTITION BY model_version) AS share
+FROM counted
 """
 
 ERROR_CLASS_BY_RANK_SQL = AUDIT_CTES + """
