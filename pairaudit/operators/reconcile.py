@@ -12,12 +12,15 @@ with the prediction side in columns ``p__<name>`` and the truth side in
 Sides are flat columns rather than structs so that Catalyst prunes and pushes
 down each column on its own.
 
-The pairing is written as ``truth LEFT JOIN survivors`` plus ``survivors LEFT
-ANTI JOIN truth keys`` rather than one full outer join. The survivors hold one
-row per key, so the left join multiplies nothing, and unlike a full outer
-join it lets adaptive execution split a skewed truth partition; the anti join
-reads only the de-duplicated truth keys. Both joins reuse the survivors'
-partitioning by ``_pair``, so predictions are shuffled once.
+The pairing is one full outer join on ``_pair``, so each input is scanned
+once. It is planned as a shuffled hash join that builds on the survivors:
+they hold one row per key, so a hash-table partition is bounded by the number
+of keys in it, while the truth rows stream through. A key with very many
+truth rows therefore never has to be held in memory, which a sort-merge full
+outer join would do for both sides of a key. Copies are collapsed before the
+join by partial aggregation (``distinct``) on the map side, and the survivors'
+aggregation already partitions them by ``_pair``, so predictions are shuffled
+once.
 """
 
 from __future__ import annotations
@@ -82,27 +85,18 @@ def truth_side(tl: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     return _pack(tl, [*spec.compared_columns, *spec.truth_extra_columns, RULE_MATCHED, TRUTH_MATCHED], T, IN_T_COL)
 
 
-def _null_side(df: DataFrame, flag: str) -> list[str]:
-    """``false`` presence and typed NULLs for every column of a packed side."""
-    cols = [f"false AS {flag}"]
-    for f in df.schema.fields:
-        if f.name not in (PAIR, flag):
-            cols.append(f"CAST(NULL AS {f.dataType.simpleString()}) AS {ident(f.name)}")
-    return cols
-
-
 def pair_sides(p: DataFrame, t: DataFrame) -> DataFrame:
     """Reconciled rows of a prediction side and a truth side (see module docstring)."""
     p_cols = [c for c in p.columns if c not in (PAIR, IN_P_COL)]
     t_cols = [c for c in t.columns if c not in (PAIR, IN_T_COL)]
-    paired = t.join(p, on=PAIR, how="left").selectExpr(
-        PAIR, f"coalesce({IN_P_COL}, false) AS {IN_P_COL}", *p_cols, IN_T_COL, *t_cols
-    )
-    truth_keys = t.select(PAIR).distinct()
-    unpaired = p.join(truth_keys, on=PAIR, how="left_anti").selectExpr(
-        PAIR, IN_P_COL, *p_cols, *_null_side(t, IN_T_COL)
+    joined = t.join(p.hint("shuffle_hash"), on=PAIR, how="full_outer")
+    return joined.selectExpr(
+        PAIR,
+        f"coalesce({IN_P_COL}, false) AS {IN_P_COL}",
+        *p_cols,
+        f"coalesce({IN_T_COL}, false) AS {IN_T_COL}",
+        *t_cols,
     )
-    return paired.unionByName(unpaired)
 
 
 def audit_frame(
