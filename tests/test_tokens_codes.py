@@ -37,7 +37,7 @@ def test_tokenisers(spark, name, letters, ascii_):
         ("", "", True, True),
         (None, None, True, False),
         (None, "jones", False, False),
-        ("Vorla-Kestin", "kestin", True, True),
+        ("Vorla-Kestin", "kestin", True, False),
         ("Vorla", "Kestin", False, True),
     ],
 )
