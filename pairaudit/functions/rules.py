@@ -76,19 +76,19 @@ def decision(matched: Column) -> Column:
     return F.when(matched, F.lit(MATCHED)).otherwise(F.lit(NOT_MATCHED))
 
 
-def decision_path_sql(rule: MatchRule, qualifier: str | None = None) -> str:
+def decision_path_sql(rule: MatchRule, qualifier: str | None = None, ref: Ref | None = None) -> str:
     """The first part of the rule that decides the row.
 
     ``rank_gate``, ``suffix_gate``, ``high_tier``, ``attribute_tier`` or
     ``no_tier``; the two tiers are exactly the ``Matched`` rows.
     """
-    col = _namer(qualifier, None)
+    col = _namer(qualifier, ref)
     rank, suffix = col("er_rank"), col("suffix_score")
     return (
         f"CASE WHEN NOT coalesce({rank} = 1, false) THEN 'rank_gate' "
         f"WHEN NOT coalesce({suffix} > 0, false) THEN 'suffix_gate' "
-        f"WHEN {high_tier_sql(rule, qualifier)} THEN 'high_tier' "
-        f"WHEN {attribute_tier_sql(rule, qualifier)} THEN 'attribute_tier' "
+        f"WHEN {high_tier_sql(rule, qualifier, ref)} THEN 'high_tier' "
+        f"WHEN {attribute_tier_sql(rule, qualifier, ref)} THEN 'attribute_tier' "
         "ELSE 'no_tier' END"
     )
 

@@ -492,3 +492,17 @@ def stream_daily_error_counts(
     out = output or shared_folder(spark, "daily-counts")
     ckpt = checkpoint or shared_folder(spark, "daily-counts-checkpoint")
     return SD.stream_daily_error_counts(spark, t.path("er_pairs"), t.truth, t.exceptions, out, ckpt)
+
+
+def error_matrix_by_decision_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error classes per part of the rule that decided the survivor.
+
+    Shows whether false positives come from the high tier or the attribute
+    tier, and how many false negatives the rank and suffix gates cause.
+    """
+    from pairaudit.functions.rules import decision_path_sql
+
+    frame = _frame(spark, data_dir)
+    path = decision_path_sql(CORRECTED.rule, ref=lambda n: R.side_ref(R.P, n))
+    rows = frame.where(R.IN_P).selectExpr(f"{path} AS decision_path", f"{R.ERROR_CLASS_SQL} AS error_matrix")
+    return rows.groupBy("decision_path", "error_matrix").agg(F.expr("count(1) AS pairs"))

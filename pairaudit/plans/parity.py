@@ -1,7 +1,8 @@
 """The audit as historical outputs were produced, quirks included.
 
-Use this to compare new audits with results produced by the original audit
-job. It follows that job's logic rather than its documentation:
+Use this to compare new audits with audit results produced before the
+corrections of the default preset. It keeps the earlier logic rather than the
+documented meaning:
 
 * the error class joins predictions to truth on the raw key columns, so a
   NULL key never finds its truth row; a key with conflicting truth rows is

@@ -465,3 +465,13 @@ SELECT review, match_status_manual, count(*) AS rows FROM (
     ON r.source_primary_key = l.source_primary_key AND r.target_primary_key = l.target_primary_key)
 GROUP BY ALL
 """
+
+ERROR_MATRIX_BY_DECISION_PATH_SQL = AUDIT_CTES + f"""
+SELECT CASE WHEN NOT coalesce(p.er_rank = 1, false) THEN 'rank_gate'
+            WHEN NOT coalesce(p.suffix_score > 0, false) THEN 'suffix_gate'
+            WHEN coalesce(p.er_score >= 0.8, false) THEN 'high_tier'
+            WHEN {_rule('p')} THEN 'attribute_tier'
+            ELSE 'no_tier' END AS decision_path,
+       error_matrix, count(*) AS pairs
+FROM diff WHERE in_prediction GROUP BY ALL
+"""

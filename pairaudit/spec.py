@@ -9,7 +9,7 @@ the behaviour switches that distinguish the two presets:
   an unambiguous length-prefixed encoding for keys and fingerprints, one zero
   per compared column for one-sided rows, and labels that are exactly the
   compared columns.
-* ``parity`` reproduces the historical behaviour of the original audit job:
+* ``parity`` reproduces the earlier, historical behaviour of the audit:
   ASCII-only tokens without lower-casing, NULL names never agreeing, the plain
   hyphen-joined encoding, a fixed 21-zero code for one-sided rows and a
   24-entry label list with three mislabelled positions.
@@ -74,7 +74,7 @@ KEY_COLUMNS: tuple[str, str] = ("source_primary_key", "target_primary_key")
 TOKEN_COLUMNS: tuple[str, ...] = ("source_first_name", "source_last_name")
 ENTITY_COLUMN = "target_entity_id"
 
-# The historical 24-entry label list of the original audit job: the first 21
+# The historical 24-entry label list of the audit: the first 21
 # compared columns followed by three status columns that never appear in a
 # code. Positions 22-24 of a 29-character code are therefore reported under
 # these status names.

@@ -46,6 +46,7 @@ CASES = {
     "duplicate_key_report": (jobs.duplicate_key_report, sql.DUPLICATE_KEY_REPORT_SQL),
     "pair_key_quarantine": (jobs.pair_key_quarantine, sql.PAIR_KEY_QUARANTINE_SQL),
     "human_review_agreement": (jobs.human_review_agreement, sql.HUMAN_REVIEW_AGREEMENT_SQL),
+    "error_matrix_by_decision_path": (jobs.error_matrix_by_decision_path, sql.ERROR_MATRIX_BY_DECISION_PATH_SQL),
 }
 
 
