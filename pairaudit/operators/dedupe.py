@@ -20,17 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairaudit.functions.sql import ident
+from pairaudit.operators.labels import PAIR, pair_key_sql
 from pairaudit.spec import CORRECTED, AuditSpec
-
-PAIR = "_pair"
 ROWS_FOR_KEY = "rows_for_key"
 PREDICTION_EXTRA = ("scored_at", "model_version")
 
 
-def pair_key_sql(spec: AuditSpec = CORRECTED) -> str:
-    return "struct(" + ", ".join(ident(k) for k in spec.key_columns) + ")"
-
-
 def pair_key(spec: AuditSpec = CORRECTED) -> Column:
     """The pair key as a struct of the key columns."""
     return F.expr(pair_key_sql(spec))

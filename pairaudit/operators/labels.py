@@ -22,7 +22,14 @@ from pairaudit.functions.rules import decision, rule_matches
 from pairaudit.functions.sql import ident
 from pairaudit.spec import CORRECTED, AuditSpec
 
+PAIR = "_pair"
+
 LISTED = "_listed"
+
+
+def pair_key_sql(spec: AuditSpec = CORRECTED) -> str:
+    """The pair key as a struct of the key columns, as SQL."""
+    return "struct(" + ", ".join(ident(k) for k in spec.key_columns) + ")"
 RULE_MATCHED = "_rule_matched"
 PRED_MATCHED = "_pred_matched"
 TRUTH_MATCHED = "_truth_matched"
@@ -51,6 +58,13 @@ def flag_listed(df: DataFrame, exceptions: DataFrame, spec: AuditSpec = CORRECTE
     never listed. A pair listed several times counts once.
     """
     listed = listed_pairs(exceptions, spec)
+    if PAIR in df.columns:
+        # Listed keys are never NULL, so struct equality on the pair key is the
+        # plain equality of both keys; joining on the same key as the
+        # reconciliation lets a shuffled exception join share its exchange.
+        keyed = listed.selectExpr(f"{pair_key_sql(spec)} AS {PAIR}", LISTED)
+        joined = df.join(keyed, on=PAIR, how="left")
+        return joined.withColumn(LISTED, F.coalesce(F.col(LISTED), F.lit(False)))
     keys = list(spec.key_columns)
     cond = [df[k] == listed[k] for k in keys]
     joined = df.join(listed, on=cond, how="left")

@@ -475,3 +475,111 @@ SELECT CASE WHEN NOT coalesce(p.er_rank = 1, false) THEN 'rank_gate'
        error_matrix, count(*) AS pairs
 FROM diff WHERE in_prediction GROUP BY ALL
 """
+
+
+def _rule_from_table(alias: str) -> str:
+    """The match rule with thresholds taken from a pivoted rule-set row ``r``."""
+
+    def test(col: str, name: str) -> str:
+        return (
+            f"coalesce(CASE WHEN r.{name}_op = '>=' THEN {alias}.{col} >= r.{name} "
+            f"ELSE {alias}.{col} > r.{name} END, false)"
+        )
+
+    attrs = " AND ".join(test(n, n) for n in ("first_name_score", "last_name_score", "middle_name_score",
+                                              "city_score", "address_line_score", "state_score",
+                                              "postal_code_score"))
+    return (
+        f"(coalesce({alias}.er_rank = 1, false) AND coalesce({alias}.suffix_score > 0, false) AND "
+        f"({test('er_score', 'er_score_threshold')} OR ({test('er_score', 'er_score_min')} AND {attrs})))"
+    )
+
+
+_RULE_NAMES = ("er_score_threshold", "er_score_min", "first_name_score", "last_name_score", "middle_name_score",
+               "city_score", "address_line_score", "state_score", "postal_code_score")
+
+# Confusion counts and F1 under every rule set of the rule table.
+THRESHOLD_SWEEP_SQL = AUDIT_CTES + """
+, rules AS (
+  SELECT rule_set, """ + ",\n         ".join(
+    f"max(threshold) FILTER (WHERE rule_name = '{n}') AS {n}, max(comparison) FILTER (WHERE rule_name = '{n}') AS {n}_op"
+    for n in _RULE_NAMES
+) + f"""
+  FROM match_rules GROUP BY rule_set
+),
+classes AS (
+  SELECT r.rule_set,
+         CASE WHEN NOT in_truth THEN NULL
+              ELSE CASE WHEN {_rule_from_table('p')} AND ({_rule_from_table('t')} <> (t.rule_matched <> t.truth_matched)) THEN 'TP'
+                        WHEN NOT {_rule_from_table('p')} AND NOT ({_rule_from_table('t')} <> (t.rule_matched <> t.truth_matched)) THEN 'TN'
+                        WHEN {_rule_from_table('p')} THEN 'FP' ELSE 'FN' END END AS cls
+  FROM diff, rules r WHERE in_prediction
+)
+SELECT rule_set,
+       count(*) FILTER (WHERE cls = 'TP') AS tp, count(*) FILTER (WHERE cls = 'TN') AS tn,
+       count(*) FILTER (WHERE cls = 'FP') AS fp, count(*) FILTER (WHERE cls = 'FN') AS fn,
+       count(*) FILTER (WHERE cls IS NULL) AS no_truth,
+       CASE WHEN 2 * count(*) FILTER (WHERE cls = 'TP') + count(*) FILTER (WHERE cls IN ('FP', 'FN')) > 0
+            THEN 2 * count(*) FILTER (WHERE cls = 'TP')
+                 / (2 * count(*) FILTER (WHERE cls = 'TP') + count(*) FILTER (WHERE cls IN ('FP', 'FN'))) END AS f1
+FROM classes GROUP BY rule_set
+"""
+
+# The overall-score cut-off with the best F1, smallest on ties.
+BEST_SCORE_THRESHOLD_SQL = AUDIT_CTES + """
+, rows AS (
+  SELECT p.er_score AS s, coalesce(p.er_rank = 1, false) AS r1, t.truth_matched AS m
+  FROM diff WHERE in_prediction AND error_matrix IS NOT NULL
+),
+cands AS (SELECT DISTINCT s AS threshold FROM rows WHERE s IS NOT NULL),
+scored AS (
+  SELECT c.threshold,
+         count(*) FILTER (WHERE r.r1 AND r.s >= c.threshold AND r.m) AS tp,
+         count(*) FILTER (WHERE r.r1 AND r.s >= c.threshold AND NOT r.m) AS fp,
+         count(*) FILTER (WHERE NOT coalesce(r.r1 AND r.s >= c.threshold, false) AND r.m) AS fn
+  FROM cands c, rows r GROUP BY c.threshold
+)
+SELECT threshold, tp, fp, fn, 2 * tp / (2 * tp + fp + fn) AS f1
+FROM scored WHERE 2 * tp + fp + fn > 0
+ORDER BY f1 DESC, threshold ASC LIMIT 1
+"""
+
+_PARITY_LABELS = list(COMPARED_COLUMNS[:21]) + ["match_status_er", "match_status_manual", "error_matrix"] + list(
+    COMPARED_COLUMNS[24:]
+)
+
+# Distinct codes decoded with the historical 24-entry labels and percentage.
+DECODE_MISMATCH_COLUMNS_PARITY_SQL = AUDIT_CTES + """
+SELECT mismatches_code,
+       concat_ws(',', """ + ", ".join(
+    f"CASE WHEN substr(mismatches_code, {i + 1}, 1) = '0' THEN '{c}' END" for i, c in enumerate(_PARITY_LABELS)
+) + f"""
+       ) AS mismatches_columns,
+       CAST({_ZEROS} AS INTEGER) AS zero_count,
+       CAST(trunc({_ZEROS} / 24.0 * 100) AS INTEGER) AS mismatch_deviation
+FROM (SELECT mismatches_code FROM diff UNION SELECT '{"0" * 21}')
+"""
+
+_WS_CLASS = "[\\x{9}-\\x{d}\\x{20}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+
+
+def _profile(table: str, columns) -> str:
+    parts = []
+    for c in columns:
+        text = c in STRING_COLUMNS or c == "human_review"
+        empty = f"count(*) FILTER (WHERE {c} = '')" if text else "0"
+        untrimmed = (
+            f"count(*) FILTER (WHERE {c} <> '' AND regexp_matches({c}, '^{_WS_CLASS}|{_WS_CLASS}$'))" if text else "0"
+        )
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+            f"count(*) - count({c}) AS null_count, CAST({empty} AS BIGINT) AS empty_count, "
+            f"CAST({untrimmed} AS BIGINT) AS untrimmed_count FROM {table}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+# NULL, empty and untrimmed values per table and compared column.
+COLUMN_NULL_PROFILE_SQL = (
+    _profile("er_pairs", COMPARED_COLUMNS) + "\nUNION ALL " + _profile("reviewed_pairs", (*COMPARED_COLUMNS, "human_review"))
+)

@@ -47,6 +47,10 @@ CASES = {
     "pair_key_quarantine": (jobs.pair_key_quarantine, sql.PAIR_KEY_QUARANTINE_SQL),
     "human_review_agreement": (jobs.human_review_agreement, sql.HUMAN_REVIEW_AGREEMENT_SQL),
     "error_matrix_by_decision_path": (jobs.error_matrix_by_decision_path, sql.ERROR_MATRIX_BY_DECISION_PATH_SQL),
+    "threshold_sweep": (jobs.threshold_sweep, sql.THRESHOLD_SWEEP_SQL),
+    "best_score_threshold": (jobs.best_score_threshold, sql.BEST_SCORE_THRESHOLD_SQL),
+    "decode_mismatch_columns_parity": (jobs.decode_mismatch_columns_parity, sql.DECODE_MISMATCH_COLUMNS_PARITY_SQL),
+    "column_null_profile": (jobs.column_null_profile, sql.COLUMN_NULL_PROFILE_SQL),
 }
 
 
