@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairaudit.functions.rules import decision, decision_path, rule_matches
+from pairaudit.functions.sql import ident, string
+from pairaudit.functions.text import composite_key_sql
 from pairaudit.operators.labels import RULE_MATCHED, flag_listed, split_blank_keys, with_truth_decision
 from pairaudit.spec import CORRECTED, AuditSpec
 
@@ -24,28 +26,22 @@ UNTRIMMED = r"^\p{IsWhite_Space}|\p{IsWhite_Space}$"
 def column_null_profile(table_name: str, df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: rows, NULL values, ``''`` values and untrimmed text."""
     kinds = dict(df.dtypes)
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
-    for i, name in enumerate(columns):
-        c = F.col(name)
-        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        if kinds[name] == "string":
-            aggs.append(F.count_if(F.coalesce(c == "", F.lit(False))).alias(f"_e{i}"))
-            aggs.append(F.count_if(F.coalesce((c != "") & c.rlike(UNTRIMMED), F.lit(False))).alias(f"_u{i}"))
-    wide = df.agg(*aggs)
+    aggs = ["count(1) AS _rows"]
     structs = []
     for i, name in enumerate(columns):
+        c = ident(name)
+        aggs.append(f"count_if({c} IS NULL) AS _n{i}")
         text = kinds[name] == "string"
+        if text:
+            aggs.append(f"count_if({c} = '') AS _e{i}")
+            aggs.append(f"count_if({c} != '' AND {c} RLIKE {string(UNTRIMMED)}) AS _u{i}")
         structs.append(
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.col("_rows").alias("rows"),
-                F.col(f"_n{i}").alias("null_count"),
-                (F.col(f"_e{i}") if text else F.lit(0).cast("long")).alias("empty_count"),
-                (F.col(f"_u{i}") if text else F.lit(0).cast("long")).alias("untrimmed_count"),
-            )
+            f"struct({string(table_name)} AS table_name, {string(name)} AS column_name, _rows AS rows, "
+            f"_n{i} AS null_count, {f'_e{i}' if text else '0L'} AS empty_count, "
+            f"{f'_u{i}' if text else '0L'} AS untrimmed_count)"
         )
-    return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+    wide = df.agg(*[F.expr(a) for a in aggs])
+    return wide.selectExpr("explode(array(" + ", ".join(structs) + ")) AS r").selectExpr("r.*")
 
 
 def candidate_fanout(pairs: DataFrame) -> DataFrame:
@@ -206,29 +202,24 @@ def quarantine(tables: dict[str, DataFrame], spec: AuditSpec = CORRECTED) -> tup
 
 
 def approx_distinct_keys(pairs: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of keys, entity ids and key pairs, with exact non-NULL rows."""
-    both = F.col("source_primary_key").isNotNull() & F.col("target_primary_key").isNotNull()
-    pair = F.when(both, F.struct("source_primary_key", "target_primary_key"))
-    wide = pairs.agg(
-        F.approx_count_distinct("source_primary_key", relative_error).alias("a0"),
-        F.count("source_primary_key").alias("e0"),
-        F.approx_count_distinct("target_primary_key", relative_error).alias("a1"),
-        F.count("target_primary_key").alias("e1"),
-        F.approx_count_distinct("target_entity_id", relative_error).alias("a2"),
-        F.count("target_entity_id").alias("e2"),
-        F.approx_count_distinct(pair, relative_error).alias("a3"),
-        F.count_if(both).alias("e3"),
+    """HyperLogLog++ distinct counts of keys, entity ids and key pairs, with exact non-NULL rows.
+
+    The four columns are stacked into one, so a single sketch aggregate
+    (grouped by column name, partially aggregated per map task) serves all
+    four counts. Key pairs are represented by their unambiguous key string,
+    which is equal exactly when both keys are.
+    """
+    schema = pairs.schema
+    pair = composite_key_sql(schema, ("source_primary_key", "target_primary_key"), unambiguous=True)
+    both = "source_primary_key IS NOT NULL AND target_primary_key IS NOT NULL"
+    long = pairs.selectExpr(
+        "stack(4, 'source_primary_key', source_primary_key, 'target_primary_key', target_primary_key, "
+        f"'target_entity_id', target_entity_id, 'pair', CASE WHEN {both} THEN {pair} END) AS (key_name, value)"
+    )
+    return long.groupBy("key_name").agg(
+        F.expr(f"CAST(approx_count_distinct(value, {relative_error!r}) AS DOUBLE) AS approx_distinct"),
+        F.expr("count(value) AS exact_rows"),
     )
-    names = ["source_primary_key", "target_primary_key", "target_entity_id", "pair"]
-    structs = [
-        F.struct(
-            F.lit(n).alias("key_name"),
-            F.col(f"a{i}").cast("double").alias("approx_distinct"),
-            F.col(f"e{i}").alias("exact_rows"),
-        )
-        for i, n in enumerate(names)
-    ]
-    return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
 def approx_score_quantiles(

@@ -27,7 +27,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pairaudit.functions.codes import mismatch_code_sql
 from pairaudit.functions.rules import decision, error_class, rule_matches
@@ -76,12 +75,9 @@ def parity_frame(
 
     p = side(pred, "p")
     t = side(truth_rows, "t")
-    t_type: StructType = t.schema["t"].dataType
-    paired = t.join(p, KEY_STRING, "left")
-    unpaired = p.join(t.select(KEY_STRING).distinct(), KEY_STRING, "left_anti").selectExpr(
-        KEY_STRING, "p", f"CAST(NULL AS {t_type.simpleString()}) AS t"
-    )
-    rows = paired.select(KEY_STRING, "p", "t").unionByName(unpaired)
+    # One join on the key string; predictions (one row per key pair, so at
+    # most a few per key string) are the hash side and truth rows stream.
+    rows = t.join(p.hint("shuffle_hash"), KEY_STRING, "full_outer").select(KEY_STRING, "p", "t")
 
     both = "(p IS NOT NULL AND t IS NOT NULL)"
     verdicts = rows.selectExpr(
