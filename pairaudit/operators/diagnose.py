@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType
 from pairaudit.functions.codes import agreement_sql
 from pairaudit.functions.sql import ident, string
 from pairaudit.functions.text import value_text_sql
+from pairaudit.functions.time import utc_day_sql
 from pairaudit.operators.reconcile import BOTH, IN_P, IN_T, P, T, rows_identical_sql, side_ref, side_types
 from pairaudit.spec import CORRECTED, AuditSpec
 
@@ -80,8 +81,9 @@ def entity_id_crosswalk(frame: DataFrame, spec: AuditSpec = CORRECTED) -> DataFr
 
 def daily_validation_trend(frame: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """Per day of the survivor's scoring: compared, differing and unpaired rows."""
+    day = utc_day_sql(side_ref(P, "scored_at"), side_types(frame, P)["scored_at"])
     rows = frame.where(IN_P).selectExpr(
-        f"to_date({side_ref(P, 'scored_at')}) AS score_day",
+        f"{day} AS score_day",
         f"{IN_T} AS _both",
         f"{IN_T} AND NOT {rows_identical_sql(frame, spec)} AS _differ",
     )

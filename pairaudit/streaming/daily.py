@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairaudit.functions.rules import error_class, rule_matches
+from pairaudit.functions.time import utc_day_sql
 from pairaudit.operators.dedupe import PAIR, pair_key
 from pairaudit.operators.labels import TRUTH_MATCHED
 from pairaudit.operators.reconcile import labelled_truth
@@ -28,9 +29,8 @@ from pairaudit.streaming.sources import read_pairs_stream
 
 def daily_counts(stream: DataFrame, truth_decisions: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """Streaming (or batch) counts per scoring day and error class."""
-    rows = stream.select(
-        pair_key(spec).alias(PAIR), F.to_date("scored_at").alias("score_day"), rule_matches(spec.rule).alias("_pm")
-    )
+    day = utc_day_sql("`scored_at`", stream.schema["scored_at"].dataType)
+    rows = stream.select(pair_key(spec).alias(PAIR), F.expr(day).alias("score_day"), rule_matches(spec.rule).alias("_pm"))
     joined = rows.join(truth_decisions, PAIR, "left")
     cls = error_class(F.col("_pm"), F.col(TRUTH_MATCHED))
     return joined.groupBy("score_day", cls.alias("error_matrix")).agg(F.count(F.lit(1)).alias("pairs"))
