@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pairaudit.functions.rules import error_class_sql, rule_matches, rule_sql
 from pairaudit.functions.sql import ident, string
 from pairaudit.operators.labels import PRED_MATCHED, RULE_MATCHED, TRUTH_MATCHED
+from pairaudit.operators.reconcile import ERROR_CLASS_SQL as ERROR_CLASS_SQL_REF
 from pairaudit.operators.reconcile import IN_P, IN_T, P, T, error_matrix_class, in_prediction, in_truth, side_name, side_ref
 from pairaudit.spec import CORRECTED, SCORE_COLUMNS, AuditSpec, MatchRule
 
@@ -205,3 +206,28 @@ def best_score_threshold(frame: DataFrame) -> DataFrame:
     den = 2 * F.col("tp") + F.col("fp") + F.col("fn")
     with_f1 = scored.withColumn("f1", F.when(den > 0, 2 * F.col("tp") / den)).where(F.col("f1").isNotNull())
     return with_f1.orderBy(F.col("f1").desc(), F.col("threshold").asc()).limit(1)
+
+
+def review_latency(frame: DataFrame) -> DataFrame:
+    """Days from the survivor's scoring to each truth review, per error class.
+
+    ``frame`` must carry ``reviewed_at`` on its truth side. Rows without a
+    review time are left out; a negative latency means the pair was reviewed
+    before the survivor was scored. Percentiles are approximate (1/10000 rank
+    error) and aggregate partially per map task.
+    """
+    seconds = (
+        f"timestampdiff(MICROSECOND, {side_ref(P, 'scored_at')}, {side_ref(T, 'reviewed_at')}) / 86400000000.0D"
+    )
+    rows = frame.where(f"{IN_P} AND {IN_T} AND {side_ref(T, 'reviewed_at')} IS NOT NULL").selectExpr(
+        f"{ERROR_CLASS_SQL_REF} AS error_matrix", f"{seconds} AS days"
+    )
+    return rows.groupBy("error_matrix").agg(
+        F.expr("count(1) AS reviews"),
+        F.expr("min(days) AS min_days"),
+        F.expr("avg(days) AS mean_days"),
+        F.expr("percentile_approx(days, 0.5, 10000) AS median_days"),
+        F.expr("percentile_approx(days, 0.9, 10000) AS p90_days"),
+        F.expr("max(days) AS max_days"),
+        F.expr("count_if(days < 0) AS reviewed_before_scoring"),
+    )

@@ -251,3 +251,29 @@ __all__ = [
     "quarantine",
     "rescore_changes",
 ]
+
+
+def score_drift(pairs: DataFrame, scores: Sequence[str] | None = None) -> DataFrame:
+    """Per matcher release and score column: summary and shift from all releases.
+
+    For each ``model_version`` and score: non-NULL count, mean, standard
+    deviation, approximate 10th / 50th / 90th percentiles, and the release's
+    mean minus the mean over all releases, to catch score-scale changes that
+    silently move pairs across the rule's thresholds.
+    """
+    from pairaudit.spec import SCORE_COLUMNS
+
+    cols = list(scores or SCORE_COLUMNS)
+    long = pairs.select("model_version", *cols).unpivot(["model_version"], cols, "score_name", "score")
+    per_release = long.groupBy("model_version", "score_name").agg(
+        F.expr("count(score) AS n"),
+        F.expr("avg(score) AS mean_score"),
+        F.expr("stddev_samp(score) AS stddev_score"),
+        F.expr("percentile_approx(score, array(0.1, 0.5, 0.9), 10000) AS q"),
+    )
+    overall = long.groupBy("score_name").agg(F.expr("avg(score) AS overall_mean"))
+    return per_release.join(overall, "score_name").selectExpr(
+        "model_version", "score_name", "n", "mean_score", "stddev_score",
+        "q[0] AS p10_score", "q[1] AS p50_score", "q[2] AS p90_score",
+        "mean_score - overall_mean AS mean_shift",
+    )

@@ -9,6 +9,8 @@ scheduler runs and the command line exposes; the work itself lives in
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -506,3 +508,15 @@ def error_matrix_by_decision_path(spark: SparkSession, data_dir: str) -> DataFra
     path = decision_path_sql(CORRECTED.rule, ref=lambda n: R.side_ref(R.P, n))
     rows = frame.where(R.IN_P).selectExpr(f"{path} AS decision_path", f"{R.ERROR_CLASS_SQL} AS error_matrix")
     return rows.groupBy("decision_path", "error_matrix").agg(F.expr("count(1) AS pairs"))
+
+
+def review_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between a survivor's scoring and its truth reviews, per error class."""
+    t = PairTables(spark, data_dir)
+    spec = replace(CORRECTED, truth_extra_columns=("human_review", "reviewed_at"))
+    return E.review_latency(R.audit_frame(t.predictions, t.truth, t.exceptions, spec))
+
+
+def attribute_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per matcher release and score: summary statistics and shift of the mean."""
+    return Q.score_drift(PairTables(spark, data_dir).predictions)

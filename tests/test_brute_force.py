@@ -267,3 +267,32 @@ def test_cluster_pair_metrics(spark, folder):
     assert got.predicted_pairs == len(p)
     assert got.predicted_clusters == len(pred)
     assert 0 <= got.shared_pairs <= min(got.predicted_pairs, got.truth_pairs)
+
+
+def test_review_latency_profile(spark, folder):
+    got = {r.error_matrix: r for r in jobs.review_latency_profile(spark, folder).collect()}
+    surv = jobs.dedupe_predictions(spark, folder).toPandas()
+    tru = _pdf(folder, "reviewed_pairs")
+    cols = list(COMPARED_COLUMNS) + ["human_review", "reviewed_at"]
+    tru = tru[cols].drop_duplicates()
+    merged = tru.merge(surv[["source_primary_key", "target_primary_key", "scored_at"]],
+                       on=["source_primary_key", "target_primary_key"], how="inner")
+    merged = merged[merged.reviewed_at.notna()]
+    days = (merged.reviewed_at - merged.scored_at).dt.total_seconds() / 86400
+    assert sum(r.reviews for r in got.values()) == len(merged)
+    if len(merged):
+        assert min(r.min_days for r in got.values()) == pytest.approx(days.min())
+        assert max(r.max_days for r in got.values()) == pytest.approx(days.max())
+        assert sum(r.reviewed_before_scoring for r in got.values()) == int((days < 0).sum())
+
+
+def test_attribute_score_drift(spark, folder):
+    er = _pdf(folder, "er_pairs")
+    got = {(r.model_version, r.score_name): r for r in jobs.attribute_score_drift(spark, folder).collect()}
+    for (mv, name), r in got.items():
+        s = er.loc[er.model_version == mv, name].dropna()
+        assert r.n == len(s)
+        if len(s):
+            assert r.mean_score == pytest.approx(s.mean())
+            assert r.mean_shift == pytest.approx(s.mean() - er[name].dropna().mean())
+    assert len(got) == er.model_version.nunique() * 9
