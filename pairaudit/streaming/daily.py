@@ -7,7 +7,9 @@ however late it arrives. The totals are a streaming aggregation over
 ``(day, class)``, whose state is small (days times five classes) and kept in
 the checkpoint folder; no watermark is set, so late rows are never dropped.
 
-After every micro-batch the complete totals overwrite the output table, so a
+Truth decisions are labelled once per run and stored with the stream's
+checkpoint. After every micro-batch the complete totals overwrite the output
+table, so a
 micro-batch re-run after a failure rewrites the same totals and a restart
 continues from the checkpoint without losing or double-counting rows.
 """
@@ -47,8 +49,15 @@ def start_daily_counts_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts the stream that keeps the day totals in ``output`` current."""
-    decisions = labelled_truth(truth, exceptions, spec).select(PAIR, TRUTH_MATCHED)
+    """Starts the stream that keeps the day totals in ``output`` current.
+
+    Truth decisions are labelled once per run and stored under the checkpoint
+    folder, so micro-batches join a small, already de-duplicated table instead
+    of re-reading and re-labelling the truth table each time.
+    """
+    decisions_path = f"{checkpoint.rstrip('/')}/truth_decisions"
+    labelled_truth(truth, exceptions, spec).select(PAIR, TRUTH_MATCHED).write.mode("overwrite").parquet(decisions_path)
+    decisions = spark.read.parquet(decisions_path)
     stream = read_pairs_stream(spark, predictions_path, max_files_per_trigger=max_files_per_trigger)
     counts = daily_counts(stream, decisions, spec)
 
