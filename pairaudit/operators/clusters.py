@@ -138,3 +138,31 @@ def pairwise_cluster_metrics(predicted_edges: DataFrame, truth_edges: DataFrame)
         recall.alias("pairwise_recall"),
         F.when(precision + recall > 0, 2 * precision * recall / (precision + recall)).alias("pairwise_f1"),
     )
+
+
+def entity_fragmentation(predicted_edges: DataFrame, truth_records: DataFrame) -> DataFrame:
+    """How the records of each truth entity spread over predicted clusters.
+
+    ``truth_records`` holds ``(entity, kind, node)``: the records truth links
+    to an entity. Per entity: its records, the predicted clusters they fall
+    into, the records in no predicted cluster, and whether the entity is split
+    (more than one cluster, or clustered and unclustered records mixed).
+    """
+    labels = node_labels(predicted_edges)
+    records = truth_records.distinct()
+    placed = records.join(labels, ["kind", "node"], "left")
+    per_cluster = placed.groupBy("entity", LABEL).agg(F.count(F.lit(1)).alias("n"))
+    out = per_cluster.groupBy("entity").agg(
+        F.sum("n").alias("records"),
+        F.count(LABEL).alias("predicted_clusters"),
+        F.coalesce(F.sum(F.when(F.col(LABEL).isNull(), F.col("n"))), F.lit(0)).alias("unclustered_records"),
+    )
+    return out.select(
+        F.col("entity").alias("truth_entity_id"),
+        "records",
+        "predicted_clusters",
+        F.col("unclustered_records").cast("long").alias("unclustered_records"),
+        ((F.col("predicted_clusters") + F.when(F.col("unclustered_records") > 0, 1).otherwise(0)) > 1).alias(
+            "fragmented"
+        ),
+    )

@@ -520,3 +520,19 @@ def review_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matcher release and score: summary statistics and shift of the mean."""
     return Q.score_drift(PairTables(spark, data_dir).predictions)
+
+
+def truth_entity_fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Truth entities whose records fall into several predicted match clusters."""
+    t = PairTables(spark, data_dir)
+    predicted = _matched_edges(R.survivors(t.predictions)).select("src", "dst")
+    tl = R.labelled_truth(t.truth, t.exceptions)
+    matched = tl.where(F.col(TRUTH_MATCHED) & F.col("target_entity_id").isNotNull())
+    records = matched.where(F.col("source_primary_key").isNotNull()).selectExpr(
+        "target_entity_id AS entity", "'s' AS kind", "source_primary_key AS node"
+    ).unionByName(
+        matched.where(F.col("target_primary_key").isNotNull()).selectExpr(
+            "target_entity_id AS entity", "'t' AS kind", "target_primary_key AS node"
+        )
+    )
+    return C.entity_fragmentation(predicted, records)

@@ -75,7 +75,9 @@ def test_token_overlap(spark, folder, parity):
     rows = job(spark, folder).collect()
     er = _pdf(folder, "er_pairs")
     assert len(rows) == len(er)
-    none = lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+    def none(v):
+        return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+
     want = Counter(
         (
             none(r.source_first_name), none(r.target_first_name),
@@ -262,7 +264,9 @@ def test_cluster_pair_metrics(spark, folder):
     got = jobs.cluster_pair_metrics(spark, folder).first()
     edges = _matched_survivor_edges(spark, folder)
     pred = _components([(e.source_primary_key, e.target_primary_key) for e in edges])
-    pairs = lambda comps: {frozenset((a, b)) for c in comps for a in c for b in c if a != b}
+    def pairs(comps):
+        return {frozenset((a, b)) for c in comps for a in c for b in c if a != b}
+
     p = pairs(pred)
     assert got.predicted_pairs == len(p)
     assert got.predicted_clusters == len(pred)
@@ -296,3 +300,27 @@ def test_attribute_score_drift(spark, folder):
             assert r.mean_score == pytest.approx(s.mean())
             assert r.mean_shift == pytest.approx(s.mean() - er[name].dropna().mean())
     assert len(got) == er.model_version.nunique() * 9
+
+
+def test_truth_entity_fragmentation(spark, folder):
+    edges = _matched_survivor_edges(spark, folder)
+    comps = _components([(e.source_primary_key, e.target_primary_key) for e in edges])
+    cluster_of = {node: i for i, comp in enumerate(comps) for node in comp}
+    from pairaudit.operators.reconcile import labelled_truth
+
+    tru = spark.read.parquet(f"{folder}/reviewed_pairs.parquet")
+    exc = spark.read.parquet(f"{folder}/exception_pairs.parquet")
+    rows = labelled_truth(tru, exc).where("_truth_matched AND target_entity_id IS NOT NULL").collect()
+    records = defaultdict(set)
+    for r in rows:
+        if r.source_primary_key is not None:
+            records[r.target_entity_id].add(("s", r.source_primary_key))
+        if r.target_primary_key is not None:
+            records[r.target_entity_id].add(("t", r.target_primary_key))
+    got = {r.truth_entity_id: tuple(r[1:]) for r in jobs.truth_entity_fragmentation(spark, folder).collect()}
+    want = {}
+    for entity, nodes in records.items():
+        clusters = {cluster_of[n] for n in nodes if n in cluster_of}
+        loose = sum(1 for n in nodes if n not in cluster_of)
+        want[entity] = (len(nodes), len(clusters), loose, len(clusters) + (1 if loose else 0) > 1)
+    assert got == want
