@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from pairaudit.functions.codes import deviation_sql, mismatch_columns_sql, mismatch_type_sql
@@ -29,6 +29,7 @@ from pairaudit.operators.reconcile import (
     shown_sql,
     validation_status_sql,
 )
+from pairaudit.sources.tables import read_source
 from pairaudit.spec import CORRECTED, AuditSpec
 
 
@@ -78,15 +79,32 @@ def audit_result(frame: DataFrame, spec: AuditSpec = CORRECTED, batch_id: str |
     )
 
 
+def _frame_of(spark: SparkSession, source: DataFrame | str | None) -> DataFrame | None:
+    if source is None or isinstance(source, DataFrame):
+        return source
+    return read_source(spark, source)
+
+
 def validate(
-    predictions: DataFrame,
-    truth: DataFrame,
-    exceptions: DataFrame | None = None,
+    predictions: DataFrame | str,
+    truth: DataFrame | str,
+    exceptions: DataFrame | str | None = None,
     spec: AuditSpec = CORRECTED,
     batch_id: str | None = None,
 ) -> DataFrame:
-    """The whole audit: 41 columns, one row per reconciled pair row."""
-    return audit_result(audit_frame(predictions, truth, exceptions, spec), spec, batch_id)
+    """The whole audit: 41 columns, one row per reconciled pair row.
+
+    Inputs are DataFrames, catalog table names or file paths (Parquet). A
+    spec with the ``parity`` preset runs the historical plan.
+    """
+    frames = [x for x in (predictions, truth, exceptions) if isinstance(x, DataFrame)]
+    spark = frames[0].sparkSession if frames else SparkSession.active()
+    pred, tru, exc = (_frame_of(spark, x) for x in (predictions, truth, exceptions))
+    if spec.preset == "parity":
+        from pairaudit.plans.parity import parity_result
+
+        return parity_result(pred, tru, exc, spec, batch_id)
+    return audit_result(audit_frame(pred, tru, exc, spec), spec, batch_id)
 
 
 def report_view(result: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:

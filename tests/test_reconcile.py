@@ -123,3 +123,14 @@ def test_no_python_and_one_join_in_the_plan(spark, small_dir):
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("FullOuter") == 1
     assert plan.count("FileScan parquet") == 3
+
+
+def test_validate_accepts_paths_and_parity(spark, small_dir):
+    paths = [f"{small_dir}/{t}.parquet" for t in ("er_pairs", "reviewed_pairs", "exception_pairs")]
+    by_path = validate(*paths, batch_id="b")
+    frames = [spark.read.parquet(p) for p in paths]
+    by_frame = validate(*frames, batch_id="b")
+    assert Counter(map(tuple, by_path.collect())) == Counter(map(tuple, by_frame.collect()))
+    old = validate(*frames, spec=PARITY, batch_id="b")
+    assert old.columns == by_frame.columns
+    assert {r.mismatch_deviation for r in old.where("extra_or_missing_flag IS NOT NULL").collect()} <= {87}
