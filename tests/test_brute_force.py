@@ -324,3 +324,66 @@ def test_truth_entity_fragmentation(spark, folder):
         loose = sum(1 for n in nodes if n not in cluster_of)
         want[entity] = (len(nodes), len(clusters), loose, len(clusters) + (1 if loose else 0) > 1)
     assert got == want
+
+
+def _norm(s):
+    if s is None:
+        return None
+    folded = unicodedata.normalize("NFC", s).casefold()
+    return " ".join(re.split(f"[{re.escape(WS)}]+", folded)).strip(WS) if folded.strip(WS) else folded.strip(WS)
+
+
+def test_normalised_mismatch_residue(spark, folder):
+    frame_rows = jobs.mismatch_code(spark, folder)
+    assert frame_rows.count() >= 0
+    from pairaudit.operators.reconcile import audit_frame
+    from pairaudit.spec import STRING_COLUMNS
+
+    pred = spark.read.parquet(f"{folder}/er_pairs.parquet")
+    tru = spark.read.parquet(f"{folder}/reviewed_pairs.parquet")
+    paired = audit_frame(pred, tru, None).where("_in_p AND _in_t").select(
+        *[f"p__{c}" for c in STRING_COLUMNS], *[f"t__{c}" for c in STRING_COLUMNS]
+    ).collect()
+    want = {}
+    for c in STRING_COLUMNS:
+        exact = [(r[f"p__{c}"], r[f"t__{c}"]) for r in paired if r[f"p__{c}"] != r[f"t__{c}"]]
+        still = [1 for a, b in exact if _norm(a) != _norm(b)]
+        want[c] = (len(exact), len(still))
+    got = {r.column_name: (r.exact_mismatches, r.normalised_mismatches) for r in jobs.normalised_mismatch_residue(spark, folder).collect()}
+    assert got == want
+
+
+def test_classifier_is_scored_on_held_out_pairs(spark, folder):
+    rows = {r.model: r for r in jobs.match_classifier_training(spark, folder).collect()}
+    assert set(rows) == {"logistic_regression", "threshold_rule"}
+    lr, rule = rows["logistic_regression"], rows["threshold_rule"]
+    assert lr.rows == rule.rows == lr.tp + lr.tn + lr.fp + lr.fn
+    assert lr.rows > 0
+    # The truth decision is a threshold rule on nearly the same scores, so a
+    # linear model on the scores must separate most held-out pairs.
+    assert lr.accuracy >= 0.8
+
+
+def test_cluster_pair_metrics_brute_force(spark, folder):
+    from pairaudit.operators.reconcile import labelled_truth
+
+    got = jobs.cluster_pair_metrics(spark, folder).first()
+    edges = _matched_survivor_edges(spark, folder)
+    pred = _components([(e.source_primary_key, e.target_primary_key) for e in edges])
+    tru = spark.read.parquet(f"{folder}/reviewed_pairs.parquet")
+    exc = spark.read.parquet(f"{folder}/exception_pairs.parquet")
+    trows = labelled_truth(tru, exc).where(
+        "_truth_matched AND source_primary_key IS NOT NULL AND target_primary_key IS NOT NULL"
+    ).select("source_primary_key", "target_primary_key").collect()
+    truth = _components([(r[0], r[1]) for r in trows])
+
+    def pairs(comps):
+        return {frozenset((a, b)) for c in comps for a in c for b in c if a != b}
+
+    p, t = pairs(pred), pairs(truth)
+    assert (got.predicted_pairs, got.truth_pairs, got.shared_pairs) == (len(p), len(t), len(p & t))
+    assert (got.predicted_clusters, got.truth_clusters) == (len(pred), len(truth))
+    if p:
+        assert got.pairwise_precision == pytest.approx(len(p & t) / len(p))
+    if t:
+        assert got.pairwise_recall == pytest.approx(len(p & t) / len(t))
