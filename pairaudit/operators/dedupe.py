@@ -55,7 +55,7 @@ def dedupe_with_pair(
     order and continues with the row itself, so remaining ties are broken by
     the row's values and the result does not depend on row order.
     """
-    payload = [*spec.compared_columns, *[c for c in keep if c not in spec.compared_columns]]
+    payload = list(spec.carried(keep))
     grouped = pairs.groupBy(pair_key(spec).alias(PAIR)).agg(best_row(payload), F.expr(f"count(1) AS {ROWS_FOR_KEY}"))
     return grouped.selectExpr(PAIR, *[f"{ident(c, '_best')} AS {ident(c)}" for c in payload], ROWS_FOR_KEY)
 
@@ -71,5 +71,5 @@ def dedupe_predictions(
 
 def distinct_truth(truth: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """Truth rows equal in the compared and extra columns kept once, with ``_pair``."""
-    cols = [*spec.compared_columns, *spec.truth_extra_columns]
+    cols = list(spec.carried(spec.truth_extra_columns))
     return truth.select(*cols).distinct().selectExpr(*[ident(c) for c in cols], f"{pair_key_sql(spec)} AS {PAIR}")

@@ -92,7 +92,7 @@ def label_truth(
     listed pairs. ``human_review`` is carried, never read.
     """
     cols = [*spec.compared_columns, *spec.truth_extra_columns, *keep]
-    decided = with_truth_decision(truth.select(*cols), exceptions, spec)
+    decided = with_truth_decision(truth.select(*spec.carried(spec.truth_extra_columns, keep)), exceptions, spec)
     return decided.select(*cols, decision(F.col(TRUTH_MATCHED)).alias("match_status_manual"))
 
 

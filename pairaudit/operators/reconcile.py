@@ -82,7 +82,7 @@ def prediction_side(surv: DataFrame) -> DataFrame:
 
 def truth_side(tl: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """Labelled distinct truth rows as ``_pair``, ``_in_t`` and ``t__*`` columns."""
-    return _pack(tl, [*spec.compared_columns, *spec.truth_extra_columns, RULE_MATCHED, TRUTH_MATCHED], T, IN_T_COL)
+    return _pack(tl, [*spec.carried(spec.truth_extra_columns), RULE_MATCHED, TRUTH_MATCHED], T, IN_T_COL)
 
 
 def pair_sides(p: DataFrame, t: DataFrame) -> DataFrame:

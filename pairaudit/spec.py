@@ -248,6 +248,18 @@ class AuditSpec:
         names = self.labels if self.labels is not None else self.compared_columns
         return names.index(self.entity_column) if self.entity_column in names else None
 
+    @property
+    def rule_columns(self) -> tuple[str, ...]:
+        """Columns the match rule reads: rank, scores and suffix score."""
+        return ("er_rank", "suffix_score", "er_score", *ATTRIBUTE_RULE_NAMES)
+
+    def carried(self, *groups: Sequence[str]) -> tuple[str, ...]:
+        """Compared columns, then the given groups and the rule's inputs, each once."""
+        out: list[str] = list(self.compared_columns)
+        for group in (*groups, self.rule_columns):
+            out += [c for c in group if c not in out]
+        return tuple(out)
+
     @property
     def unpaired_code(self) -> str:
         return self.one_sided_code if self.one_sided_code is not None else "0" * len(self.compared_columns)

@@ -53,7 +53,7 @@ def write_truth_side(truth: DataFrame, exceptions: DataFrame | None, folder: str
 
 
 def _survivor_updates(stream: DataFrame, spec: AuditSpec) -> DataFrame:
-    payload = [*spec.compared_columns, *[c for c in PREDICTION_EXTRA if c not in spec.compared_columns]]
+    payload = list(spec.carried(PREDICTION_EXTRA))
     agg = stream.groupBy(pair_key(spec).alias(PAIR)).agg(best_row(payload), F.expr(f"count(1) AS {ROWS_FOR_KEY}"))
     return agg.selectExpr(PAIR, *[f"{ident(c, '_best')} AS {ident(c)}" for c in payload], ROWS_FOR_KEY)
 
@@ -101,7 +101,7 @@ def current_report(spark: SparkSession, output: str, batch_id: str, spec: AuditS
     """The report as of the last committed micro-batch."""
     t_all = spark.read.parquet(_truth_table(output))
     types = side_types(t_all, "t")
-    absent = [f"CAST(NULL AS {types[c].simpleString()}) AS {side_ref('p', c)}" for c in spec.compared_columns]
+    absent = [f"CAST(NULL AS {types[c].simpleString()}) AS {side_ref('p', c)}" for c in spec.carried()]
     # Before any prediction arrives every truth row is a missing record.
     waiting = t_all.selectExpr(
         "*", "false AS _in_p", *absent, f"CAST(NULL AS BOOLEAN) AS {side_ref('p', PRED_MATCHED)}"

@@ -134,3 +134,27 @@ def test_validate_accepts_paths_and_parity(spark, small_dir):
     old = validate(*frames, spec=PARITY, batch_id="b")
     assert old.columns == by_frame.columns
     assert {r.mismatch_deviation for r in old.where("extra_or_missing_flag IS NOT NULL").collect()} <= {87}
+
+
+def test_custom_spec_other_columns_and_one_key(spark):
+    from dataclasses import replace
+
+    from pairaudit.spec import CORRECTED
+
+    spec = replace(
+        CORRECTED,
+        compared_columns=("source_primary_key", "source_first_name", "source_city", "target_entity_id"),
+        key_columns=("source_primary_key",),
+        token_columns=("source_first_name",),
+        report_columns=("source_primary_key", "mismatches_code", "mismatch_type", "error_matrix"),
+    )
+    preds = [row(), row(source_primary_key="s9", target_entity_id="E9")]
+    truths = [row(source_first_name="vorla-x", target_entity_id="E2", target_city="changed"), row(source_primary_key="s8")]
+    result = validate(predictions(spark, preds), truth(spark, truths), exceptions(spark, []), spec, batch_id="b")
+    assert result.columns[:4] == list(spec.compared_columns)
+    got = {r.source_primary_key: (r.mismatches_code, r.mismatch_type) for r in result.collect()}
+    assert got == {
+        "s1": ("1110", "Only WE_PID mismatch"),
+        "s9": ("0000", "Extra Record in ER Output"),
+        "s8": ("0000", "Record Missing from ER Output"),
+    }
