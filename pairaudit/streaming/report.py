@@ -47,9 +47,20 @@ def _log(folder: str) -> str:
     return f"{folder}/rows"
 
 
+BUCKET = "_bucket"
+TRUTH_BUCKETS = 1024
+BUCKET_SQL = f"pmod(xxhash64({PAIR}), {TRUTH_BUCKETS})"
+
+
 def write_truth_side(truth: DataFrame, exceptions: DataFrame | None, folder: str, spec: AuditSpec = CORRECTED) -> None:
-    """Labels distinct truth rows once and stores them beside the report."""
-    truth_side(labelled_truth(truth, exceptions, spec), spec).write.mode("overwrite").parquet(_truth_table(folder))
+    """Labels distinct truth rows once and stores them beside the report.
+
+    The table is partitioned by a hash bucket of the pair key. A micro-batch
+    reads only the buckets of the keys it touched (at most ``TRUTH_BUCKETS``
+    bucket ids are collected, a fixed bound), not the whole table.
+    """
+    side = truth_side(labelled_truth(truth, exceptions, spec), spec).withColumn(BUCKET, F.expr(BUCKET_SQL))
+    side.write.mode("overwrite").partitionBy(BUCKET).parquet(_truth_table(folder))
 
 
 def _survivor_updates(stream: DataFrame, spec: AuditSpec) -> DataFrame:
@@ -83,7 +94,10 @@ def start_report_stream(
     def apply(batch: DataFrame, epoch: int) -> None:
         surv = batch.withColumn(PRED_MATCHED, rule_matches(spec.rule))
         p = prediction_side(surv)
-        t = t_all.join(p.select(PAIR), PAIR, "left_semi")
+        touched = p.select(PAIR).withColumn(BUCKET, F.expr(BUCKET_SQL))
+        buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+        candidates = t_all.where(F.col(BUCKET).isin(buckets))
+        t = candidates.join(touched, [BUCKET, PAIR], "left_semi").drop(BUCKET)
         rows = _report_rows(pair_sides(p, t), spec, batch_id).withColumn(VERSION, F.lit(epoch).cast("long"))
         (
             rows.write.mode("overwrite")
@@ -99,7 +113,7 @@ def start_report_stream(
 
 def current_report(spark: SparkSession, output: str, batch_id: str, spec: AuditSpec = CORRECTED) -> DataFrame:
     """The report as of the last committed micro-batch."""
-    t_all = spark.read.parquet(_truth_table(output))
+    t_all = spark.read.parquet(_truth_table(output)).drop(BUCKET)
     types = side_types(t_all, "t")
     absent = [f"CAST(NULL AS {types[c].simpleString()}) AS {side_ref('p', c)}" for c in spec.carried()]
     # Before any prediction arrives every truth row is a missing record.
