@@ -35,7 +35,10 @@ def _rule(alias: str = "") -> str:
     )
 
 
-_TOKENS = "regexp_extract_all(lower({x}), '\\p{{L}}+')"
+# Full Unicode lower-casing maps a word-final capital sigma to the final form;
+# DuckDB's lower() does not, so that case is rewritten before lower-casing.
+_LOWER = "lower(regexp_replace({x}, '(\\p{{L}})Σ(\\P{{L}}|$)', '\\1ς\\2', 'g'))"
+_TOKENS = "regexp_extract_all(" + _LOWER + ", '\\p{{L}}+')"
 
 
 def _agree(name: str) -> str:
@@ -583,3 +586,43 @@ def _profile(table: str, columns) -> str:
 COLUMN_NULL_PROFILE_SQL = (
     _profile("er_pairs", COMPARED_COLUMNS) + "\nUNION ALL " + _profile("reviewed_pairs", (*COMPARED_COLUMNS, "human_review"))
 )
+
+_NAME_COLUMNS = ("source_first_name", "target_first_name", "source_last_name", "target_last_name")
+_ALL_NAMES = " UNION ".join(f"SELECT {c} AS name FROM er_pairs WHERE {c} IS NOT NULL" for c in _NAME_COLUMNS)
+
+# Lower-cased Unicode letter runs of every distinct name.
+NAME_TOKENS_SQL = f"""
+SELECT name, {_TOKENS.format(x="name")} AS tokens FROM ({_ALL_NAMES})
+"""
+
+# Historical tokens: non a-z characters to spaces, split at whitespace runs.
+NAME_TOKENS_PARITY_SQL = f"""
+SELECT name, string_split_regex(regexp_replace(name, '[^a-z]', ' ', 'g'), '\\s+') AS tokens FROM ({_ALL_NAMES})
+"""
+
+
+def _agree_sql(a: str, b: str, parity: bool) -> str:
+    if parity:
+        toks = "string_split_regex(regexp_replace({x}, '[^a-z]', ' ', 'g'), '\\s+')"
+        return (
+            f"coalesce({a} IS NOT NULL AND {b} IS NOT NULL AND "
+            f"len(list_intersect({toks.format(x=a)}, {toks.format(x=b)})) > 0, false)"
+        )
+    return (
+        f"(({a} IS NOT DISTINCT FROM {b}) OR coalesce({a} IS NOT NULL AND {b} IS NOT NULL AND "
+        f"len(list_intersect({_TOKENS.format(x=a)}, {_TOKENS.format(x=b)})) > 0, false))"
+    )
+
+
+def _overlap_sql(parity: bool) -> str:
+    return (
+        "SELECT source_primary_key, target_primary_key, " + ", ".join(_NAME_COLUMNS) + ", "
+        + _agree_sql("source_first_name", "target_first_name", parity) + " AS first_name_agree, "
+        + _agree_sql("source_last_name", "target_last_name", parity) + " AS last_name_agree FROM er_pairs"
+    )
+
+
+# Per pair, whether first names and last names agree by shared letter tokens.
+TOKEN_OVERLAP_SQL = _overlap_sql(parity=False)
+# The historical agreement: ASCII tokens, NULL names never agree.
+TOKEN_OVERLAP_PARITY_SQL = _overlap_sql(parity=True)

@@ -51,6 +51,10 @@ CASES = {
     "best_score_threshold": (jobs.best_score_threshold, sql.BEST_SCORE_THRESHOLD_SQL),
     "decode_mismatch_columns_parity": (jobs.decode_mismatch_columns_parity, sql.DECODE_MISMATCH_COLUMNS_PARITY_SQL),
     "column_null_profile": (jobs.column_null_profile, sql.COLUMN_NULL_PROFILE_SQL),
+    "name_tokens": (jobs.name_tokens_letters, sql.NAME_TOKENS_SQL),
+    "name_tokens_parity": (jobs.name_tokens_ascii, sql.NAME_TOKENS_PARITY_SQL),
+    "token_overlap": (jobs.token_overlap, sql.TOKEN_OVERLAP_SQL),
+    "token_overlap_parity": (jobs.token_overlap_parity, sql.TOKEN_OVERLAP_PARITY_SQL),
 }
 
 
