@@ -626,3 +626,26 @@ def _overlap_sql(parity: bool) -> str:
 TOKEN_OVERLAP_SQL = _overlap_sql(parity=False)
 # The historical agreement: ASCII tokens, NULL names never agree.
 TOKEN_OVERLAP_PARITY_SQL = _overlap_sql(parity=True)
+
+_STATUS = f"CASE WHEN {_rule()} THEN 'Matched' ELSE 'NOT Matched' END"
+
+# Pairs scored at two or more times: first and last scoring's decision. Ties
+# at the same time go to the lowest rank, then the highest score (NULL lowest),
+# then the decision text, as in the Spark job.
+RESCORE_DECISION_CHANGES_SQL = f"""
+WITH labelled AS (SELECT *, {_STATUS} AS status FROM er_pairs),
+g AS (
+  SELECT source_primary_key, target_primary_key, count(DISTINCT scored_at) AS times,
+         arg_min(struct_pack(at := scored_at, status := status, score := er_score),
+                 struct_pack(a := scored_at, r := er_rank, ns := er_score IS NULL, neg := -er_score,
+                             s := status, sc := er_score)) AS f,
+         arg_max(struct_pack(at := scored_at, status := status, score := er_score),
+                 struct_pack(a := scored_at, nr := -er_rank, hs := er_score IS NOT NULL, sc := er_score,
+                             s := status)) AS l
+  FROM labelled GROUP BY source_primary_key, target_primary_key
+)
+SELECT source_primary_key, target_primary_key, f.at AS first_scored_at, l.at AS last_scored_at,
+       f.status AS first_status, l.status AS last_status, f.score AS first_er_score, l.score AS last_er_score,
+       f.status <> l.status AS changed
+FROM g WHERE times >= 2
+"""

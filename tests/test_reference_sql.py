@@ -55,6 +55,7 @@ CASES = {
     "name_tokens_parity": (jobs.name_tokens_ascii, sql.NAME_TOKENS_PARITY_SQL),
     "token_overlap": (jobs.token_overlap, sql.TOKEN_OVERLAP_SQL),
     "token_overlap_parity": (jobs.token_overlap_parity, sql.TOKEN_OVERLAP_PARITY_SQL),
+    "rescore_decision_changes": (jobs.rescore_decision_changes, sql.RESCORE_DECISION_CHANGES_SQL),
 }
 
 
