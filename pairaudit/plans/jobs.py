@@ -173,18 +173,22 @@ def mismatch_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matched_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paired survivors whose compared row equals the truth row."""
     return R.matched_records(_frame(spark, data_dir))
 
 
 def mismatched_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paired survivors whose compared row differs from the truth row, with the mismatch code."""
     return R.mismatched_records(_frame(spark, data_dir))
 
 
 def extra_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survivors whose pair key has no truth row."""
     return R.extra_records(_frame(spark, data_dir))
 
 
 def missing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct truth rows whose pair key has no prediction, with truth's values."""
     return R.missing_records(_frame(spark, data_dir))
 
 
@@ -298,26 +302,32 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, precision, recall and F1 of the matcher's decisions."""
     return E.precision_recall_f1(_frame(spark, data_dir))
 
 
 def error_matrix_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts and shares per matcher release."""
     return E.error_matrix_by(_frame(spark, data_dir), "model_version", share=True)
 
 
 def error_class_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts per candidate rank."""
     return E.error_matrix_by(_frame(spark, data_dir), "er_rank").select("er_rank", "error_matrix", "pairs")
 
 
 def score_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of truth matches per tenth of the survivor's er_score."""
     return E.score_calibration_bins(_frame(spark, data_dir))
 
 
 def attribute_score_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, min, max and mean of each score per error class."""
     return E.attribute_score_profile(_frame(spark, data_dir))
 
 
 def top_error_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 source records with the most false positives and negatives."""
     return E.top_error_sources(_frame(spark, data_dir))
 
 
@@ -329,18 +339,22 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_score_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single overall-score cut-off (rank 1 and er_score >= t) with the best F1 against truth decisions; smallest cut-off on ties."""
     return E.best_score_threshold(_frame(spark, data_dir))
 
 
 def sampled_error_rate_estimate(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Error-class shares estimated from a seeded 10 % Bernoulli sample of survivors."""
     return E.sampled_error_shares(_frame(spark, data_dir), seed)
 
 
 def logistic_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression of the truth decision on er_score: intercept, slope and mean log loss."""
     return M.logistic_score_calibration(_frame(spark, data_dir))
 
 
 def match_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A logistic-regression classifier on the nine scores, compared with the threshold rule on held-out pairs."""
     return M.match_classifier_training(_frame(spark, data_dir))
 
 
@@ -348,32 +362,39 @@ def match_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mismatch_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit result rows per fingerprint verdict and mismatch category."""
     result = er_validation_run(spark, data_dir, batch_id="")
     return D.count_by(result, "validation_status", "mismatch_type")
 
 
 def deviation_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit result rows per deviation percentage and presence flag."""
     result = er_validation_run(spark, data_dir, batch_id="")
     return D.count_by(result, "mismatch_deviation", "extra_or_missing_flag")
 
 
 def mismatch_column_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each compared column disagrees between paired rows."""
     return D.mismatch_column_frequency(_frame(spark, data_dir))
 
 
 def column_value_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per paired record and disagreeing column, with both values as text."""
     return D.column_value_diff(_frame(spark, data_dir))
 
 
 def entity_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against expected entity ids where paired records disagree on them."""
     return D.entity_id_crosswalk(_frame(spark, data_dir))
 
 
 def daily_validation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scoring day: compared, differing and unpaired survivors."""
     return D.daily_validation_trend(_frame(spark, data_dir))
 
 
 def normalised_mismatch_residue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text column, disagreements that remain after Unicode, case and white-space normalisation."""
     return D.normalised_mismatch_residue(_frame(spark, data_dir))
 
 
@@ -381,6 +402,7 @@ def normalised_mismatch_residue(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and compared column: NULL, empty and untrimmed values."""
     t = PairTables(spark, data_dir)
     return Q.column_null_profile("er_pairs", t.predictions, COMPARED_COLUMNS).unionByName(
         Q.column_null_profile("reviewed_pairs", t.truth, (*COMPARED_COLUMNS, "human_review"))
@@ -388,10 +410,12 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source record: candidate rows, distinct targets, rank-1 rows and share of all rows."""
     return Q.candidate_fanout(PairTables(spark, data_dir).predictions)
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair keys with two or more rows in either table, and whether their rows conflict."""
     t = PairTables(spark, data_dir)
     keys = CORRECTED.key_columns
     return Q.duplicate_keys("er_pairs", t.predictions, COMPARED_COLUMNS, keys).unionByName(
@@ -400,24 +424,29 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_match_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source records that the rule matches to two or more distinct targets."""
     return Q.multi_match_sources(PairTables(spark, data_dir).predictions)
 
 
 def exception_pair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed exception pair: listings, prediction and truth rows, and truth rows the plain rule matches."""
     t = PairTables(spark, data_dir)
     return Q.exception_pair_audit(t.exceptions, t.predictions, t.truth)
 
 
 def rescore_decision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For pairs scored at two or more times, the first and last scoring's decision."""
     return Q.rescore_changes(PairTables(spark, data_dir).predictions)
 
 
 def human_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewer flag (normalised) against the rule-based truth decision."""
     t = PairTables(spark, data_dir)
     return Q.human_review_agreement(t.truth, t.exceptions)
 
 
 def decision_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted pairs counted by the part of the rule that decided them."""
     return Q.decision_paths(PairTables(spark, data_dir).predictions)
 
 
@@ -432,10 +461,12 @@ def pair_key_quarantine(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct source keys, target keys, entity ids and key pairs (HyperLogLog++, 1 % relative error), with exact non-NULL row counts."""
     return Q.approx_distinct_keys(PairTables(spark, data_dir).predictions)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of er_score per matcher release."""
     return Q.approx_score_quantiles(PairTables(spark, data_dir).predictions)
 
 
