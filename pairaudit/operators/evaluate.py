@@ -14,12 +14,12 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairaudit.functions.rules import error_class_sql, rule_matches, rule_sql
-from pairaudit.functions.sql import ident, string
+from pairaudit.functions.rules import error_class_sql, rule_sql
+from pairaudit.functions.sql import string
 from pairaudit.operators.labels import PRED_MATCHED, RULE_MATCHED, TRUTH_MATCHED
 from pairaudit.operators.reconcile import ERROR_CLASS_SQL as ERROR_CLASS_SQL_REF
-from pairaudit.operators.reconcile import IN_P, IN_T, P, T, error_matrix_class, in_prediction, in_truth, side_name, side_ref
-from pairaudit.spec import CORRECTED, SCORE_COLUMNS, AuditSpec, MatchRule
+from pairaudit.operators.reconcile import IN_P, IN_T, P, T, error_matrix_class, in_prediction, side_name, side_ref
+from pairaudit.spec import CORRECTED, SCORE_COLUMNS, MatchRule
 
 CLASSES = ("TP", "TN", "FP", "FN")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pairaudit.functions.rules import decision, decision_path, rule_matches
 from pairaudit.functions.sql import ident, string
 from pairaudit.functions.text import composite_key_sql
-from pairaudit.operators.labels import RULE_MATCHED, flag_listed, split_blank_keys, with_truth_decision
+from pairaudit.operators.labels import split_blank_keys, with_truth_decision
 from pairaudit.spec import CORRECTED, AuditSpec
 
 UNTRIMMED = r"^\p{IsWhite_Space}|\p{IsWhite_Space}$"
@@ -237,7 +237,6 @@ def approx_score_quantiles(
 
 
 __all__ = [
-    "RULE_MATCHED",
     "approx_distinct_keys",
     "approx_score_quantiles",
     "candidate_fanout",
@@ -245,11 +244,11 @@ __all__ = [
     "decision_paths",
     "duplicate_keys",
     "exception_pair_audit",
-    "flag_listed",
     "human_review_agreement",
     "multi_match_sources",
     "quarantine",
     "rescore_changes",
+    "score_drift",
 ]
 
 
