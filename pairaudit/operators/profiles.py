@@ -243,6 +243,7 @@ __all__ = [
     "column_null_profile",
     "decision_paths",
     "duplicate_keys",
+    "exception_expiry",
     "exception_pair_audit",
     "human_review_agreement",
     "multi_match_sources",
@@ -276,3 +277,35 @@ def score_drift(pairs: DataFrame, scores: Sequence[str] | None = None) -> DataFr
         "q[0] AS p10_score", "q[1] AS p50_score", "q[2] AS p90_score",
         "mean_score - overall_mean AS mean_shift",
     )
+
+
+def exception_expiry(exceptions: DataFrame, truth: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
+    """Listed exception pairs whose inversion the reviewers no longer support.
+
+    For each distinct listed pair (exact key text, NULL keys skipped): its
+    truth rows, those with a Y or N reviewer flag (normalised as in
+    ``human_review_agreement``), and those whose flag agrees with the plain
+    rule. A pair is ``expired`` when it has reviewed rows and every one agrees
+    with the plain rule: inverting the decision then contradicts the review,
+    so the listing can be removed.
+    """
+    keys = list(spec.key_columns)
+    listed = exceptions.select(*keys).where(" AND ".join(f"{ident(k)} IS NOT NULL" for k in keys)).distinct()
+    rows = truth.join(listed, keys, "left_semi").select(
+        *keys,
+        rule_matches(spec.rule).alias("_rule"),
+        normalised_review(F.col("human_review")).alias("_review"),
+    )
+    counts = rows.groupBy(*keys).agg(
+        F.expr("count(1) AS truth_rows"),
+        F.expr("count_if(_review IN ('Y', 'N')) AS reviewed_rows"),
+        F.expr("count_if((_review = 'Y' AND _rule) OR (_review = 'N' AND NOT _rule)) AS agreeing_rows"),
+    )
+    out = listed.join(counts, keys, "left")
+    return out.selectExpr(
+        *[ident(k) for k in keys],
+        "coalesce(truth_rows, 0L) AS truth_rows",
+        "coalesce(reviewed_rows, 0L) AS reviewed_rows",
+        "coalesce(agreeing_rows, 0L) AS agreeing_rows",
+        "coalesce(reviewed_rows > 0 AND agreeing_rows = reviewed_rows, false) AS expired",
+    )

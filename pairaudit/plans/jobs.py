@@ -567,3 +567,9 @@ def truth_entity_fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return C.entity_fragmentation(predicted, records)
+
+
+def exception_pair_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed exception pairs whose reviewers agree with the plain rule, so the listing can go."""
+    t = PairTables(spark, data_dir)
+    return Q.exception_expiry(t.exceptions, t.truth)

@@ -387,3 +387,22 @@ def test_cluster_pair_metrics_brute_force(spark, folder):
         assert got.pairwise_precision == pytest.approx(len(p & t) / len(p))
     if t:
         assert got.pairwise_recall == pytest.approx(len(p & t) / len(t))
+
+
+def test_exception_pair_expiry(spark, folder):
+    from pairaudit.functions.rules import rule_sql
+
+    tru = spark.read.parquet(f"{folder}/reviewed_pairs.parquet").selectExpr(
+        "source_primary_key", "target_primary_key", "human_review", f"{rule_sql(DEFAULT_RULE)} AS m"
+    ).toPandas()
+    exc = _pdf(folder, "exception_pairs").dropna(subset=["source_primary_key", "target_primary_key"])
+    want = {}
+    for s, t in set(zip(exc.source_primary_key, exc.target_primary_key)):
+        rows = tru[(tru.source_primary_key == s) & (tru.target_primary_key == t)]
+        review = rows.human_review.map(lambda v: None if v is None else v.strip(WS).upper())
+        review = review.map(lambda v: "Y" if v in ("Y", "YES") else "N" if v in ("N", "NO") else v)
+        reviewed = review.isin(["Y", "N"])
+        agree = ((review == "Y") & rows.m) | ((review == "N") & ~rows.m)
+        want[(s, t)] = (len(rows), int(reviewed.sum()), int(agree.sum()), bool(reviewed.sum() > 0 and agree.sum() == reviewed.sum()))
+    got = {(r[0], r[1]): tuple(r[2:]) for r in jobs.exception_pair_expiry(spark, folder).collect()}
+    assert got == want
