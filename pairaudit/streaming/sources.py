@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def stream_path(path: str) -> str:
@@ -19,10 +20,19 @@ def stream_path(path: str) -> str:
 
 
 def read_pairs_stream(
-    spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    schema: StructType | None = None,
 ) -> DataFrame:
-    """Predicted pairs at ``path`` as a stream, with the schema of the files there."""
-    schema = spark.read.format(fmt).load(path).schema
+    """Predicted pairs at ``path`` as a stream.
+
+    Without ``schema`` the schema is taken from the files already there; pass
+    it when the folder may start empty.
+    """
+    if schema is None:
+        schema = spark.read.format(fmt).load(path).schema
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
