@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from pairaudit.functions.rules import error_class, rule_matches
 from pairaudit.functions.time import utc_day_sql
@@ -48,6 +49,7 @@ def start_daily_counts_stream(
     spec: AuditSpec = CORRECTED,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    schema: StructType | None = None,
 ) -> StreamingQuery:
     """Starts the stream that keeps the day totals in ``output`` current.
 
@@ -58,7 +60,7 @@ def start_daily_counts_stream(
     decisions_path = f"{checkpoint.rstrip('/')}/truth_decisions"
     labelled_truth(truth, exceptions, spec).select(PAIR, TRUTH_MATCHED).write.mode("overwrite").parquet(decisions_path)
     decisions = spark.read.parquet(decisions_path)
-    stream = read_pairs_stream(spark, predictions_path, max_files_per_trigger=max_files_per_trigger)
+    stream = read_pairs_stream(spark, predictions_path, max_files_per_trigger=max_files_per_trigger, schema=schema)
     counts = daily_counts(stream, decisions, spec)
 
     def apply(batch: DataFrame, epoch: int) -> None:

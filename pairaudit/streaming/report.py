@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from pairaudit.functions.rules import rule_matches
@@ -85,11 +86,12 @@ def start_report_stream(
     spec: AuditSpec = CORRECTED,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    schema: StructType | None = None,
 ) -> StreamingQuery:
     """Starts the stream that keeps the report in ``output`` current."""
     write_truth_side(truth, exceptions, output, spec)
     t_all = spark.read.parquet(_truth_table(output))
-    updates = _survivor_updates(read_pairs_stream(spark, predictions_path, max_files_per_trigger=max_files_per_trigger), spec)
+    updates = _survivor_updates(read_pairs_stream(spark, predictions_path, max_files_per_trigger=max_files_per_trigger, schema=schema), spec)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         surv = batch.withColumn(PRED_MATCHED, rule_matches(spec.rule))
