@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pairaudit.llm.decontamination import benchmark_hits
 from pairaudit.llm.exact_dedup import duplicate_groups
+from pairaudit.llm.ngram_join import near_duplicate_groups
 from pairaudit.llm.packing import pack_documents
 from pairaudit.llm.personal_data import EXACT, personal_data_spans
 from pairaudit.llm.secrets import STRONG, secret_spans
@@ -49,6 +50,11 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts(read(spark, folder, "documents"), tokenizer_file())
 
 
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group of texts linked by similar word 5-grams."""
+    return near_duplicate_groups(read(spark, folder, "documents"))
+
+
 def pack_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in training sequences of at most 4,096 tokens, one row per piece."""
     packed = pack_documents(read(spark, folder, "documents"), tokenizer_file(), END_ID)
