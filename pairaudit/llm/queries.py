@@ -12,11 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairaudit.llm.context_mixing import score_documents
 from pairaudit.llm.decontamination import benchmark_hits
 from pairaudit.llm.exact_dedup import duplicate_groups
 from pairaudit.llm.ngram_join import near_duplicate_groups
 from pairaudit.llm.packing import pack_documents
 from pairaudit.llm.personal_data import EXACT, personal_data_spans
+from pairaudit.llm.quality import judge_quality
 from pairaudit.llm.secrets import STRONG, secret_spans
 from pairaudit.llm.spans import described
 from pairaudit.llm.tokens import token_counts
@@ -63,6 +65,16 @@ def pack_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from nine tenths of them."""
+    return score_documents(read(spark, folder, "documents"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and the verdict."""
+    return judge_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
 def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the copy of its text that stays."""
     return duplicate_groups(read(spark, folder, "documents"))

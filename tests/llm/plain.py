@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 
 SPACE = "\x20\x09-\x0d"
 
@@ -126,3 +128,16 @@ def components(texts: dict) -> dict:
             a, b = sorted((root(a), root(b)))
             label[b] = a
     return {k: (len(s), root(k)) for k, s in sets.items()}
+
+
+def word_scores(texts: dict) -> dict:
+    """Per id: held out, tokens, known tokens, training tokens and the smoothed word count score."""
+    split = {k: [*re.findall(f"[^{SPACE}]+", lower(t)), None] for k, t in texts.items()}
+    held = {k: zlib.crc32(str(k).encode()) % 10 == 0 for k in texts}
+    counts = Counter(w for k, words in split.items() if not held[k] for w in words)
+    total = sum(counts.values())
+    room = total + 0.1 * (len(counts) + 1)
+    return {
+        k: (held[k], len(w), sum(x in counts for x in w), total, sum(math.log10((counts[x] + 0.1) / room) for x in w))
+        for k, w in split.items()
+    }
