@@ -163,7 +163,7 @@ def judge_quality(
     scores = document_bits(trigrams(rows, "_id", "_text"), model)
     scored = rows.select("_id", "_lang").join(scores, "_id", "left").checkpoint()
 
-    rate = F.col("bits") / F.col("n")
+    rate = F.try_divide("bits", "n")
     reference = scored.join(F.broadcast(picked), "_id", "left_semi").where("n > 0")
     quantiles = F.percentile_approx(rate, F.array(*map(F.lit, QUANTILES)), 1000)
     overall = reference.agg(quantiles).first()[0] or [None] * len(QUANTILES)

@@ -19,6 +19,8 @@ from pairaudit.llm.exact_dedup import UPPER
 MAX_BAD = 0.5
 #: Standard normal quantile of 95 % one-sided confidence.
 CONFIDENCE = 1.645
+#: Prior strength in pages where no parent has two labelled pages to compare.
+UNKNOWN_STRENGTH = 10.0
 LEVELS = ("suffix", "domain", "host")
 
 
@@ -77,9 +79,9 @@ def host_reputation(labelled: DataFrame) -> DataFrame:
         mean, rate = F.col("mean"), F.col("k") / F.col("n")
         # Expected squared distance from the parent is mean(1-mean)(1/n + (1-1/n)/(strength+1)).
         spread = mean * (1 - mean)
-        excess = F.sum(F.col("n") * ((rate - mean) ** 2 - spread / F.col("n"))) / F.sum((F.col("n") - 1) * spread)
-        strength = joined.agg(F.least(F.greatest(1 / F.greatest(excess, F.lit(1e-3)) - 1, F.lit(1.0)), F.lit(1e3))).first()[0]
-        strength = 10.0 if strength is None else strength
+        excess = F.sum(F.col("n") * ((rate - mean) ** 2 - spread / F.col("n")))
+        share = joined.agg(F.try_divide(excess, F.sum((F.col("n") - 1) * spread))).first()[0]
+        strength = UNKNOWN_STRENGTH if share is None else min(max(1 / max(share, 1e-3) - 1, 1.0), 1000.0)
         parent = joined.select(
             level,
             ((F.col("k") + strength * mean) / (F.col("n") + strength)).alias("share"),
