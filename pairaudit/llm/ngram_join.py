@@ -9,10 +9,11 @@ linked sets must meet in one) become the keys that propose pairs. For each
 proposed pair the overlap is counted separately in every fragment and summed.
 
 Large groups of near copies would propose all their pairs. Only connected
-groups matter here, so each key first compares its members with a few hubs, and
-the members that this connects are not compared again. What remains open, every
-pair of a key across two groups, is then compared in full. No link between
-different sets is lost, and equal sets count as one from the start.
+groups matter here, so each key first compares its members with one hub, the
+member nearest to what the group has in common, and members that this connects
+are not compared again. What remains open, every pair of a key across two groups
+whose sizes and shared n-grams allow a link, is then compared in full. No link
+between different sets is lost, and equal sets count as one from the start.
 """
 
 from __future__ import annotations
@@ -36,9 +37,6 @@ PERCENT = 75
 #: N-grams of a fragment, and the least number of fragments.
 FRAGMENT = 4 << 20
 FRAGMENTS = 16
-HUBS = 4
-#: Open pairs per key row up to which they are compared in full without more hubs.
-OPEN_PAIRS = 4
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -191,7 +189,10 @@ def _enough(overlap: Column, size_a: Column, size_b: Column, percent: int) -> Co
 
 
 def _linkable_sets(rows: DataFrame, ngram: int, fragments: int, percent: int) -> DataFrame:
-    """Sets that share enough n-grams with others: ``(set_id, size, shared, parts)``."""
+    """Sets that share enough n-grams with others: ``(set_id, size, shared, central, parts)``.
+
+    ``central`` is the average number of sets that hold one of its n-grams.
+    """
     packed = rows.mapInArrow(
         _fragment_rows(ngram, fragments), "fragment int, owners binary, sizes binary, counts binary, grams binary"
     )
@@ -201,8 +202,10 @@ def _linkable_sets(rows: DataFrame, ngram: int, fragments: int, percent: int) ->
         .agg(
             F.first("size").cast("long").alias("size"),
             F.sum(F.size("places")).alias("shared"),
+            F.sum(F.aggregate("holders", F.lit(0).cast("long"), lambda total, n: total + n)).alias("central"),
             F.collect_list(F.struct("fragment", "places", "holders")).alias("parts"),
         )
+        .withColumn("central", F.col("central") / F.col("size"))
         .where(100 * F.col("shared") >= percent * F.col("size"))
     )
 
@@ -219,8 +222,8 @@ def _keys(sets: DataFrame, percent: int) -> DataFrame:
     )
     needed = F.ceil(F.col("size") * percent / 100)
     length = (F.col("shared") - needed + 1).cast("int")
-    return sets.select("set_id", "size", "shared", F.explode(F.slice(grams, F.lit(1), length)).alias("g")).select(
-        "g.fragment", "g.place", "set_id", "size", "shared"
+    return sets.select("set_id", "size", "shared", "central", F.explode(F.slice(grams, F.lit(1), length)).alias("g")).select(
+        "g.fragment", "g.place", "set_id", "size", "shared", "central"
     )
 
 
@@ -256,15 +259,15 @@ def _side(keys: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _hub_pairs(keys: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Every member of a key with the key's hubs: its members that come first in a random order."""
-    member = F.struct(F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("shared").alias("shared_b"), F.col("group").alias("group_b"))
-    hubs = keys.groupBy("fragment", "place").agg(
-        *(F.min_by(member, F.xxhash64("set_id", F.lit(turn * HUBS + i))).alias(f"hub{i}") for i in range(HUBS))
+def _hub_pairs(keys: DataFrame, percent: int) -> DataFrame:
+    """Every member of a key with the key's hub: the member whose n-grams most other sets hold."""
+    member = F.struct(F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("shared").alias("shared_b"))
+    hubs = keys.groupBy("fragment", "place").agg(F.max_by(member, F.struct("central", "set_id")).alias("hub"))
+    left = keys.select(
+        "fragment", "place", F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("shared").alias("shared_a")
     )
-    hubs = hubs.select("fragment", "place", F.explode(F.array_distinct(F.array(*(f"hub{i}" for i in range(HUBS))))).alias("hub"))
-    pairs = _side(keys, "a").join(hubs.select("fragment", "place", "hub.*"), ["fragment", "place"])
-    return _distinct_pairs(pairs.where("group_a != group_b"), percent)
+    pairs = left.join(hubs.select("fragment", "place", "hub.*"), ["fragment", "place"])
+    return _distinct_pairs(pairs.where("a != b"), percent)
 
 
 def _distinct_pairs(pairs: DataFrame, percent: int) -> DataFrame:
@@ -281,42 +284,35 @@ def _distinct_pairs(pairs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _without_repeated_keys(keys: DataFrame) -> DataFrame:
+    """One key of those that exactly the same sets hold; keys of a single set are left out.
+
+    Near copies share long passages, whose n-grams would all propose the same pairs.
+    """
+    members = keys.groupBy("fragment", "place").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members")
+    )
+    first = members.where("n > 1").groupBy("n", "members").agg(F.min(F.struct("fragment", "place")).alias("key"))
+    return keys.join(first.select("key.*"), ["fragment", "place"])
+
+
 def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Groups of linked sets, ``(node, component)``, by set id; sets without a link are left out."""
     segments = sets.select("set_id", F.explode("parts").alias("p")).select("set_id", "p.fragment", "p.places")
-    keys = _keys(sets, percent)
-    shared_keys = keys.groupBy("fragment", "place").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    keys = keys.join(shared_keys, ["fragment", "place"]).checkpoint()
-    groups = keys.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
-    links, before, turn = None, None, 0
-    while True:
-        grouped = keys.join(groups, F.col("set_id") == F.col("node"), "left").withColumn(
-            "group", F.coalesce("component", "set_id")
-        )
-        within = grouped.groupBy("fragment", "place", "group").agg(F.count(F.lit(1)).alias("n"))
-        still_open = (
-            within.groupBy("fragment", "place")
-            .agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"), F.sum("n").alias("n"))
-            .where("pairs > 0")
-        )
-        state = still_open.agg(F.sum("pairs").alias("pairs"), F.sum("n").alias("rows")).first()
-        if not state["pairs"]:
-            return groups
-        grouped = grouped.join(still_open.select("fragment", "place"), ["fragment", "place"]).select(
-            *keys.columns, "group"
-        )
-        last = state["pairs"] <= OPEN_PAIRS * keys.count() or (before is not None and state["pairs"] > 0.9 * before)
-        if last:
-            both = _side(grouped, "a").join(_side(grouped, "b"), ["fragment", "place"])
-            pairs = _distinct_pairs(both.where("group_a < group_b"), percent)
-        else:
-            pairs = _hub_pairs(grouped, turn, percent)
-        found = _linked(pairs, segments, percent)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
-        groups = connected_components(links, "a", "b")
-        if last:
-            return groups
-        before, turn = state["pairs"], turn + 1
+    keys = _without_repeated_keys(_keys(sets, percent).checkpoint()).checkpoint()
+    hub_links = _linked(_hub_pairs(keys, percent), segments, percent).checkpoint()
+    groups = connected_components(hub_links, "a", "b")
+    grouped = keys.join(groups, F.col("set_id") == F.col("node"), "left").withColumn(
+        "group", F.coalesce("component", "set_id")
+    )
+    still_open = (
+        grouped.groupBy("fragment", "place").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    )
+    grouped = grouped.join(still_open, ["fragment", "place"]).select(*keys.columns, "group").checkpoint()
+    both = _side(grouped, "a").join(_side(grouped, "b"), ["fragment", "place"])
+    pairs = _distinct_pairs(both.where("group_a < group_b"), percent)
+    links = _linked(pairs, segments, percent).unionByName(hub_links)
+    return connected_components(links, "a", "b")
 
 
 def near_duplicate_groups(
