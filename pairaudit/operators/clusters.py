@@ -5,16 +5,8 @@ target keys are two kinds of node (equal text of different kinds is two
 nodes), so the graph is bipartite and every component holds at least one
 target. A component is named after its smallest target key.
 
-Components are found by label propagation on DataFrames: every target starts
-labelled with its own key, sources take the smallest label of their targets,
-targets the smallest label of their sources, and each round also lets a
-target adopt its label's label (pointer jumping), which shortens long chains.
-Rounds repeat until no label changes; each round's labels are checkpointed to
-the session's checkpoint folder so the lineage stays one round deep and a
-lost executor recomputes at most one round. Minimum labels are aggregated with
-partial aggregation, so a hub record with a very large number of edges is
-reduced inside each map task, and the joins on a hub key are left to
-adaptive execution's skew handling.
+Components are found by alternating star steps (``components``), whose number
+grows with the logarithm of a cluster's size.
 """
 
 from __future__ import annotations
@@ -22,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairaudit.operators.components import connected_components
 from pairaudit.session import checkpoint_root
 
 SRC = "src"
@@ -29,48 +22,28 @@ DST = "dst"
 LABEL = "label"
 
 
-def _source_labels(edges: DataFrame, target_labels: DataFrame) -> DataFrame:
-    return edges.join(target_labels, DST).groupBy(SRC).agg(F.min(LABEL).alias(LABEL))
-
-
-def bipartite_components(edges: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
+def bipartite_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Component labels of an edge list ``(src, dst)`` of non-NULL strings.
 
     Returns ``(source_labels, target_labels)``: ``(src, label)`` and
     ``(dst, label)``, where ``label`` is the smallest ``dst`` of the node's
-    component. Stops with an error rather than a partial answer if
-    ``max_rounds`` rounds do not converge.
+    component.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(SRC, DST).distinct().checkpoint()
-    labels = e.select(DST).distinct().withColumn(LABEL, F.col(DST)).checkpoint()
-    for _ in range(max_rounds):
-        src_labels = _source_labels(e, labels)
-        spread = e.join(src_labels, SRC).groupBy(DST).agg(F.min(LABEL).alias(LABEL))
-        jump = spread.alias("a").join(
-            spread.select(F.col(DST).alias("_via"), F.col(LABEL).alias("_via_label")),
-            F.col("a.label") == F.col("_via"),
-            "left",
-        )
-        new_labels = jump.select(
-            F.col(f"a.{DST}").alias(DST), F.least(F.col(f"a.{LABEL}"), F.col("_via_label")).alias(LABEL)
-        ).checkpoint()
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), DST)
-            .where(F.col(f"n.{LABEL}") != F.col(f"o.{LABEL}"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            return _source_labels(e, labels), labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    # Targets sort before sources, so a component's smallest node is a target.
+    nodes = edges.select(F.concat(F.lit("1"), SRC).alias("a"), F.concat(F.lit("0"), DST).alias("b"))
+    found = connected_components(nodes, "a", "b").checkpoint()
+
+    def labels(kind: str, name: str) -> DataFrame:
+        key, label = F.expr("substring(node, 2)"), F.expr("substring(component, 2)")
+        return found.where(F.col("node").startswith(kind)).select(key.alias(name), label.alias(LABEL))
+
+    return labels("1", SRC), labels("0", DST)
 
 
 def cluster_consistency(edges: DataFrame) -> DataFrame:
     """Per component of ``(src, dst, entity)`` edges: sizes and distinct entity ids."""
+    checkpoint_root(edges.sparkSession)
+    edges = edges.checkpoint()
     src_labels, dst_labels = bipartite_components(edges)
     labelled = edges.join(dst_labels, DST)
     per_entity = labelled.where(F.col("entity").isNotNull()).groupBy(LABEL, "entity").agg(F.count(F.lit(1)))

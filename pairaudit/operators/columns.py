@@ -20,11 +20,6 @@ PREDICTION_TAG = "_eo"
 TRUTH_TAG = "_tf"
 
 
-def select_compared(df: DataFrame, spec: AuditSpec = CORRECTED, extra: Sequence[str] = ()) -> DataFrame:
-    """The compared columns in their configured order, then ``extra``."""
-    return df.select(*spec.compared_columns, *extra)
-
-
 def tag_columns(df: DataFrame, tag: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Appends ``tag`` to the names of ``columns`` (all columns by default)."""
     chosen = set(df.columns if columns is None else columns)

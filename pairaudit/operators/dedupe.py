@@ -24,6 +24,13 @@ from pairaudit.operators.labels import PAIR, pair_key_sql
 from pairaudit.spec import CORRECTED, AuditSpec
 ROWS_FOR_KEY = "rows_for_key"
 PREDICTION_EXTRA = ("scored_at", "model_version")
+#: Columns that a pair table may lack, with their types; they count as NULL.
+OPTIONAL = {"scored_at": "timestamp", "model_version": "string", "human_review": "string"}
+
+
+def with_optional(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The pairs with a NULL column for each optional one that they lack."""
+    return pairs.withColumns({c: F.lit(None).cast(OPTIONAL[c]) for c in columns if c in OPTIONAL and c not in pairs.columns})
 
 
 def pair_key(spec: AuditSpec = CORRECTED) -> Column:
@@ -56,6 +63,7 @@ def dedupe_with_pair(
     the row's values and the result does not depend on row order.
     """
     payload = list(spec.carried(keep))
+    pairs = with_optional(pairs, PREDICTION_EXTRA)
     grouped = pairs.groupBy(pair_key(spec).alias(PAIR)).agg(best_row(payload), F.expr(f"count(1) AS {ROWS_FOR_KEY}"))
     return grouped.selectExpr(PAIR, *[f"{ident(c, '_best')} AS {ident(c)}" for c in payload], ROWS_FOR_KEY)
 
@@ -72,4 +80,4 @@ def dedupe_predictions(
 def distinct_truth(truth: DataFrame, spec: AuditSpec = CORRECTED) -> DataFrame:
     """Truth rows equal in the compared and extra columns kept once, with ``_pair``."""
     cols = list(spec.carried(spec.truth_extra_columns))
-    return truth.select(*cols).distinct().selectExpr(*[ident(c) for c in cols], f"{pair_key_sql(spec)} AS {PAIR}")
+    return with_optional(truth, spec.truth_extra_columns).select(*cols).distinct().selectExpr(*[ident(c) for c in cols], f"{pair_key_sql(spec)} AS {PAIR}")

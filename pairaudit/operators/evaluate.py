@@ -146,17 +146,6 @@ def threshold_sweep(frame: DataFrame, rules: Sequence[MatchRule]) -> DataFrame:
     return long.selectExpr("*", "CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) END AS f1")
 
 
-def with_rule(frame: DataFrame, rule: MatchRule) -> DataFrame:
-    """The frame with both decisions recomputed under ``rule``."""
-    pred, truth = rule_decisions_sql(rule)
-    return frame.withColumns(
-        {
-            side_name(P, PRED_MATCHED): F.expr(f"CASE WHEN {IN_P} THEN {pred} END"),
-            side_name(T, TRUTH_MATCHED): F.expr(f"CASE WHEN {IN_T} THEN {truth} END"),
-        }
-    )
-
-
 def sampled_error_shares(frame: DataFrame, seed: int, fraction: float = 0.1) -> DataFrame:
     """Error-class shares estimated from a Bernoulli sample of survivors.
 

@@ -56,7 +56,7 @@ def logistic_score_calibration(frame: DataFrame) -> DataFrame:
     schema = "intercept double, slope double, rows bigint, log_loss double"
     if rows == 0:
         grouped.unpersist()
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([(None, None, 0, None)], schema)
     degenerate = (
         stats["pos"] in (0, rows)
         or stats["max0"] <= stats["min1"]

@@ -204,22 +204,18 @@ def quarantine(tables: dict[str, DataFrame], spec: AuditSpec = CORRECTED) -> tup
 def approx_distinct_keys(pairs: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct counts of keys, entity ids and key pairs, with exact non-NULL rows.
 
-    The four columns are stacked into one, so a single sketch aggregate
-    (grouped by column name, partially aggregated per map task) serves all
-    four counts. Key pairs are represented by their unambiguous key string,
-    which is equal exactly when both keys are.
+    Key pairs are represented by their unambiguous key string, which is equal
+    exactly when both keys are. An empty table gives four rows of zeros.
     """
-    schema = pairs.schema
-    pair = composite_key_sql(schema, ("source_primary_key", "target_primary_key"), unambiguous=True)
+    pair = composite_key_sql(pairs.schema, ("source_primary_key", "target_primary_key"), unambiguous=True)
     both = "source_primary_key IS NOT NULL AND target_primary_key IS NOT NULL"
-    long = pairs.selectExpr(
-        "stack(4, 'source_primary_key', source_primary_key, 'target_primary_key', target_primary_key, "
-        f"'target_entity_id', target_entity_id, 'pair', CASE WHEN {both} THEN {pair} END) AS (key_name, value)"
-    )
-    return long.groupBy("key_name").agg(
-        F.expr(f"CAST(approx_count_distinct(value, {relative_error!r}) AS DOUBLE) AS approx_distinct"),
-        F.expr("count(value) AS exact_rows"),
+    names = ("source_primary_key", "target_primary_key", "target_entity_id", "pair")
+    counts = pairs.withColumn("pair", F.expr(f"CASE WHEN {both} THEN {pair} END")).agg(
+        *(F.approx_count_distinct(n, relative_error).cast("double").alias(f"{n}_distinct") for n in names),
+        *(F.count(n).alias(f"{n}_rows") for n in names),
     )
+    rows = ", ".join(f"'{n}', {n}_distinct, {n}_rows" for n in names)
+    return counts.selectExpr(f"stack({len(names)}, {rows}) AS (key_name, approx_distinct, exact_rows)")
 
 
 def approx_score_quantiles(

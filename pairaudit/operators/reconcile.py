@@ -89,7 +89,7 @@ def pair_sides(p: DataFrame, t: DataFrame) -> DataFrame:
     """Reconciled rows of a prediction side and a truth side (see module docstring)."""
     p_cols = [c for c in p.columns if c not in (PAIR, IN_P_COL)]
     t_cols = [c for c in t.columns if c not in (PAIR, IN_T_COL)]
-    joined = t.join(p.hint("shuffle_hash"), on=PAIR, how="full_outer")
+    joined = t.join(p, on=PAIR, how="full_outer")
     return joined.selectExpr(
         PAIR,
         f"coalesce({IN_P_COL}, false) AS {IN_P_COL}",

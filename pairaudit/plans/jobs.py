@@ -44,6 +44,12 @@ def _frame(spark: SparkSession, data_dir: str, spec: AuditSpec = CORRECTED) -> D
     return R.audit_frame(t.predictions, t.truth, t.exceptions, spec)
 
 
+def _difference_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frame for jobs that compare values only; exceptions change decisions, not values."""
+    t = PairTables(spark, data_dir)
+    return R.audit_frame(t.predictions, t.truth, None)
+
+
 # -- labelling ---------------------------------------------------------------
 
 
@@ -161,12 +167,12 @@ def error_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence, fingerprint verdict and mismatch code per reconciled row."""
-    return R.keyed_diff(_frame(spark, data_dir))
+    return R.keyed_diff(_difference_frame(spark, data_dir))
 
 
 def mismatch_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mismatch code per paired survivor and truth row."""
-    frame = _frame(spark, data_dir)
+    frame = _difference_frame(spark, data_dir)
     return R.keyed_diff(frame).where(F.col("in_prediction") & F.col("in_truth")).select(
         "source_primary_key", "target_primary_key", "mismatches_code"
     )
@@ -207,20 +213,20 @@ def _decode(codes: DataFrame, spec: AuditSpec) -> DataFrame:
 
 def decode_mismatch_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names of the differing columns and deviation per distinct code."""
-    codes = R.keyed_diff(_frame(spark, data_dir)).select("mismatches_code").distinct()
+    codes = R.keyed_diff(_difference_frame(spark, data_dir)).select("mismatches_code").distinct()
     return _decode(codes, CORRECTED)
 
 
 def decode_mismatch_columns_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct codes decoded with the historical 24-entry labels and percentage."""
-    codes = R.keyed_diff(_frame(spark, data_dir)).select("mismatches_code")
+    codes = R.keyed_diff(_difference_frame(spark, data_dir)).select("mismatches_code")
     fixed = spark.range(1).select(F.lit("0" * 21).alias("mismatches_code"))
     return _decode(codes.unionByName(fixed).distinct(), PARITY)
 
 
 def mismatch_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status and category per distinct code and presence flag."""
-    pairs = R.keyed_diff(_frame(spark, data_dir)).select("mismatches_code", "extra_or_missing_flag").distinct()
+    pairs = R.keyed_diff(_difference_frame(spark, data_dir)).select("mismatches_code", "extra_or_missing_flag").distinct()
     c = "mismatches_code"
     return pairs.select(
         c,
@@ -233,9 +239,15 @@ def mismatch_category(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- whole audit -------------------------------------------------------------
 
 
-def er_validation_run(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
-    """The whole audit, 41 columns, one batch id."""
-    return audit_result(_frame(spark, data_dir), CORRECTED, batch_id)
+def er_validation_run(
+    spark: SparkSession, data_dir: str, batch_id: str | None = None, output: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """The whole audit, 41 columns, one batch id; written to ``output`` and read back when given."""
+    result = audit_result(_frame(spark, data_dir), CORRECTED, batch_id)
+    if output is None:
+        return result
+    write_result(result, output, fmt)
+    return read_result(spark, output, result.schema, fmt)
 
 
 def validation_report(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
@@ -273,16 +285,13 @@ def validation_result_export(
     batch_id: str | None = None,
 ) -> DataFrame:
     """Writes the whole audit to ``output`` in ``fmt`` and returns it as read back."""
-    result = er_validation_run(spark, data_dir, batch_id)
-    folder = output or shared_folder(spark, "audit-result")
-    write_result(result, folder, fmt)
-    return read_result(spark, folder, result.schema, fmt)
+    return er_validation_run(spark, data_dir, batch_id, output or shared_folder(spark, "audit-result"), fmt)
 
 
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: input rows, survivor keys, truth rows and the four outcome counts."""
     t = PairTables(spark, data_dir)
-    frame = _frame(spark, data_dir)
+    frame = _difference_frame(spark, data_dir)
     outcome = R.outcome_sql(frame)
     counts = frame.selectExpr(f"{outcome} AS outcome").agg(
         *[F.count_if(F.col("outcome") == o).alias(o) for o in ("matched", "mismatched", "extra", "missing")]
@@ -451,12 +460,18 @@ def decision_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_key_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rows whose key is NULL or blank, set aside; written to ``output`` when given."""
+    """Rows whose key is NULL or blank, set aside.
+
+    With ``output``, they are written there and each table's remaining rows to
+    ``<output>-<table>``.
+    """
     t = PairTables(spark, data_dir)
-    quarantined, _remaining = Q.quarantine({"er_pairs": t.predictions, "reviewed_pairs": t.truth})
+    quarantined, remaining = Q.quarantine({"er_pairs": t.predictions, "reviewed_pairs": t.truth})
     if output is None:
         return quarantined
     write_result(quarantined, output)
+    for name, rows in remaining.items():
+        write_result(rows, f"{output.rstrip('/')}-{name}")
     return read_result(spark, output, quarantined.schema)
 
 

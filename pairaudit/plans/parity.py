@@ -32,7 +32,7 @@ from pairaudit.functions.codes import mismatch_code_sql
 from pairaudit.functions.rules import decision, error_class, rule_matches
 from pairaudit.functions.sql import ident, string
 from pairaudit.functions.text import composite_key_sql, row_fingerprint_sql
-from pairaudit.operators.dedupe import dedupe_predictions
+from pairaudit.operators.dedupe import dedupe_predictions, with_optional
 from pairaudit.operators.labels import TRUTH_MATCHED, with_truth_decision
 from pairaudit.plans.audit import diagnose_sql, new_batch_id
 from pairaudit.spec import PARITY, AuditSpec
@@ -60,6 +60,7 @@ def parity_frame(
     predictions: DataFrame, truth: DataFrame, exceptions: DataFrame | None, spec: AuditSpec = PARITY
 ) -> DataFrame:
     """Reconciled rows as structs ``p`` and ``t`` plus the historical verdicts."""
+    truth = with_optional(truth, spec.truth_extra_columns)
     tl = with_truth_decision(truth.select(*spec.compared_columns, *spec.truth_extra_columns), exceptions, spec)
     pred = _predictions(predictions, tl, spec)
     truth_rows = tl.select(
@@ -75,9 +76,7 @@ def parity_frame(
 
     p = side(pred, "p")
     t = side(truth_rows, "t")
-    # One join on the key string; predictions (one row per key pair, so at
-    # most a few per key string) are the hash side and truth rows stream.
-    rows = t.join(p.hint("shuffle_hash"), KEY_STRING, "full_outer").select(KEY_STRING, "p", "t")
+    rows = t.join(p, KEY_STRING, "full_outer").select(KEY_STRING, "p", "t")
 
     both = "(p IS NOT NULL AND t IS NOT NULL)"
     verdicts = rows.selectExpr(
@@ -92,7 +91,7 @@ def parity_frame(
         f"{both} AND validation_status = 'Mismatch' "
         "AND (p.source_primary_key IS NULL OR t.source_primary_key IS NULL)"
     )
-    return verdicts.where(f"NOT ({dropped})").distinct()
+    return verdicts.where(f"NOT ({dropped})")
 
 
 def parity_keyed_diff(

@@ -2,8 +2,8 @@
 
 A rule table has one row per rule set and threshold: ``rule_set``,
 ``rule_name``, ``comparison`` (``>=`` or ``>``) and ``threshold``. It is
-configuration, bounded by the number of rule sets times nine thresholds, so
-it is read to the driver (with a hard bound) and turned into literals that
+configuration: without its copies, which Spark removes first, it has nine rows
+for each rule set. These are read to the driver and turned into literals that
 Catalyst folds into the match predicate.
 """
 
@@ -15,14 +15,10 @@ from pyspark.sql import DataFrame
 
 from pairaudit.spec import MatchRule
 
-MAX_RULE_ROWS = 10_000
-
 
 def load_rule_sets(rules: DataFrame) -> dict[str, MatchRule]:
     """Every rule set of the table, validated; an incomplete set is an error."""
-    rows = rules.select("rule_set", "rule_name", "comparison", "threshold").limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"rule table has more than {MAX_RULE_ROWS} rows")
+    rows = rules.select("rule_set", "rule_name", "comparison", "threshold").distinct().collect()
     grouped: dict[str, list[tuple[str, str, float]]] = defaultdict(list)
     for r in rows:
         grouped[r["rule_set"]].append((r["rule_name"], r["comparison"], r["threshold"]))
