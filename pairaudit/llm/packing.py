@@ -6,7 +6,8 @@ differencing. Partial
 partitions are merged in order of their imbalance, the heavy windows of one
 with the light windows of the other, until one partition is left. When its
 heaviest window exceeds the capacity, the number of windows rises and the
-differencing starts again.
+differencing starts again; half a percent of windows more than needed is
+accepted.
 
 Documents are packed in groups of about ``GROUP_TOKENS`` tokens inside each
 input partition. No shuffle is needed, memory is bounded by one group, and a
@@ -67,12 +68,23 @@ def balanced_windows(sizes: list[int], capacity: int = WINDOW) -> list[list[int]
 
     Every size must be between 1 and ``capacity``.
     """
-    windows = -(-sum(sizes) // capacity)
-    while True:
-        bins = _difference(sizes, windows)
-        if not bins or bins[-1][0] <= capacity:
-            return [sorted(_items(tree)) for _, _, tree in bins]
-        windows += 1
+    total = sum(sizes)
+    windows = enough = -(-total // capacity)
+    bins, step = _difference(sizes, windows), 1
+    while bins and bins[-1][0] > capacity:
+        # Make room for the heaviest window's distance from the average, and ever more after that.
+        room = max(capacity - (bins[-1][0] - total / windows), capacity / 2)
+        enough = windows + 1
+        windows = max(windows + step, int(total / room) + 1)
+        bins, step = _difference(sizes, windows), step * 2
+    while windows - enough > windows // 200:
+        middle = (enough + windows) // 2
+        fewer = _difference(sizes, middle)
+        if fewer[-1][0] <= capacity:
+            windows, bins = middle, fewer
+        else:
+            enough = middle + 1
+    return [sorted(_items(tree)) for _, _, tree in bins]
 
 
 def _items(tree) -> Iterator[int]:
