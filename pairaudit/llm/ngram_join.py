@@ -12,8 +12,10 @@ Large groups of near copies would propose all their pairs. Only connected
 groups matter here, so each key first compares its members with one hub, the
 member nearest to what the group has in common, and members that this connects
 are not compared again. What remains open, every pair of a key across two groups
-whose sizes and shared n-grams allow a link, is then compared in full. No link
-between different sets is lost, and equal sets count as one from the start.
+that can still be linked, is then compared in full. Two sets meet first in their
+rarest common n-gram, so neither shares more than what it has from there on; most
+pairs of a key are ruled out by that and their sizes. No link between different
+sets is lost, and equal sets count as one from the start.
 """
 
 from __future__ import annotations
@@ -211,10 +213,11 @@ def _linkable_sets(rows: DataFrame, ngram: int, fragments: int, percent: int) ->
 
 
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
-    """The prefix of every set: its rarest shared n-grams, as rows ``(fragment, place, set_id, ...)``.
+    """The prefix of every set: its rarest shared n-grams, as rows ``(holders, fragment, place, set_id, ...)``.
 
     Of the whole prefix, the n-grams that no other set holds come first in the
-    order and can be left out.
+    order and can be left out. ``remaining`` counts the set's shared n-grams from
+    this one on.
     """
     grams = F.expr(
         "array_sort(flatten(transform(parts, p -> transform(p.places, (place, i) -> "
@@ -222,8 +225,9 @@ def _keys(sets: DataFrame, percent: int) -> DataFrame:
     )
     needed = F.ceil(F.col("size") * percent / 100)
     length = (F.col("shared") - needed + 1).cast("int")
-    return sets.select("set_id", "size", "shared", "central", F.explode(F.slice(grams, F.lit(1), length)).alias("g")).select(
-        "g.fragment", "g.place", "set_id", "size", "shared", "central"
+    prefix = F.posexplode(F.slice(grams, F.lit(1), length)).alias("position", "g")
+    return sets.select("set_id", "size", "shared", "central", prefix).select(
+        "g.*", "set_id", "size", "shared", "central", (F.col("shared") - F.col("position")).alias("remaining")
     )
 
 
@@ -254,7 +258,7 @@ def _side(keys: DataFrame, side: str) -> DataFrame:
         "place",
         F.col("set_id").alias(side),
         F.col("size").alias(f"size_{side}"),
-        F.col("shared").alias(f"shared_{side}"),
+        F.col("remaining").alias(f"shared_{side}"),
         F.col("group").alias(f"group_{side}"),
     )
 
@@ -285,15 +289,18 @@ def _distinct_pairs(pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _without_repeated_keys(keys: DataFrame) -> DataFrame:
-    """One key of those that exactly the same sets hold; keys of a single set are left out.
+    """The rarest key of those that exactly the same sets hold; keys of a single set are left out.
 
     Near copies share long passages, whose n-grams would all propose the same pairs.
+    The first in the order of n-grams stays, so two sets still meet in their first common one.
     """
-    members = keys.groupBy("fragment", "place").agg(
+    members = keys.groupBy("holders", "fragment", "place").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members")
     )
-    first = members.where("n > 1").groupBy("n", "members").agg(F.min(F.struct("fragment", "place")).alias("key"))
-    return keys.join(first.select("key.*"), ["fragment", "place"])
+    first = members.where("n > 1").groupBy("n", "members").agg(
+        F.min(F.struct("holders", "fragment", "place")).alias("key")
+    )
+    return keys.join(first.select("key.fragment", "key.place"), ["fragment", "place"])
 
 
 def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
