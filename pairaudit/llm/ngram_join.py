@@ -39,6 +39,8 @@ PERCENT = 75
 #: N-grams of a fragment, and the least number of fragments.
 FRAGMENT = 4 << 20
 FRAGMENTS = 16
+#: Bytes of text turned into n-grams at a time; the arrays for them take about 15 times as much.
+SLICE = 4 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -92,7 +94,7 @@ def _set_table(ngram: int):
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in byte_slices(batch, "_text"):
+            for part in byte_slices(batch, "_text", SLICE):
                 sets = ngram_sets(part, ngram)
                 arrays = [part.column(0), pa.array(sets.size.astype(np.int64)), pa.array(sets.set_id)]
                 yield pa.RecordBatch.from_arrays(arrays, names=["_id", "size", "set_id"])
@@ -109,7 +111,7 @@ def _fragment_rows(ngram: int, fragments: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
         for batch in batches:
-            for part in byte_slices(batch, "_text"):
+            for part in byte_slices(batch, "_text", SLICE):
                 sets = ngram_sets(part, ngram)
                 fresh = np.zeros(part.num_rows, dtype=bool)
                 for i, key in enumerate(sets.set_id.tolist()):
