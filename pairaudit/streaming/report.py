@@ -18,15 +18,23 @@ its earlier attempt instead of adding to it, and Spark's checkpoint restarts
 the stream after the last committed micro-batch: nothing is lost or counted
 twice. Each micro-batch writes only the keys it touched, never the whole
 report.
+
+Micro-batch ids count from the start of a checkpoint, so every checkpoint has
+a log of its own. The checkpoint folder remembers the log's name, and the
+report folder remembers which log was started last: a resumed stream goes on
+with its log, a stream with a new checkpoint begins an empty one. The batch id
+is stamped when the report is read.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from pairaudit.functions.rules import rule_matches
 from pairaudit.functions.sql import ident
@@ -44,8 +52,34 @@ def _truth_table(folder: str) -> str:
     return f"{folder}/truth"
 
 
-def _log(folder: str) -> str:
-    return f"{folder}/rows"
+def _started_logs(folder: str) -> str:
+    return f"{folder}/logs"
+
+
+def _read_if_there(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table, or no rows when its folder doesn't exist yet; other errors stay errors."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _last_log(spark: SparkSession, folder: str) -> str | None:
+    """The folder of the log that was started or resumed last, from a list of started logs."""
+    started = _read_if_there(spark, _started_logs(folder), "log string, started timestamp")
+    return started.agg(F.max_by("log", "started")).first()[0]
+
+
+def _log_of_checkpoint(spark: SparkSession, output: str, checkpoint: str) -> str:
+    """The checkpoint's log, new for a new checkpoint; it becomes the report's current log."""
+    known = _last_log(spark, checkpoint)
+    log = known or f"{output}/rows-{uuid.uuid4().hex[:12]}"
+    entry = spark.range(1).select(F.lit(log).alias("log"), F.current_timestamp().alias("started"))
+    for folder in [output] if known else [checkpoint, output]:
+        entry.write.mode("append").parquet(_started_logs(folder))
+    return log
 
 
 BUCKET = "_bucket"
@@ -61,7 +95,7 @@ def write_truth_side(truth: DataFrame, exceptions: DataFrame | None, folder: str
     bucket ids are collected, a fixed bound), not the whole table.
     """
     side = truth_side(labelled_truth(truth, exceptions, spec), spec).withColumn(BUCKET, F.expr(BUCKET_SQL))
-    side.write.mode("overwrite").partitionBy(BUCKET).parquet(_truth_table(folder))
+    side.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(_truth_table(folder))
 
 
 def _survivor_updates(stream: DataFrame, spec: AuditSpec) -> DataFrame:
@@ -82,7 +116,6 @@ def start_report_stream(
     exceptions: DataFrame | None,
     output: str,
     checkpoint: str,
-    batch_id: str,
     spec: AuditSpec = CORRECTED,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -91,22 +124,26 @@ def start_report_stream(
     """Starts the stream that keeps the report in ``output`` current."""
     write_truth_side(truth, exceptions, output, spec)
     t_all = spark.read.parquet(_truth_table(output))
+    log = _log_of_checkpoint(spark, output, checkpoint)
     updates = _survivor_updates(read_pairs_stream(spark, predictions_path, max_files_per_trigger=max_files_per_trigger, schema=schema), spec)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        surv = batch.withColumn(PRED_MATCHED, rule_matches(spec.rule))
-        p = prediction_side(surv)
-        touched = p.select(PAIR).withColumn(BUCKET, F.expr(BUCKET_SQL))
-        buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
-        candidates = t_all.where(F.col(BUCKET).isin(buckets))
-        t = candidates.join(touched, [BUCKET, PAIR], "left_semi").drop(BUCKET)
-        rows = _report_rows(pair_sides(p, t), spec, batch_id).withColumn(VERSION, F.lit(epoch).cast("long"))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION)
-            .parquet(_log(output))
-        )
+        batch.persist()
+        try:
+            p = prediction_side(batch.withColumn(PRED_MATCHED, rule_matches(spec.rule)))
+            touched = p.select(PAIR).withColumn(BUCKET, F.expr(BUCKET_SQL))
+            buckets = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+            candidates = t_all.where(F.col(BUCKET).isin(buckets))
+            t = candidates.join(touched, [BUCKET, PAIR], "left_semi").drop(BUCKET)
+            rows = _report_rows(pair_sides(p, t), spec, "").withColumn(VERSION, F.lit(epoch).cast("long"))
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(VERSION)
+                .parquet(log)
+            )
+        finally:
+            batch.unpersist()
 
     writer = updates.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -123,14 +160,12 @@ def current_report(spark: SparkSession, output: str, batch_id: str, spec: AuditS
         "*", "false AS _in_p", *absent, f"CAST(NULL AS BOOLEAN) AS {side_ref('p', PRED_MATCHED)}"
     )
     base = _report_rows(waiting, spec, batch_id).withColumn(VERSION, F.lit(-1).cast("long"))
-    try:
-        log = spark.read.parquet(_log(output)).select(*base.columns)
-        rows = base.unionByName(log)
-    except AnalysisException:
-        rows = base
+    log = _last_log(spark, output)
+    rows = base.unionByName(_read_if_there(spark, log, base.schema)) if log else base
     key = F.struct(*[F.col(k) for k in spec.key_columns])
     newest = F.max(VERSION).over(Window.partitionBy(key))
-    return rows.withColumn("_newest", newest).where(F.col(VERSION) == F.col("_newest")).select(*spec.report_columns)
+    current = rows.withColumn("_newest", newest).where(F.col(VERSION) == F.col("_newest"))
+    return current.withColumn("batch_id", F.lit(batch_id)).select(*spec.report_columns)
 
 
 def stream_validate_predictions(
@@ -147,7 +182,7 @@ def stream_validate_predictions(
     """Runs the stream over everything available now and returns the report."""
     batch = batch_id if batch_id is not None else new_batch_id()
     query = start_report_stream(
-        spark, predictions_path, truth, exceptions, output, checkpoint, batch, spec, max_files_per_trigger
+        spark, predictions_path, truth, exceptions, output, checkpoint, spec, max_files_per_trigger
     )
     query.awaitTermination()
     return current_report(spark, output, batch, spec)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairaudit.plans import jobs
+from pairaudit.plans.audit import report_view, validate
 from pairaudit.sources.sinks import read_result, write_result
 from pairaudit.streaming.daily import stream_daily_error_counts
 from pairaudit.streaming.report import current_report, start_report_stream, stream_validate_predictions
@@ -48,7 +49,7 @@ def test_streamed_report_equals_batch_report(spark, data_root, scratch, name):
     # First half of the files, one run; then the rest in a second run that resumes from the checkpoint.
     for i, f in enumerate(files[: len(files) // 2]):
         os.link(f, f"{incoming}/p{i}.parquet")
-    q = start_report_stream(spark, incoming, truth, exc, out, ckpt, "b", max_files_per_trigger=1)
+    q = start_report_stream(spark, incoming, truth, exc, out, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
     for i, f in enumerate(files[len(files) // 2:], start=len(files) // 2):
         os.link(f, f"{incoming}/p{i}.parquet")
@@ -58,6 +59,23 @@ def test_streamed_report_equals_batch_report(spark, data_root, scratch, name):
     assert Counter(map(tuple, current_report(spark, out, "b").collect())) == Counter(map(tuple, batch.collect()))
 
 
+def test_report_after_restarts(spark, data_root, scratch):
+    """A resume with another batch id, then a new checkpoint on the old report with fewer predictions."""
+    folder = f"{data_root}/odd"
+    truth = spark.read.parquet(f"{folder}/reviewed_pairs.parquet")
+    exc = spark.read.parquet(f"{folder}/exception_pairs.parquet")
+    everything, out = _split_predictions(spark, folder, scratch, parts=3) + "/*", f"{scratch}/report"
+    first = stream_validate_predictions(spark, everything, truth, exc, out, f"{scratch}/one", "a", max_files_per_trigger=1)
+    before = first.count()
+    resumed = stream_validate_predictions(spark, everything, truth, exc, out, f"{scratch}/one", "b")
+    assert {r[0] for r in resumed.select("batch_id").distinct().collect()} == {"b"}
+    assert resumed.count() == before
+    part = f"{scratch}/staging/part0"
+    again = stream_validate_predictions(spark, part, truth, exc, out, f"{scratch}/two", "c").collect()
+    want = report_view(validate(spark.read.parquet(part), truth, exc, batch_id="c")).collect()
+    assert Counter(map(tuple, again)) == Counter(map(tuple, want))
+
+
 def test_streamed_daily_counts_equal_batch(spark, data_root, scratch):
     folder = f"{data_root}/odd"
     staging = _split_predictions(spark, folder, scratch, parts=3)
