@@ -52,31 +52,29 @@ def test_name_agreement_both_presets(spark, a, b, corrected, parity):
     assert got[2] == got[0]
 
 
-def test_decode_with_six_labels(spark):
-    labels = [f"col{i}" for i in range(1, 7)]
-    df = spark.createDataFrame([("101010",), ("111111",), (None,), ("1111110",)], "c string")
-    out = df.select(mismatch_columns("c", labels), deviation("c", 6, "truncate"), zero_count("c")).collect()
-    assert [tuple(r) for r in out] == [("col2,col4,col6", 50, 3), ("", 0, 0), (None, None, None), ("bit_7", 16, 1)]
+def test_decode_three_columns(spark):
+    df = spark.createDataFrame([("011",), ("000",), ("1110",), (None,)], "c string")
+    out = df.select(mismatch_columns("c", ["city", "state", "suffix"]), deviation("c", 3, "truncate"), zero_count("c")).collect()
+    assert [tuple(r) for r in out] == [("city", 33, 1), ("city,state,suffix", 100, 3), ("bit_4", 33, 1), (None, None, None)]
 
 
 @pytest.mark.parametrize(
     "code, flag, status, category",
     [
-        ("111111", None, "Match", "NA"),
-        ("110111", None, "Mismatch", "Only WE_PID mismatch"),
-        ("000000", False, "Mismatch", "Extra Record in ER Output"),
-        ("000000", True, "Mismatch", "Record Missing from ER Output"),
-        ("010111", None, "Mismatch", "WE_PID and other column mismatch"),
-        ("011111", None, "Mismatch", "Other columns mismatch"),
-        ("10", None, "Mismatch", "Other columns mismatch"),
-        ("111111", True, "Match", "Unknown Error"),
+        ("11111111", None, "Match", "NA"),
+        ("11111111", True, "Match", "Unknown Error"),
+        ("11110111", None, "Mismatch", "Only WE_PID mismatch"),
+        ("11110110", None, "Mismatch", "WE_PID and other column mismatch"),
+        ("11111110", None, "Mismatch", "Other columns mismatch"),
+        ("1101", None, "Mismatch", "Other columns mismatch"),
+        ("00000000", False, "Mismatch", "Extra Record in ER Output"),
+        ("00000000", True, "Mismatch", "Record Missing from ER Output"),
         (None, None, None, None),
     ],
 )
-def test_categories(spark, code, flag, status, category):
+def test_categories_with_the_entity_in_fifth_place(spark, code, flag, status, category):
     df = spark.createDataFrame([(code, flag)], "c string, f boolean")
-    got = df.select(code_status("c"), mismatch_type("c", "f", 2)).first()
-    assert tuple(got) == (status, category)
+    assert tuple(df.select(code_status("c"), mismatch_type("c", "f", 4)).first()) == (status, category)
 
 
 def test_corrected_and_parity_deviation(spark):
