@@ -22,7 +22,7 @@ from pairaudit.llm.quality import judge_quality
 from pairaudit.llm.secrets import STRONG, secret_spans
 from pairaudit.llm.spans import described
 from pairaudit.llm.tokens import token_counts
-from pairaudit.llm.url_reputation import judge_pages
+from pairaudit.llm.url_reputation import judge_pages, with_host_and_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -119,9 +119,11 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, whether rules or its host's reputation allow it.
 
-    A page's label is that of the document with the same id; low quality or
-    toxic text makes it a bad page.
+    A page's label is that of the document it shows, whose number ends the
+    page's path; low quality or toxic text makes it a bad page.
     """
-    labels = read(spark, folder, "labels")
-    bad = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    return judge_pages(read(spark, folder, "pages"), bad, PAGE_RULES)
+    pages, labels = read(spark, folder, "pages"), read(spark, folder, "labels")
+    number = F.regexp_extract("path", r"/([0-9]+)(?:\.[A-Za-z]+)?/?$", 1).try_cast("long")
+    shown = with_host_and_path(pages.select("page_id", "url")).select("page_id", number.alias("doc_id"))
+    bad = F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
+    return judge_pages(pages, shown.join(labels, "doc_id").groupBy("page_id").agg(bad), PAGE_RULES)
