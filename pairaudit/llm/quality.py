@@ -7,7 +7,8 @@ inside the task that reads them; these are joined with the model's tables and
 summed per document, so neither texts nor trigrams are shuffled. The model's
 tables are bounded by the alphabet of 128 characters, which allows their
 broadcast. A document is rejected when its perplexity lies outside the range
-that trusted documents of its language span.
+that trusted documents of its language span, or when its words fit labelled
+toxic text clearly better.
 """
 
 from __future__ import annotations
@@ -19,11 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairaudit.llm.toxicity import toxic_terms, with_toxic_bits
 from pairaudit.llm.words import byte_slices, text_column
 from pairaudit.session import checkpoint_root
 
-#: Most trusted documents that the model and the thresholds are fitted to.
-TRUSTED = 20_000
+#: About how many trusted and toxic documents of each language the models are fitted to.
+TRUSTED = 5_000
+TOXIC = 1_000
+#: Bits by which a document must fit toxic text better to be rejected.
+CLEARLY = 2.0
 ALPHABET = 128
 #: ASCII as it is; bytes of other characters share the codes of control characters.
 CODES = np.where(np.arange(256) < 128, np.arange(256), np.arange(256) % 32).astype(np.int64)
@@ -134,6 +139,15 @@ def document_bits(grams: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame
     return joined.groupBy("_id").agg(F.sum("n").alias("n"), F.sum(-log * F.col("n")).alias("bits"))
 
 
+def fitting_sample(labelled: DataFrame, most: int) -> DataFrame:
+    """About ``most`` documents of each language, picked by a hash of their id; all where there are fewer."""
+    language = F.coalesce("_lang", F.lit("")).alias("_lang")
+    known = labelled.select("_id", language)
+    sizes = known.groupBy("_lang").agg(F.count(F.lit(1)).alias("size"))
+    place = F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) / (1 << 30)
+    return known.join(sizes, "_lang").where(place * F.col("size") < most).select("_id").distinct()
+
+
 def judge_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -144,10 +158,12 @@ def judge_quality(
 ) -> DataFrame:
     """Perplexity of every document and whether it is accepted.
 
-    ``labels`` has ``(id, quality)``; documents of quality 1 are trusted, at
-    most ``trusted`` of them, picked by a hash of their id. Returns ``(id,
-    language, n_chars, perplexity, low, high, accepted)``, one row per input
-    row, with perplexities per character. A language without trusted documents
+    ``labels`` has ``(id, quality, toxic)``; without the last, none are toxic.
+    Documents of quality 1 that aren't toxic are trusted. The model is fitted
+    to about ``trusted`` of them per language, and so are the ranges. Returns
+    ``(id, language, n_chars, perplexity, low, high, toxic_bits, accepted)``,
+    one row per input row, with perplexities per character and the bits by which
+    toxic text fits better. A language without trusted documents
     takes the range of all. Texts under three bytes, NULL included, have no
     perplexity and are rejected. Without any trusted document, all others are
     accepted. Rows that repeat an id count as one document.
@@ -156,15 +172,21 @@ def judge_quality(
     rows = docs.select(
         F.col(id_column).alias("_id"), F.col(text_column_name).alias("_text"), F.col(language_column).alias("_lang")
     )
-    good = labels.where("quality = 1").select(F.col(id_column).alias("_id")).distinct()
-    picked = good.orderBy(F.xxhash64("_id"), "_id").limit(trusted)
-    sample = trigrams(rows.join(F.broadcast(picked), "_id", "left_semi"), "_id", "_text")
+    toxic = F.coalesce(F.col("toxic") == 1, F.lit(False)) if "toxic" in labels.columns else F.lit(False)
+    known = labels.select(F.col(id_column).alias("_id"), "quality", toxic.alias("toxic"))
+    known = known.groupBy("_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max("toxic").alias("toxic"))
+    labelled = rows.select("_id", "_lang").join(known, "_id").checkpoint()
+    picked = fitting_sample(labelled.where("good and not toxic"), trusted).withColumn("toxic", F.lit(False))
+    picked = picked.union(fitting_sample(labelled.where("toxic"), TOXIC).withColumn("toxic", F.lit(True))).checkpoint()
+    fitted = rows.join(F.broadcast(picked), "_id")
+    words = toxic_terms(fitted)
+    sample = trigrams(fitted.where("not toxic"), "_id", "_text")
     model = kneser_ney(sample.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint())
     scores = document_bits(trigrams(rows, "_id", "_text"), model)
-    scored = rows.select("_id", "_lang").join(scores, "_id", "left").checkpoint()
+    scored = with_toxic_bits(rows, words).join(scores, "_id", "left").checkpoint()
 
     rate = F.try_divide("bits", "n")
-    reference = scored.join(F.broadcast(picked), "_id", "left_semi").where("n > 0")
+    reference = scored.join(F.broadcast(picked.where("not toxic")), "_id", "left_semi").where("n > 0")
     quantiles = F.percentile_approx(rate, F.array(*map(F.lit, QUANTILES)), 1000)
     overall = reference.agg(quantiles).first()[0] or [None] * len(QUANTILES)
     by_language = reference.groupBy("_lang").agg(quantiles.alias("q")).where("_lang is not null")
@@ -182,7 +204,8 @@ def judge_quality(
         F.when(F.col("n") > 0, F.pow(F.lit(2.0), own)).alias("perplexity"),
         F.pow(F.lit(2.0), lowest).alias("low"),
         F.pow(F.lit(2.0), highest).alias("high"),
-        ((F.col("n") > 0) & F.coalesce(own.between(lowest, highest), F.lit(True))).alias("accepted"),
+        "toxic_bits",
+        ((F.col("n") > 0) & F.coalesce(own.between(lowest, highest), F.lit(True)) & (F.col("toxic_bits") <= CLEARLY)).alias("accepted"),
     )
 
 

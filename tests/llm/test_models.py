@@ -50,8 +50,9 @@ def test_quality_separates_labelled_documents(spark, data_root):
     docs, labels = queries.read(spark, folder, "documents"), queries.read(spark, folder, "labels")
     half = labels.where("doc_id % 2 = 0")
     judged = quality.judge_quality(docs, half).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    shares = {r[0]: r[1] for r in judged.groupBy("quality").agg(F.avg(F.col("accepted").cast("int"))).collect()}
-    assert shares[1] > 0.99 and shares[0] < 0.25
+    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").otherwise("bad")
+    shares = {r[0]: r[1] for r in judged.groupBy(kind).agg(F.avg(F.col("accepted").cast("int"))).collect()}
+    assert shares["good"] > 0.99 and shares["bad"] < 0.25 and shares["toxic"] < 0.35, shares
 
 
 def test_quality_of_odd_texts(spark):
