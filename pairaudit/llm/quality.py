@@ -160,7 +160,7 @@ def judge_quality(
 
     ``labels`` has ``(id, quality, toxic)``; without the last, none are toxic.
     Documents of quality 1 that aren't toxic are trusted. The model is fitted
-    to about ``trusted`` of them per language, and so are the ranges. Returns
+    to about ``trusted`` of them per language, the ranges to all. Returns
     ``(id, language, n_chars, perplexity, low, high, toxic_bits, accepted)``,
     one row per input row, with perplexities per character and the bits by which
     toxic text fits better. A language without trusted documents
@@ -176,6 +176,7 @@ def judge_quality(
     known = labels.select(F.col(id_column).alias("_id"), "quality", toxic.alias("toxic"))
     known = known.groupBy("_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max("toxic").alias("toxic"))
     labelled = rows.select("_id", "_lang").join(known, "_id").checkpoint()
+    good = known.where("good and not toxic").select("_id")
     picked = fitting_sample(labelled.where("good and not toxic"), trusted).withColumn("toxic", F.lit(False))
     picked = picked.union(fitting_sample(labelled.where("toxic"), TOXIC).withColumn("toxic", F.lit(True))).checkpoint()
     fitted = rows.join(F.broadcast(picked), "_id")
@@ -186,7 +187,7 @@ def judge_quality(
     scored = with_toxic_bits(rows, words).join(scores, "_id", "left").checkpoint()
 
     rate = F.try_divide("bits", "n")
-    reference = scored.join(F.broadcast(picked.where("not toxic")), "_id", "left_semi").where("n > 0")
+    reference = scored.join(good, "_id", "left_semi").where("n > 0")
     quantiles = F.percentile_approx(rate, F.array(*map(F.lit, QUANTILES)), 1000)
     overall = reference.agg(quantiles).first()[0] or [None] * len(QUANTILES)
     by_language = reference.groupBy("_lang").agg(quantiles.alias("q")).where("_lang is not null")

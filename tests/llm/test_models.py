@@ -55,6 +55,16 @@ def test_quality_separates_labelled_documents(spark, data_root):
     assert shares["good"] > 0.99 and shares["bad"] < 0.25 and shares["toxic"] < 0.35, shares
 
 
+def test_quality_ranges_cover_all_trusted_documents(spark, data_root):
+    """The ranges don't depend on how few documents the model is fitted to."""
+    folder = f"{data_root}/sf0.01"
+    docs, labels = queries.read(spark, folder, "documents"), queries.read(spark, folder, "labels")
+    judged = quality.judge_quality(docs, labels, trusted=3).join(labels.where("quality = 1 and toxic = 0"), "doc_id")
+    inside = F.col("perplexity").between(F.col("low"), F.col("high"))
+    shares = {r[0]: r[1] for r in judged.groupBy("lang").agg(F.avg(inside.cast("int"))).collect()}
+    assert min(shares.values()) > 0.97, shares
+
+
 def test_quality_of_odd_texts(spark):
     docs = table(spark).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en"))
     labels = spark.createDataFrame([(18, 1), (19, 1), (20, 0), (None, 1)], "doc_id long, quality int")
