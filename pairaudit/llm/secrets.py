@@ -27,7 +27,7 @@ PATTERNS = {
     ),
     "access": (r"AKIA[A-Z0-9]{14,}+", 0),
     "hex": (r"[0-9a-f]{16,}+", 0),
-    "key": (r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0),
+    "key": (r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0),
     "endpoint": (r"""(?:https?|s3|jdbc:[a-z]{1,20}|postgres|mysql|mongodb|redis|amqp)://[^\x00-\x20"'<>]++""", 0),
 }
 STRONG = ("assign", "access", "hex")
