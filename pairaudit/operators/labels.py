@@ -23,16 +23,15 @@ from pairaudit.functions.sql import ident
 from pairaudit.spec import CORRECTED, AuditSpec
 
 PAIR = "_pair"
-
 LISTED = "_listed"
+RULE_MATCHED = "_rule_matched"
+PRED_MATCHED = "_pred_matched"
+TRUTH_MATCHED = "_truth_matched"
 
 
 def pair_key_sql(spec: AuditSpec = CORRECTED) -> str:
     """The pair key as a struct of the key columns, as SQL."""
     return "struct(" + ", ".join(ident(k) for k in spec.key_columns) + ")"
-RULE_MATCHED = "_rule_matched"
-PRED_MATCHED = "_pred_matched"
-TRUTH_MATCHED = "_truth_matched"
 
 
 def label_predictions(pairs: DataFrame, spec: AuditSpec = CORRECTED, keep: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +72,11 @@ def flag_listed(df: DataFrame, exceptions: DataFrame, spec: AuditSpec = CORRECTE
 
 def with_truth_decision(df: DataFrame, exceptions: DataFrame | None, spec: AuditSpec = CORRECTED) -> DataFrame:
     """Adds ``_rule_matched`` (the plain rule) and ``_truth_matched`` (after inversion)."""
-    ruled = df.withColumn(RULE_MATCHED, rule_matches(spec.rule))
+    return invert_listed(df.withColumn(RULE_MATCHED, rule_matches(spec.rule)), exceptions, spec)
+
+
+def invert_listed(ruled: DataFrame, exceptions: DataFrame | None, spec: AuditSpec = CORRECTED) -> DataFrame:
+    """Adds ``_truth_matched``: ``_rule_matched``, inverted for listed pairs."""
     if exceptions is None:
         return ruled.withColumn(TRUTH_MATCHED, F.col(RULE_MATCHED))
     flagged = flag_listed(ruled, exceptions, spec)

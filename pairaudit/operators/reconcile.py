@@ -13,14 +13,13 @@ Sides are flat columns rather than structs so that Catalyst prunes and pushes
 down each column on its own.
 
 The pairing is one full outer join on ``_pair``, so each input is scanned
-once. It is planned as a shuffled hash join that builds on the survivors:
-they hold one row per key, so a hash-table partition is bounded by the number
-of keys in it, while the truth rows stream through. A key with very many
-truth rows therefore never has to be held in memory, which a sort-merge full
-outer join would do for both sides of a key. Copies are collapsed before the
-join by partial aggregation (``distinct``) on the map side, and the survivors'
-aggregation already partitions them by ``_pair``, so predictions are shuffled
-once.
+once. Copies are collapsed before the join by partial aggregation on the map
+side, and the survivors' aggregation already partitions them by ``_pair``, so
+predictions are shuffled once.
+
+:func:`decision_frame` is the same plan for jobs that ask about decisions, not
+about differing values: it carries the decisions and the columns named by the
+caller, so addresses and names are read but never shuffled.
 """
 
 from __future__ import annotations
@@ -34,8 +33,16 @@ from pyspark.sql.types import DataType
 from pairaudit.functions.codes import mismatch_code_sql
 from pairaudit.functions.rules import decision_sql, error_class_sql, rule_matches
 from pairaudit.functions.sql import ident, string
-from pairaudit.operators.dedupe import PAIR, PREDICTION_EXTRA, ROWS_FOR_KEY, dedupe_with_pair, distinct_truth
-from pairaudit.operators.labels import PRED_MATCHED, RULE_MATCHED, TRUTH_MATCHED, with_truth_decision
+from pairaudit.operators.dedupe import (
+    PAIR,
+    PREDICTION_EXTRA,
+    ROWS_FOR_KEY,
+    dedupe_with_pair,
+    distinct_truth,
+    distinct_truth_columns,
+    with_optional,
+)
+from pairaudit.operators.labels import PRED_MATCHED, RULE_MATCHED, TRUTH_MATCHED, invert_listed, with_truth_decision
 from pairaudit.spec import CORRECTED, AuditSpec
 
 P = "p"
@@ -54,6 +61,24 @@ def labelled_truth(truth: DataFrame, exceptions: DataFrame | None, spec: AuditSp
     return with_truth_decision(distinct_truth(truth, spec), exceptions, spec)
 
 
+def decided_survivors(predictions: DataFrame, columns: Sequence[str] = (), spec: AuditSpec = CORRECTED) -> DataFrame:
+    """Survivors with ``_pair``, the key columns, ``_pred_matched``, ``rows_for_key`` and ``columns`` only."""
+    pairs = with_optional(predictions, PREDICTION_EXTRA).withColumn(PRED_MATCHED, rule_matches(spec.rule))
+    shown = [c for c in columns if c not in spec.key_columns]
+    best = dedupe_with_pair(pairs, spec, payload=[PRED_MATCHED, *shown])
+    keys = [f"{PAIR}.{ident(k)} AS {ident(k)}" for k in spec.key_columns]
+    return best.selectExpr(PAIR, *keys, PRED_MATCHED, ROWS_FOR_KEY, *[ident(c) for c in shown])
+
+
+def decided_truth(
+    truth: DataFrame, exceptions: DataFrame | None, columns: Sequence[str] = (), spec: AuditSpec = CORRECTED
+) -> DataFrame:
+    """Distinct truth rows with ``_pair``, both decisions and ``columns`` only."""
+    ruled = truth.withColumn(RULE_MATCHED, rule_matches(spec.rule))
+    rows = distinct_truth_columns(ruled, [RULE_MATCHED, *columns], spec)
+    return invert_listed(rows, exceptions, spec)
+
+
 def side_name(side: str, name: str) -> str:
     """Column of the reconciled frame holding ``name`` of one side."""
     return f"{side}__{name}"
@@ -112,6 +137,20 @@ def audit_frame(
     return pair_sides(p, t)
 
 
+def decision_frame(
+    predictions: DataFrame,
+    truth: DataFrame,
+    exceptions: DataFrame | None,
+    columns: Sequence[str] = (),
+    truth_columns: Sequence[str] = (),
+    spec: AuditSpec = CORRECTED,
+) -> DataFrame:
+    """The rows of :func:`audit_frame` with the keys, the decisions and the named columns only."""
+    p = prediction_side(decided_survivors(predictions, columns, spec))
+    t = decided_truth(truth, exceptions, truth_columns, spec)
+    return pair_sides(p, _pack(t, [RULE_MATCHED, TRUTH_MATCHED, *truth_columns], T, IN_T_COL))
+
+
 IN_P = f"`{IN_P_COL}`"
 IN_T = f"`{IN_T_COL}`"
 BOTH = f"({IN_P} AND {IN_T})"

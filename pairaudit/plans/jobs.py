@@ -21,18 +21,24 @@ from pairaudit.operators import labels as L
 from pairaudit.operators import reconcile as R
 from pairaudit.operators.dedupe import dedupe_predictions as _dedupe
 from pairaudit.operators import clusters as C
+from pairaudit.operators import columns as W
 from pairaudit.operators import diagnose as D
 from pairaudit.operators import evaluate as E
 from pairaudit.operators import models as M
+from pairaudit.operators import history as H
 from pairaudit.operators import profiles as Q
+from pairaudit.operators import releases as X
+from pairaudit.operators import reviews as V
+from pairaudit.operators import sources as U
+from pairaudit.operators import tuning as N
 from pairaudit.operators.labels import PRED_MATCHED, TRUTH_MATCHED
 from pairaudit.plans.audit import audit_result, report_view
 from pairaudit.plans.parity import parity_keyed_diff, parity_result
-from pairaudit.session import shared_folder
+from pairaudit.session import checkpoint_root, shared_folder
 from pairaudit.sources.rules import load_rule_set, load_rule_sets
 from pairaudit.sources.sinks import read_result, write_result
 from pairaudit.sources.tables import PairTables
-from pairaudit.spec import COMPARED_COLUMNS, CORRECTED, PARITY, AuditSpec
+from pairaudit.spec import COMPARED_COLUMNS, CORRECTED, PARITY, SCORE_COLUMNS, AuditSpec
 from pairaudit.streaming import daily as SD
 from pairaudit.streaming import report as S
 
@@ -50,6 +56,12 @@ def _difference_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.audit_frame(t.predictions, t.truth, None)
 
 
+def _decisions(spark: SparkSession, data_dir: str, *columns: str, truth_columns: tuple[str, ...] = ()) -> DataFrame:
+    """The frame for jobs about decisions: besides them, only the named survivor and truth columns."""
+    t = PairTables(spark, data_dir)
+    return R.decision_frame(t.predictions, t.truth, t.exceptions, columns, truth_columns)
+
+
 # -- labelling ---------------------------------------------------------------
 
 
@@ -162,7 +174,7 @@ def dedupe_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """TP / TN / FP / FN per survivor and distinct truth row; NULL without truth."""
-    return R.error_matrix(_frame(spark, data_dir))
+    return R.error_matrix(_decisions(spark, data_dir, truth_columns=("human_review",)))
 
 
 def keyed_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,17 +192,17 @@ def mismatch_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paired survivors whose compared row equals the truth row."""
-    return R.matched_records(_frame(spark, data_dir))
+    return R.matched_records(_difference_frame(spark, data_dir))
 
 
 def mismatched_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paired survivors whose compared row differs from the truth row, with the mismatch code."""
-    return R.mismatched_records(_frame(spark, data_dir))
+    return R.mismatched_records(_difference_frame(spark, data_dir))
 
 
 def extra_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survivors whose pair key has no truth row."""
-    return R.extra_records(_frame(spark, data_dir))
+    return R.extra_records(_difference_frame(spark, data_dir))
 
 
 def missing_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,20 +251,26 @@ def mismatch_category(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- whole audit -------------------------------------------------------------
 
 
+def _audit(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
+    return audit_result(_frame(spark, data_dir), CORRECTED, batch_id)
+
+
 def er_validation_run(
     spark: SparkSession, data_dir: str, batch_id: str | None = None, output: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """The whole audit, 41 columns, one batch id; written to ``output`` and read back when given."""
-    result = audit_result(_frame(spark, data_dir), CORRECTED, batch_id)
-    if output is None:
-        return result
-    write_result(result, output, fmt)
-    return read_result(spark, output, result.schema, fmt)
+    """The whole audit, 41 columns, one batch id; written to ``output`` and read back.
+
+    Without ``output`` it is written to a new folder under the checkpoint folder.
+    """
+    result = _audit(spark, data_dir, batch_id)
+    out = output or shared_folder(spark, "audit-result")
+    write_result(result, out, fmt)
+    return read_result(spark, out, result.schema, fmt)
 
 
 def validation_report(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
     """The 13-column report view of the whole audit."""
-    return report_view(er_validation_run(spark, data_dir, batch_id))
+    return report_view(_audit(spark, data_dir, batch_id))
 
 
 def custom_rule_validation(
@@ -285,7 +303,7 @@ def validation_result_export(
     batch_id: str | None = None,
 ) -> DataFrame:
     """Writes the whole audit to ``output`` in ``fmt`` and returns it as read back."""
-    return er_validation_run(spark, data_dir, batch_id, output or shared_folder(spark, "audit-result"), fmt)
+    return er_validation_run(spark, data_dir, batch_id, output, fmt)
 
 
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +316,7 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     prediction_rows = t.predictions.select(F.count(F.lit(1))).scalar()
     truth_rows = t.truth.select(F.count(F.lit(1))).scalar()
-    prediction_keys = R.survivors(t.predictions).select(F.count(F.lit(1))).scalar()
+    prediction_keys = R.decided_survivors(t.predictions).select(F.count(F.lit(1))).scalar()
     return counts.select(
         prediction_rows.alias("prediction_rows"),
         prediction_keys.alias("prediction_keys"),
@@ -312,59 +330,59 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, precision, recall and F1 of the matcher's decisions."""
-    return E.precision_recall_f1(_frame(spark, data_dir))
+    return E.precision_recall_f1(_decisions(spark, data_dir))
 
 
 def error_matrix_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and shares per matcher release."""
-    return E.error_matrix_by(_frame(spark, data_dir), "model_version", share=True)
+    return E.error_matrix_by(_decisions(spark, data_dir, "model_version"), "model_version", share=True)
 
 
 def error_class_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts per candidate rank."""
-    return E.error_matrix_by(_frame(spark, data_dir), "er_rank").select("er_rank", "error_matrix", "pairs")
+    return E.error_matrix_by(_decisions(spark, data_dir, "er_rank"), "er_rank").select("er_rank", "error_matrix", "pairs")
 
 
 def score_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of truth matches per tenth of the survivor's er_score."""
-    return E.score_calibration_bins(_frame(spark, data_dir))
+    return E.score_calibration_bins(_decisions(spark, data_dir, "er_score"))
 
 
 def attribute_score_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, min, max and mean of each score per error class."""
-    return E.attribute_score_profile(_frame(spark, data_dir))
+    return E.attribute_score_profile(_decisions(spark, data_dir, *SCORE_COLUMNS))
 
 
 def top_error_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 source records with the most false positives and negatives."""
-    return E.top_error_sources(_frame(spark, data_dir))
+    return E.top_error_sources(_decisions(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and F1 under every rule set of the rule table."""
     t = PairTables(spark, data_dir)
     rules = list(load_rule_sets(t.rules).values())
-    return E.threshold_sweep(_frame(spark, data_dir), rules)
+    return E.threshold_sweep(_decisions(spark, data_dir, *CORRECTED.rule_columns, truth_columns=CORRECTED.rule_columns), rules)
 
 
 def best_score_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single overall-score cut-off (rank 1 and er_score >= t) with the best F1 against truth decisions; smallest cut-off on ties."""
-    return E.best_score_threshold(_frame(spark, data_dir))
+    return E.best_score_threshold(_decisions(spark, data_dir, "er_score", "er_rank"))
 
 
 def sampled_error_rate_estimate(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Error-class shares estimated from a seeded 10 % Bernoulli sample of survivors."""
-    return E.sampled_error_shares(_frame(spark, data_dir), seed)
+    return E.sampled_error_shares(_decisions(spark, data_dir), seed)
 
 
 def logistic_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression of the truth decision on er_score: intercept, slope and mean log loss."""
-    return M.logistic_score_calibration(_frame(spark, data_dir))
+    return M.logistic_score_calibration(_decisions(spark, data_dir, "er_score"))
 
 
 def match_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """A logistic-regression classifier on the nine scores, compared with the threshold rule on held-out pairs."""
-    return M.match_classifier_training(_frame(spark, data_dir))
+    return M.match_classifier_training(_decisions(spark, data_dir, *SCORE_COLUMNS))
 
 
 # -- differences -------------------------------------------------------------
@@ -372,39 +390,39 @@ def match_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mismatch_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit result rows per fingerprint verdict and mismatch category."""
-    result = er_validation_run(spark, data_dir, batch_id="")
+    result = _audit(spark, data_dir, batch_id="")
     return D.count_by(result, "validation_status", "mismatch_type")
 
 
 def deviation_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit result rows per deviation percentage and presence flag."""
-    result = er_validation_run(spark, data_dir, batch_id="")
+    result = _audit(spark, data_dir, batch_id="")
     return D.count_by(result, "mismatch_deviation", "extra_or_missing_flag")
 
 
 def mismatch_column_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each compared column disagrees between paired rows."""
-    return D.mismatch_column_frequency(_frame(spark, data_dir))
+    return D.mismatch_column_frequency(_difference_frame(spark, data_dir))
 
 
 def column_value_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per paired record and disagreeing column, with both values as text."""
-    return D.column_value_diff(_frame(spark, data_dir))
+    return D.column_value_diff(_difference_frame(spark, data_dir))
 
 
 def entity_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against expected entity ids where paired records disagree on them."""
-    return D.entity_id_crosswalk(_frame(spark, data_dir))
+    return D.entity_id_crosswalk(_difference_frame(spark, data_dir))
 
 
 def daily_validation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scoring day: compared, differing and unpaired survivors."""
-    return D.daily_validation_trend(_frame(spark, data_dir))
+    return D.daily_validation_trend(_difference_frame(spark, data_dir))
 
 
 def normalised_mismatch_residue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text column, disagreements that remain after Unicode, case and white-space normalisation."""
-    return D.normalised_mismatch_residue(_frame(spark, data_dir))
+    return D.normalised_mismatch_residue(_difference_frame(spark, data_dir))
 
 
 # -- input profiles ----------------------------------------------------------
@@ -462,17 +480,17 @@ def decision_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_key_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rows whose key is NULL or blank, set aside.
 
-    With ``output``, they are written there and each table's remaining rows to
-    ``<output>-<table>``.
+    They are written to ``output``, and each table's remaining rows to
+    ``<output>-<table>``. Without ``output``, all go to new folders under the
+    checkpoint folder.
     """
     t = PairTables(spark, data_dir)
     quarantined, remaining = Q.quarantine({"er_pairs": t.predictions, "reviewed_pairs": t.truth})
-    if output is None:
-        return quarantined
-    write_result(quarantined, output)
+    out = (output or shared_folder(spark, "incomplete-keys")).rstrip("/")
+    write_result(quarantined, out)
     for name, rows in remaining.items():
-        write_result(rows, f"{output.rstrip('/')}-{name}")
-    return read_result(spark, output, quarantined.schema)
+        write_result(rows, f"{out}-{name}")
+    return read_result(spark, out, quarantined.schema)
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,15 +517,15 @@ def _matched_edges(surv: DataFrame) -> DataFrame:
 
 def entity_cluster_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of records linked by Matched survivors, flagged when they span entity ids."""
-    surv = R.survivors(PairTables(spark, data_dir).predictions)
+    surv = R.decided_survivors(PairTables(spark, data_dir).predictions, ["target_entity_id"])
     return C.cluster_consistency(_matched_edges(surv))
 
 
 def cluster_pair_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise precision and recall of predicted match clusters against truth's."""
     t = PairTables(spark, data_dir)
-    predicted = _matched_edges(R.survivors(t.predictions))
-    tl = R.labelled_truth(t.truth, t.exceptions)
+    predicted = _matched_edges(R.decided_survivors(t.predictions, ["target_entity_id"]))
+    tl = R.decided_truth(t.truth, t.exceptions, CORRECTED.key_columns)
     both = F.col("source_primary_key").isNotNull() & F.col("target_primary_key").isNotNull()
     truth_edges = tl.where(F.col(TRUTH_MATCHED) & both).select(
         F.col("source_primary_key").alias("src"), F.col("target_primary_key").alias("dst")
@@ -550,7 +568,7 @@ def error_matrix_by_decision_path(spark: SparkSession, data_dir: str) -> DataFra
     """
     from pairaudit.functions.rules import decision_path_sql
 
-    frame = _frame(spark, data_dir)
+    frame = _decisions(spark, data_dir, *CORRECTED.rule_columns)
     path = decision_path_sql(CORRECTED.rule, ref=lambda n: R.side_ref(R.P, n))
     rows = frame.where(R.IN_P).selectExpr(f"{path} AS decision_path", f"{R.ERROR_CLASS_SQL} AS error_matrix")
     return rows.groupBy("decision_path", "error_matrix").agg(F.expr("count(1) AS pairs"))
@@ -560,7 +578,7 @@ def review_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between a survivor's scoring and its truth reviews, per error class."""
     t = PairTables(spark, data_dir)
     spec = replace(CORRECTED, truth_extra_columns=("human_review", "reviewed_at"))
-    return E.review_latency(R.audit_frame(t.predictions, t.truth, t.exceptions, spec))
+    return E.review_latency(R.decision_frame(t.predictions, t.truth, t.exceptions, ["scored_at"], ["reviewed_at"], spec))
 
 
 def attribute_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -571,8 +589,8 @@ def attribute_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def truth_entity_fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truth entities whose records fall into several predicted match clusters."""
     t = PairTables(spark, data_dir)
-    predicted = _matched_edges(R.survivors(t.predictions)).select("src", "dst")
-    tl = R.labelled_truth(t.truth, t.exceptions)
+    predicted = _matched_edges(R.decided_survivors(t.predictions, ["target_entity_id"])).select("src", "dst")
+    tl = R.decided_truth(t.truth, t.exceptions, [*CORRECTED.key_columns, "target_entity_id"])
     matched = tl.where(F.col(TRUTH_MATCHED) & F.col("target_entity_id").isNotNull())
     records = matched.where(F.col("source_primary_key").isNotNull()).selectExpr(
         "target_entity_id AS entity", "'s' AS kind", "source_primary_key AS node"
@@ -588,3 +606,83 @@ def exception_pair_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed exception pairs whose reviewers agree with the plain rule, so the listing can go."""
     t = PairTables(spark, data_dir)
     return Q.exception_expiry(t.exceptions, t.truth)
+
+
+# -- reviews and releases ----------------------------------------------------
+
+
+def monthly_error_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair keys compared, wrong, newly wrong, regressed and fixed as of every month's end."""
+    t = PairTables(spark, data_dir)
+    return H.monthly_error_turnover(t.predictions, t.truth, t.exceptions)
+
+
+def hub_source_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source records by number of candidates, with the error classes and ranks of their pairs."""
+    t = PairTables(spark, data_dir)
+    return U.hub_source_error_profile(t.predictions, t.truth, t.exceptions)
+
+
+def missed_match_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each match that truth expects was never predicted."""
+    t = PairTables(spark, data_dir)
+    return U.missed_match_causes(t.predictions, t.truth, t.exceptions)
+
+
+def release_decision_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two matcher releases decide alike on the pairs that both scored."""
+    t = PairTables(spark, data_dir)
+    return X.release_decision_agreement(t.predictions, t.truth, t.exceptions)
+
+
+def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreviewed pairs, those first whose decision hangs on the smallest change of one score."""
+    t = PairTables(spark, data_dir)
+    return V.review_queue(t.predictions, t.truth)
+
+
+def review_tuned_rule(spark: SparkSession, data_dir: str, rule_set: str = "default") -> DataFrame:
+    """A rule set whose thresholds fit the reviewers' flags, found from a named one."""
+    t = PairTables(spark, data_dir)
+    return N.review_tuned_rule(t.predictions, t.truth, load_rule_set(t.rules, rule_set))
+
+
+def curated_truth(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A truth table with one row per pair key, written to ``output``.
+
+    The latest review settles a key with conflicting rows. The rows that can't be
+    used are written to ``<output>-set-aside``, each with its reason. Without
+    ``output``, both go to a new folder under the checkpoint folder.
+    """
+    truth = PairTables(spark, data_dir).truth
+    out = (output or shared_folder(spark, "curated-truth")).rstrip("/")
+    checkpoint_root(spark)
+    keys = V.settled_truth(truth).checkpoint()
+    curated = keys.where("settled").select(*COMPARED_COLUMNS, "human_review", V.REVIEWED_AT, "versions")
+    write_result(curated, out)
+    write_result(V.set_aside(truth, keys), f"{out}-set-aside")
+    return read_result(spark, out, curated.schema)
+
+
+def exchange_frames(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Both pair tables in the suffixed form that other tools exchange, as read back.
+
+    Predictions are written to ``<output>/predictions`` with ``_eo`` after every
+    column name, truth to ``<output>/truth`` with ``_tf``; each row has its plain
+    key string and fingerprint. Without ``output`` they go to a new folder under
+    the checkpoint folder. Returns the rows without suffixes, by ``side``.
+    """
+    t = PairTables(spark, data_dir)
+    out = (output or shared_folder(spark, "exchange")).rstrip("/")
+    sides = []
+    for side, table, tag in (("predictions", t.predictions, W.PREDICTION_TAG), ("truth", t.truth, W.TRUTH_TAG)):
+        keyed = table.select(
+            *COMPARED_COLUMNS,
+            composite_key(table.schema, CORRECTED.key_columns).alias("src_tgt_key_columns"),
+            row_fingerprint(table.schema, COMPARED_COLUMNS, unambiguous=False).alias("src_tgt_md5_hash_column"),
+        )
+        tagged = W.tag_columns(keyed, tag)
+        write_result(tagged, f"{out}/{side}")
+        back = read_result(spark, f"{out}/{side}", tagged.schema)
+        sides.append(W.strip_tags(back, [tag]).select(F.lit(side).alias("side"), "*"))
+    return sides[0].unionByName(sides[1])

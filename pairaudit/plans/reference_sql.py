@@ -6,9 +6,8 @@ contains, over views named after the tables (``er_pairs``, ``reviewed_pairs``,
 compares the results with the Spark jobs. They use a full outer join and
 window functions, a formulation deliberately different from the Spark plans.
 
-Survivor ties (same rank, score and scoring time) are broken by the row's
-values in descending order, as the Spark survivor selection does, so the two
-agree row for row.
+Where predictions of one key tie in rank, score and scoring time, the row with
+the smallest fingerprint survives here; the Spark jobs may keep another one.
 """
 
 from __future__ import annotations
@@ -62,7 +61,7 @@ def _enc(alias: str) -> str:
     return " || ".join(parts)
 
 
-_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in COMPARED_COLUMNS)
+_ORDER = f"md5({_enc('er_pairs')}) ASC"
 
 # The shared steps: survivors, distinct labelled truth, and the reconciled
 # rows with presence, fingerprint verdict and mismatch code.
@@ -649,3 +648,123 @@ SELECT source_primary_key, target_primary_key, f.at AS first_scored_at, l.at AS
        f.status <> l.status AS changed
 FROM g WHERE times >= 2
 """
+
+
+def _better(alias: str = "") -> str:
+    a = f"{alias}." if alias else ""
+    return f"{a}er_rank, {a}er_score DESC NULLS LAST, {a}scored_at DESC NULLS LAST"
+
+
+# Every month's audit on its own: all predictions scored before its end.
+MONTHLY_ERROR_TURNOVER_SQL = AUDIT_CTES + f""",
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(scored_at)), date_trunc('month', max(scored_at)),
+                                INTERVAL 1 MONTH)) AS m FROM er_pairs
+),
+as_of AS (
+  SELECT m, source_primary_key AS s, target_primary_key AS t, {_rule('e')} AS matched,
+         row_number() OVER (PARTITION BY m, s, t ORDER BY {_better('e')}) AS n
+  FROM er_pairs e JOIN months ON scored_at < m + INTERVAL 1 MONTH
+),
+verdicts AS (
+  SELECT m, a.s, a.t, bool_or(matched <> truth_matched) AS wrong
+  FROM as_of a JOIN truth r
+    ON a.s IS NOT DISTINCT FROM r.source_primary_key AND a.t IS NOT DISTINCT FROM r.target_primary_key
+  WHERE n = 1 GROUP BY m, a.s, a.t
+)
+SELECT CAST(months.m AS DATE) AS run_month,
+       count(v.m) AS compared_pairs,
+       count(*) FILTER (WHERE v.wrong) AS wrong_pairs,
+       count(*) FILTER (WHERE v.wrong AND b.wrong IS NULL) AS new_wrong,
+       count(*) FILTER (WHERE v.wrong AND NOT b.wrong) AS regressed,
+       count(*) FILTER (WHERE NOT v.wrong AND b.wrong) AS fixed
+FROM months LEFT JOIN verdicts v ON v.m = months.m
+LEFT JOIN verdicts b ON b.m = v.m - INTERVAL 1 MONTH AND b.s IS NOT DISTINCT FROM v.s AND b.t IS NOT DISTINCT FROM v.t
+GROUP BY months.m
+"""
+
+HUB_SOURCE_ERROR_PROFILE_SQL = AUDIT_CTES + """,
+pairs AS (
+  SELECT source_primary_key, target_primary_key, any_value(p.er_rank) AS er_rank,
+         bool_or(error_matrix = 'TP') AS tp, bool_or(error_matrix = 'TN') AS tn,
+         bool_or(error_matrix = 'FP') AS fp, bool_or(error_matrix = 'FN') AS fn,
+         bool_or(error_matrix IS NULL) AS no_truth
+  FROM diff WHERE in_prediction AND source_primary_key <> '' AND target_primary_key <> '' GROUP BY ALL
+),
+sources AS (
+  SELECT source_primary_key, count(*) AS candidates,
+         count(*) FILTER (WHERE tp) AS tp, count(*) FILTER (WHERE tn) AS tn, count(*) FILTER (WHERE fp) AS fp,
+         count(*) FILTER (WHERE fn) AS fn, count(*) FILTER (WHERE no_truth) AS no_truth,
+         count(*) FILTER (WHERE er_rank = 1) AS rank_one, CAST(median(er_rank) AS DOUBLE) AS median_rank,
+         max(er_rank) AS max_rank
+  FROM pairs GROUP BY ALL
+)
+SELECT source_primary_key, rank() OVER (ORDER BY candidates DESC) AS hub_rank, candidates,
+       tp, tn, fp, fn, no_truth, rank_one, median_rank, max_rank,
+       sum(fp) OVER (ORDER BY candidates DESC) / nullif(sum(fp) OVER (), 0) AS fp_share_so_far
+FROM sources
+"""
+
+MISSED_MATCH_CAUSES_SQL = AUDIT_CTES + """,
+missed AS (
+  SELECT t.source_primary_key AS s, t.target_primary_key AS t, t.target_entity_id AS e
+  FROM diff WHERE NOT in_prediction AND t.truth_matched
+),
+counted AS (
+  SELECT s, t, e,
+         (SELECT count(*) FROM pred WHERE source_primary_key = s AND s <> '') AS candidates,
+         (SELECT count(*) FROM pred WHERE source_primary_key = s AND s <> '' AND target_entity_id = e) AS entity_candidates,
+         (SELECT count(*) FROM pred WHERE source_primary_key = s AND s <> '' AND target_entity_id = e AND pred_matched)
+           AS entity_matched
+  FROM missed
+)
+SELECT s AS source_primary_key, t AS target_primary_key, e AS target_entity_id,
+       candidates, entity_candidates, entity_matched,
+       CASE WHEN s IS NULL OR s = '' THEN 'no_source_key' WHEN candidates = 0 THEN 'source_unseen'
+            WHEN entity_candidates = 0 THEN 'entity_unseen' WHEN entity_matched = 0 THEN 'entity_not_matched'
+            ELSE 'entity_matched' END AS cause
+FROM counted
+"""
+
+RELEASE_DECISION_AGREEMENT_SQL = AUDIT_CTES + f""",
+releases AS (
+  SELECT model_version AS name, row_number() OVER (ORDER BY min(scored_at), model_version) AS place
+  FROM er_pairs GROUP BY model_version
+),
+decided AS (
+  SELECT source_primary_key AS s, target_primary_key AS t, model_version AS name, {_rule('e')} AS matched,
+         row_number() OVER (PARTITION BY s, t, name ORDER BY {_better('e')}) AS n
+  FROM er_pairs e WHERE source_primary_key <> '' AND target_primary_key <> ''
+),
+placed AS (SELECT * FROM decided JOIN releases USING (name) WHERE n = 1),
+classed AS (
+  SELECT DISTINCT a.s, a.t, a.name AS earlier_release, b.name AS later_release, a.matched = b.matched AS agrees,
+         CASE WHEN b.matched AND r.truth_matched THEN 'TP' WHEN b.matched AND NOT r.truth_matched THEN 'FP'
+              WHEN r.truth_matched THEN 'FN' WHEN NOT r.truth_matched THEN 'TN' END AS error_matrix
+  FROM placed a JOIN placed b ON a.s = b.s AND a.t = b.t AND a.place < b.place
+  LEFT JOIN truth r ON r.source_primary_key = a.s AND r.target_primary_key = a.t
+)
+SELECT earlier_release, later_release, error_matrix, count(*) AS pairs,
+       count(*) FILTER (WHERE agrees) AS agreeing, count(*) FILTER (WHERE agrees) / count(*) AS agreement
+FROM classed GROUP BY ALL
+"""
+
+CURATED_TRUTH_SQL = f"""
+WITH usable AS (
+  SELECT {_C29}, human_review, reviewed_at FROM reviewed_pairs
+  WHERE source_primary_key <> '' AND target_primary_key <> ''
+),
+keys AS (
+  SELECT source_primary_key AS s, target_primary_key AS t, max(reviewed_at) AS last FROM usable GROUP BY ALL
+),
+versions AS (
+  SELECT source_primary_key AS s, target_primary_key AS t, count(*) AS versions
+  FROM (SELECT DISTINCT {_C29}, human_review FROM usable) GROUP BY ALL
+),
+latest AS (
+  SELECT DISTINCT u.*, v.versions FROM usable u
+  JOIN keys k ON u.source_primary_key = k.s AND u.target_primary_key = k.t AND u.reviewed_at IS NOT DISTINCT FROM k.last
+  JOIN versions v ON u.source_primary_key = v.s AND u.target_primary_key = v.t
+)
+SELECT * FROM latest QUALIFY count(*) OVER (PARTITION BY source_primary_key, target_primary_key) = 1
+"""

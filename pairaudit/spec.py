@@ -217,6 +217,13 @@ class AuditSpec:
     # Deviation: "floor" is floor(100 * zeros / labels); "truncate" computes
     # zeros / labels * 100 in floating point and truncates.
     deviation: str = "floor"
+    # What decides between predictions of one key that are equal in rank, score
+    # and scoring time: "digest" (fast) or "fingerprint" (the smallest
+    # unambiguous row fingerprint).
+    tie_break: str = "digest"
+    # Columns of the tables whose names differ from their roles, by role: for
+    # example {"er_score": "similarity", "scored_at": "run_time"}.
+    names: Mapping[str, str] = field(default_factory=dict)
     preset: str = "corrected"
     extra: Mapping[str, object] = field(default_factory=dict)
 
@@ -228,6 +235,12 @@ class AuditSpec:
             raise ValueError(f"unknown tokenizer {self.tokenizer!r}")
         if self.deviation not in ("floor", "truncate"):
             raise ValueError(f"unknown deviation {self.deviation!r}")
+        if self.tie_break not in ("digest", "fingerprint"):
+            raise ValueError(f"unknown tie break {self.tie_break!r}")
+
+    def name_of(self, role: str) -> str:
+        """The tables' name for a column."""
+        return self.names.get(role, role)
 
     @property
     def code_labels(self) -> tuple[str, ...]:

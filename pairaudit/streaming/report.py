@@ -100,7 +100,7 @@ def write_truth_side(truth: DataFrame, exceptions: DataFrame | None, folder: str
 
 def _survivor_updates(stream: DataFrame, spec: AuditSpec) -> DataFrame:
     payload = list(spec.carried(PREDICTION_EXTRA))
-    agg = stream.groupBy(pair_key(spec).alias(PAIR)).agg(best_row(payload), F.expr(f"count(1) AS {ROWS_FOR_KEY}"))
+    agg = stream.groupBy(pair_key(spec).alias(PAIR)).agg(best_row(stream, payload, spec), F.expr(f"count(1) AS {ROWS_FOR_KEY}"))
     return agg.selectExpr(PAIR, *[f"{ident(c, '_best')} AS {ident(c)}" for c in payload], ROWS_FOR_KEY)
 
 

@@ -52,3 +52,21 @@ def assert_same(df, con, sql: str, digits: int = 9) -> None:
         f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:2]}; "
         f"{sum(missing.values())} missing rows, e.g. {list(missing)[:2]}"
     )
+
+
+def copy_without_ties(source: str, target: str) -> str:
+    """Copies a data folder so that rank, score and scoring time choose every survivor.
+
+    Which of several equally good predictions of a key survives is the library's
+    own choice. Here their scoring times are moved apart by microseconds, so
+    reference SQL can name the survivor; repeated rows stay repeats.
+    """
+    con = duck(source)
+    for name in TABLES:
+        con.execute(f"COPY {name} TO '{target}/{name}.parquet' (FORMAT parquet)")
+    con.execute(f"""
+        COPY (SELECT * REPLACE (scored_at + to_microseconds(dense_rank() OVER (
+                  PARTITION BY source_primary_key, target_primary_key, er_rank, er_score, scored_at
+                  ORDER BY to_json(er_pairs))) AS scored_at)
+              FROM er_pairs) TO '{target}/er_pairs.parquet' (FORMAT parquet)""")
+    return target

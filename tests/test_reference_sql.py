@@ -7,7 +7,7 @@ import pytest
 from pairaudit.plans import jobs
 from pairaudit.plans import reference_sql as sql
 
-from compare import assert_same, duck
+from compare import assert_same, copy_without_ties, duck
 
 CASES = {
     "label_predictions": (jobs.label_predictions, sql.LABEL_PREDICTIONS_SQL),
@@ -55,13 +55,18 @@ CASES = {
     "name_tokens_parity": (jobs.name_tokens_ascii, sql.NAME_TOKENS_PARITY_SQL),
     "token_overlap": (jobs.token_overlap, sql.TOKEN_OVERLAP_SQL),
     "token_overlap_parity": (jobs.token_overlap_parity, sql.TOKEN_OVERLAP_PARITY_SQL),
+    "monthly_error_turnover": (jobs.monthly_error_turnover, sql.MONTHLY_ERROR_TURNOVER_SQL),
+    "hub_source_error_profile": (jobs.hub_source_error_profile, sql.HUB_SOURCE_ERROR_PROFILE_SQL),
+    "missed_match_causes": (jobs.missed_match_causes, sql.MISSED_MATCH_CAUSES_SQL),
+    "release_decision_agreement": (jobs.release_decision_agreement, sql.RELEASE_DECISION_AGREEMENT_SQL),
+    "curated_truth": (jobs.curated_truth, sql.CURATED_TRUTH_SQL),
     "rescore_decision_changes": (jobs.rescore_decision_changes, sql.RESCORE_DECISION_CHANGES_SQL),
 }
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def folder(request, data_root):
-    return f"{data_root}/{request.param}"
+def folder(request, data_root, tmp_path_factory):
+    return copy_without_ties(f"{data_root}/{request.param}", str(tmp_path_factory.mktemp(request.param)))
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
