@@ -23,6 +23,8 @@ from pairaudit.llm.secrets import STRONG, secret_spans
 from pairaudit.llm.spans import described
 from pairaudit.llm.tokens import token_counts
 from pairaudit.llm.url_reputation import judge_pages, with_host_and_path
+from pairaudit.llm.warc import read_archives, write_archives
+from pairaudit.session import shared_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -127,3 +129,10 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     shown = with_host_and_path(pages.select("page_id", "url")).select("page_id", number.alias("doc_id"))
     bad = F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
     return judge_pages(pages, shown.join(labels, "doc_id").groupBy("page_id").agg(bad), PAGE_RULES)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every page to WARC archives, reads them back, and describes each record."""
+    archives = shared_folder(spark, "warc")
+    write_archives(read(spark, folder, "pages"), archives)
+    return read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
