@@ -1,25 +1,25 @@
 """Spelling variants: frequent words that differ by one letter, and the form each goes back to.
 
 The words form a trie, kept as a table of edges and searched by joins. A search
-state is a word, the number of its letters read so far and the trie node they
-led to. Every word starts at all nodes of its own path. One letter is then left
-out, or read as another, and from there on the letters have to fit exactly. The
-frontier of states moves through the trie level by level, each level joined with
-the edge table: states without a fitting edge end there, and those that reach the
-end of a word have found a neighbour.
+state is a word, the near word it may lead to, and how many letters of that one
+the trie is known to hold. Every word starts at all nodes of its own path. One
+letter is then left out, or read as another that the trie has there, and from
+there on the letters have to fit exactly. The frontier of states moves through the
+trie level by level, each level joined with the edge table: states without a
+fitting edge end there, and those that come to the end of a word have found a
+neighbour.
 
 A level covers a power of two of letters, the longest first, so that a word of n
-letters needs log2(n) levels and not n. An edge may therefore span several
-letters, and one edge table holds three kinds of steps: reading letters,
-and reading any letter first, which is where a replaced letter is found.
+letters needs log2(n) levels and not n. An edge therefore spans several letters;
+it is stored as a hash of its node's path and its own letters. A second kind of
+edge reads any one letter before them, which is where replaced letters are found.
 Inserted letters need no search of their own: they are left out of the other word.
-
-Nodes are 64-bit hashes of the letters above them. Words found at the end are
-compared letter by letter, so a collision can't add a wrong neighbour.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,28 +42,34 @@ def _stride(letters: str) -> str:
     return f"CASE WHEN {letters} > 0 THEN CAST(shiftleft(1, CAST(floor(log2({letters})) AS INT)) AS INT) ELSE 0 END"
 
 
-def _steps(words: DataFrame) -> DataFrame:
-    """Each word at each of its trie nodes: ``at`` letters read, ``node``, and ``left`` to read."""
-    places = words.selectExpr("word", "n", "char_length(word) AS size", "explode(sequence(0, char_length(word))) AS at")
-    return places.selectExpr("word", "n", "at", "xxhash64(left(word, at)) AS node", "size - at AS left")
+def _edge(word: str, at: str, stride: str, skipped: int = 0) -> str:
+    """Hash of the edge from a word's first ``at`` letters over ``stride`` letters, after ``skipped`` of any kind."""
+    return f"xxhash64({skipped}, left({word}, {at}), substring({word}, {at} + {skipped} + 1, {stride}))"
 
 
-def _edge_key(node: str, start: str, stride: str) -> str:
-    """Hash of a node and the ``stride`` letters of the word after the first ``start``."""
-    return f"xxhash64({node}, substring(word, {start} + 1, {stride}))"
+def _places(words: DataFrame, last: str) -> DataFrame:
+    """Each word at each of its trie nodes: ``at`` letters read, and ``left`` to read."""
+    return words.selectExpr("word", "n", f"explode(sequence(0, {last})) AS at").withColumn("left", F.expr("char_length(word) - at"))
 
 
-def _frontier(steps: DataFrame, edges: DataFrame) -> DataFrame:
-    """States after the one edit and the first exact letters."""
-    # Of a run of equal letters only the last is left out: each gives the same word.
+def _edited(words: DataFrame, exact: DataFrame) -> DataFrame:
+    """States after the one edit and the letters of the first stride."""
     stride = _stride("left - 1")
-    states = steps.where("left > 0").selectExpr(
-        "word", "n", "at", "substring(word, at + 1, 1) AS letter",
-        "substring(word, at + 1, 1) != substring(word, at + 2, 1) AS may_drop",
-        f"{stride} AS stride", f"{_edge_key('node', 'at + 1', stride)} AS key",
+    places = _places(words, "char_length(word) - 1")
+    any_first = places.selectExpr(
+        f"{_edge('word', 'at', stride, 1)} AS key", "substring(word, at + 1, 1) AS letter"
+    ).repartition("key").distinct()
+    replaced = places.selectExpr("word", "n", "at", f"{_edge('word', 'at', stride, 1)} AS key").join(any_first, "key")
+    replaced = replaced.where("letter != substring(word, at + 1, 1)").selectExpr(
+        "word", "n", "concat(left(word, at), letter, substring(word, at + 2)) AS near", "at + 1 AS at"
+    )
+    # Of a run of equal letters only the last is left out: each gives the same word.
+    dropped = places.where("substring(word, at + 1, 1) != substring(word, at + 2, 1)").selectExpr(
+        "word", "n", "concat(left(word, at), substring(word, at + 2)) AS near", "at"
     )
-    found = states.join(edges, "key").where("CASE WHEN other IS NULL THEN may_drop ELSE other != letter END")
-    return found.selectExpr("word", "n", "at + 1 + stride AS at", "child AS node")
+    first = _stride("char_length(near) - at")
+    dropped = dropped.withColumn("key", F.expr(_edge("near", "at", first))).join(exact.select("key").distinct(), "key", "left_semi")
+    return replaced.unionByName(dropped.drop("key")).selectExpr("word", "n", "near", f"at + {first} AS at")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -73,27 +79,22 @@ def near_words(words: DataFrame) -> DataFrame:
     ``(word, near, near_n)``, every pair in both directions.
     """
     checkpoint_root(words.sparkSession)
-    steps = _steps(words)
-    exact = steps.selectExpr(
-        f"{_stride('left')} AS stride", f"{_edge_key('node', 'at', _stride('left'))} AS key",
-        f"xxhash64(left(word, at + {_stride('left')})) AS child",
+    exact = _places(words, "char_length(word)").selectExpr(
+        f"{_stride('left')} AS stride", f"{_edge('word', 'at', _stride('left'))} AS key"
     ).distinct().checkpoint()
-    any_first = steps.where("left > 0").selectExpr(
-        f"{_edge_key('node', 'at + 1', _stride('left - 1'))} AS key", "substring(word, at + 1, 1) AS other",
-        f"xxhash64(left(word, at + 1 + {_stride('left - 1')})) AS child",
-    ).distinct()
-    edges = exact.selectExpr("key", "CAST(NULL AS STRING) AS other", "child").unionByName(any_first)
-    frontier = _frontier(steps, edges).checkpoint()
+    # States that a level leaves alone stay where they are written.
+    frontier = [_edited(words, exact).checkpoint()]
     longest = words.agg(F.max(F.char_length("word"))).first()[0] or 0
     # After the first stride fewer letters are left than it covered.
     for level in reversed(range(max(longest.bit_length() - 1, 0))):
         stride = 1 << level
-        waiting = f"(char_length(word) - at) & {stride} != 0"
-        moving = frontier.where(waiting).withColumn("key", F.expr(_edge_key("node", "at", str(stride))))
-        moved = moving.join(exact.where(f"stride = {stride}"), "key").selectExpr("word", "n", f"at + {stride} AS at", "child AS node")
-        frontier = frontier.where(f"NOT ({waiting})").unionByName(moved).checkpoint()
-    ends = words.selectExpr("xxhash64(word) AS node", "word AS near", "n AS near_n")
-    pairs = frontier.join(ends, "node").where("levenshtein(word, near, 1) = 1")
+        waiting = f"(char_length(near) - at) & {stride} != 0"
+        moving = reduce(DataFrame.unionByName, [part.where(waiting) for part in frontier])
+        moving = moving.withColumn("key", F.expr(_edge("near", "at", str(stride))))
+        moved = moving.join(exact.where(f"stride = {stride}"), "key", "left_semi").selectExpr("word", "n", "near", f"at + {stride} AS at")
+        frontier = [part.where(f"NOT ({waiting})") for part in frontier] + [moved.checkpoint()]
+    ended = reduce(DataFrame.unionByName, frontier).select("word", "n", "near")
+    pairs = ended.join(words.selectExpr("word AS near", "n AS near_n"), "near")
     one_way = pairs.select("word", "near", "near_n")
     # Leaving out a letter finds the shorter word; this is the way back.
     back = pairs.where("char_length(near) < char_length(word)").selectExpr("near AS word", "word AS near", "n AS near_n")

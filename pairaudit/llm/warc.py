@@ -156,23 +156,27 @@ def write_archives(
     copies = stored.where(F.octet_length("payload") >= REVISIT_BYTES).groupBy("digest").agg(
         F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")
     )
-    # Only repeated content is joined, on its digest; the pages themselves stay in place
-    # as long as Spark finds the list of repeated digests small enough to send around.
-    repeated = copies.where("n > 1 AND first IS NOT NULL").select("digest", "first").checkpoint()
-    # Hashing the id too keeps one repeated page from filling the whole sample.
-    chosen = stored.select(F.xxhash64("page_id", "digest").alias("place"), F.substring("payload", 1, SAMPLE_BYTES).alias("sample"))
-    chosen = chosen.orderBy("place").limit(SAMPLE_PAGES)
-    dictionary = train_dictionary(sorted({bytes(r["sample"]) for r in chosen.select("sample").collect()}))
+    # Written as a table, the list of repeated content has a known size: Spark sends a
+    # short one to all tasks, and the pages themselves needn't be shuffled to meet it.
+    base = folder.rstrip("/")
+    copies.where("n > 1 AND first IS NOT NULL").select("digest", "first").write.parquet(f"{base}/repeated")
+    repeated = spark.read.parquet(f"{base}/repeated")
+    # The places alone are sorted; hashing the id too keeps one page from filling the sample.
+    placed = stored.select(F.xxhash64("page_id", "digest").alias("place"), F.substring("payload", 1, SAMPLE_BYTES).alias("sample"))
+    places = placed.select("place").distinct().orderBy("place").limit(SAMPLE_PAGES)
+    last = places.agg(F.max("place")).first()[0]
+    chosen = placed.where(F.col("place") <= F.lit(last)).dropDuplicates(["place"]).select("sample")
+    dictionary = train_dictionary(sorted({bytes(r["sample"]) for r in chosen.collect()}))
     records = stored.join(repeated, "digest", "left").select(
         "page_id", "url", "digest", "payload", F.expr("CASE WHEN NOT (page_id <=> first) THEN first END AS refers_to")
     )
-    root = _local_uri(folder.rstrip("/"))
+    root = _local_uri(base)
     when = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     system, path = fs.FileSystem.from_uri(f"{root}/archives")
     system.create_dir(path, recursive=True)
     index = records.mapInArrow(_writer(f"{root}/archives", dictionary, when, archive_bytes), INDEX_SCHEMA)
-    index.write.parquet(f"{folder.rstrip('/')}/index")
-    return spark.read.parquet(f"{folder.rstrip('/')}/index")
+    index.write.parquet(f"{base}/index")
+    return spark.read.parquet(f"{base}/index")
 
 
 def _fields(reader: io.BufferedReader) -> dict[str, str]:
@@ -236,6 +240,6 @@ def read_archives(spark: SparkSession, folder: str, batch_bytes: int = 16 << 20)
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.parquet(f"{folder.rstrip('/')}/index").groupBy("file").agg(F.count(F.lit(1)).alias("records"))
-    # One file a task, as far as there are tasks.
-    return files.repartition("file").select("file").mapInArrow(read, RECORD_SCHEMA)
+    files = spark.read.parquet(f"{folder.rstrip('/')}/index").select("file").distinct()
+    # As many tasks as archives: given a number, Spark doesn't merge the small list into one task.
+    return files.repartition(max(files.count(), 1)).mapInArrow(read, RECORD_SCHEMA)
