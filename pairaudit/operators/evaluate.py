@@ -44,17 +44,19 @@ def class_count_columns(cls: Column) -> list[Column]:
     ]
 
 
-def precision_recall_f1(frame: DataFrame) -> DataFrame:
-    """One row: confusion counts, precision, recall and F1."""
-    counts = classified(frame).agg(*class_count_columns(F.col("error_matrix")))
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+def quality_metrics(tp: Column, fp: Column, fn: Column) -> dict[str, Column]:
+    """Precision, recall and F1 of confusion counts; NULL where the denominator is 0."""
     precision = _ratio(tp, tp + fp)
     recall = _ratio(tp, tp + fn)
     f1 = F.when(precision + recall > 0, 2 * precision * recall / (precision + recall))
-    return counts.select(
-        "tp", "tn", "fp", "fn", "no_truth",
-        precision.alias("precision"), recall.alias("recall"), f1.alias("f1"),
-    )
+    return {"precision": precision, "recall": recall, "f1": f1}
+
+
+def precision_recall_f1(frame: DataFrame) -> DataFrame:
+    """One row: confusion counts, precision, recall and F1."""
+    counts = classified(frame).agg(*class_count_columns(F.col("error_matrix")))
+    metrics = quality_metrics(F.col("tp"), F.col("fp"), F.col("fn"))
+    return counts.select("tp", "tn", "fp", "fn", "no_truth", *[m.alias(name) for name, m in metrics.items()])
 
 
 def error_matrix_by(frame: DataFrame, column: str, share: bool = False) -> DataFrame:

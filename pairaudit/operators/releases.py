@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairaudit.functions.rules import rule_sql
 from pairaudit.functions.sql import ident
 from pairaudit.operators.dedupe import SURVIVOR_ORDER_SQL, tie_break_sql
+from pairaudit.operators.evaluate import classified, quality_metrics
 from pairaudit.operators.labels import PAIR, pair_key_sql
+from pairaudit.operators.reconcile import P, side_name
 from pairaudit.operators.verdicts import ANY_MATCHED, class_flags_sql, truth_verdicts, usable_keys_sql
 from pairaudit.spec import CORRECTED, AuditSpec
 
@@ -70,3 +72,36 @@ def release_decision_agreement(
         F.expr("coalesce(sum(pairs) FILTER (WHERE agrees), 0L) AS agreeing"),
         F.expr("coalesce(sum(pairs) FILTER (WHERE agrees), 0L) / sum(pairs) AS agreement"),
     )
+
+
+def release_metric_confidence(frame: DataFrame, spec: AuditSpec = CORRECTED, release: str = "model_version") -> DataFrame:
+    """Precision, recall and F1 per release, each with its standard error.
+
+    ``frame`` carries the survivor's ``release``. Pairs of one source record
+    depend on each other, so errors come from leaving out one source at a time
+    (the jackknife). A source's influence depends only on its three counts, so
+    sources with equal counts are one row with a weight, and a release has few of
+    them however many sources it scored.
+    """
+    source = side_name(P, spec.key_columns[0])
+    rows = classified(frame).where("error_matrix IS NOT NULL")
+    classes = {c: F.count_if(F.col("error_matrix") == c.upper()).alias(c) for c in ("tp", "fp", "fn")}
+    per_source = rows.groupBy(F.col(side_name(P, release)).alias(release), F.col(source).alias("source")).agg(*classes.values())
+    alike = per_source.groupBy(release, *classes).agg(F.count(F.lit(1)).alias("sources"))
+    whole = Window.partitionBy(release)
+    totals = {c: F.sum(F.col(c) * F.col("sources")).over(whole) for c in classes}
+    all_of_them = quality_metrics(*totals.values())
+    without = quality_metrics(*[total - F.col(c) for c, total in totals.items()])
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), all_of_them[m].alias("value"), without[m].alias("v")) for m in without])
+    each = alike.select(release, "sources", metrics.alias("metrics")).select(release, "sources", F.inline("metrics"))
+    same = Window.partitionBy(release, "metric")
+    mean = F.sum(F.col("v") * F.col("sources")).over(same) / F.sum("sources").over(same)
+    spread = each.withColumn("square", F.pow(F.col("v") - mean, 2) * F.col("sources"))
+    return spread.groupBy(release, "metric").agg(
+        F.first("value").alias("value"),
+        F.sum("sources").alias("sources"),
+        F.expr(
+            "CASE WHEN sum(sources) > 1 AND count(v) = count(1) AND count(value) = count(1)"
+            " THEN sqrt((sum(sources) - 1) / sum(sources) * sum(square)) END AS standard_error"
+        ),
+    )

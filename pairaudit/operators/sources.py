@@ -103,3 +103,37 @@ def missed_match_causes(
         "WHEN entity_candidates = 0 THEN 'entity_unseen' WHEN entity_matched = 0 THEN 'entity_not_matched' "
         "ELSE 'entity_matched' END AS cause",
     )
+
+
+def entity_assignment_audit(
+    predictions: DataFrame, truth: DataFrame, exceptions: DataFrame | None, spec: AuditSpec = CORRECTED
+) -> DataFrame:
+    """Whether each source record is assigned to the entities that truth expects.
+
+    Which target record led to an entity doesn't matter. ``outcome`` is the first
+    that applies: ``no_truth``, ``none`` (neither side has an entity), ``missed``,
+    ``unexpected``, ``correct``, ``wrong`` (nothing in common) or ``partial``.
+    """
+    source, entity = spec.key_columns[0], spec.entity_column
+    found = decided_survivors(predictions, [entity], spec).selectExpr(
+        ident(source), f"CASE WHEN {PRED_MATCHED} THEN {ident(entity)} END AS entity", "false AS expected"
+    )
+    wanted = decided_truth(truth, exceptions, [entity], spec).selectExpr(
+        f"{PAIR}.{ident(source)} AS {ident(source)}", f"CASE WHEN {TRUTH_MATCHED} THEN {ident(entity)} END AS entity", "true AS expected"
+    )
+    entities = found.unionByName(wanted).where(f"{ident(source)} != ''").groupBy(source, "entity").agg(
+        F.expr("bool_or(NOT expected) AS predicted"), F.expr("bool_or(expected) AS expected")
+    )
+    counts = entities.groupBy(source).agg(
+        F.expr("count_if(entity IS NOT NULL AND predicted) AS predicted_entities"),
+        F.expr("count_if(entity IS NOT NULL AND expected) AS expected_entities"),
+        F.expr("count_if(entity IS NOT NULL AND predicted AND expected) AS shared_entities"),
+        F.expr("bool_or(expected) AS has_truth"),
+    )
+    return counts.selectExpr(
+        ident(source), "predicted_entities", "expected_entities", "shared_entities",
+        "CASE WHEN NOT has_truth THEN 'no_truth' WHEN predicted_entities + expected_entities = 0 THEN 'none' "
+        "WHEN predicted_entities = 0 THEN 'missed' WHEN expected_entities = 0 THEN 'unexpected' "
+        "WHEN shared_entities = predicted_entities AND shared_entities = expected_entities THEN 'correct' "
+        "WHEN shared_entities = 0 THEN 'wrong' ELSE 'partial' END AS outcome",
+    )

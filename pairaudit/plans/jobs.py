@@ -20,14 +20,18 @@ from pairaudit.functions.tokens import name_tokens, names_agree
 from pairaudit.operators import labels as L
 from pairaudit.operators import reconcile as R
 from pairaudit.operators.dedupe import dedupe_predictions as _dedupe
+from pairaudit.operators import causes as K
 from pairaudit.operators import clusters as C
 from pairaudit.operators import columns as W
 from pairaudit.operators import diagnose as D
 from pairaudit.operators import evaluate as E
+from pairaudit.operators import evidence as O
+from pairaudit.operators import implied as I
 from pairaudit.operators import models as M
 from pairaudit.operators import history as H
 from pairaudit.operators import profiles as Q
 from pairaudit.operators import releases as X
+from pairaudit.operators import repair as Z
 from pairaudit.operators import reviews as V
 from pairaudit.operators import sources as U
 from pairaudit.operators import tuning as N
@@ -686,3 +690,69 @@ def exchange_frames(spark: SparkSession, data_dir: str, output: str | None = Non
         back = read_result(spark, f"{out}/{side}", tagged.schema)
         sides.append(W.strip_tags(back, [tag]).select(F.lit(side).alias("side"), "*"))
     return sides[0].unionByName(sides[1])
+
+
+def wrong_decision_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per false positive and false negative, the score or rank whose difference from truth caused it."""
+    t = PairTables(spark, data_dir)
+    return K.wrong_decision_causes(t.predictions, t.truth, t.exceptions)
+
+
+def entity_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each source record is assigned to the entities that truth expects."""
+    t = PairTables(spark, data_dir)
+    return U.entity_assignment_audit(t.predictions, t.truth, t.exceptions)
+
+
+def release_metric_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per matcher release, with standard errors."""
+    return X.release_metric_confidence(_decisions(spark, data_dir, "model_version"))
+
+
+def implied_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Reviews of open pairs that follow from existing ones.
+
+    They are written to ``output``, and the reviews that contradict a group of
+    joined records to ``<output>-contradictions``. Without ``output``, both go to a
+    new folder under the checkpoint folder.
+    """
+    t = PairTables(spark, data_dir)
+    out = (output or shared_folder(spark, "implied-reviews")).rstrip("/")
+    found = I.implied_reviews(t.predictions, t.truth)
+    write_result(found.implied, out)
+    write_result(found.contradictions, f"{out}-contradictions")
+    return read_result(spark, out, found.implied.schema)
+
+
+def missing_key_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rows with incomplete keys, completed from other rows that show the same record.
+
+    Each table's repaired rows are written with all their columns to
+    ``<output>-<table>``, ready for the audit, and the others to
+    ``<output>-<table>-quarantine``. Without ``output``, they go to new folders
+    under the checkpoint folder.
+    """
+    t = PairTables(spark, data_dir)
+    out = (output or shared_folder(spark, "repaired-keys")).rstrip("/")
+    tables = {"er_pairs": t.predictions, "reviewed_pairs": t.truth}
+    reports = []
+    for name, rows in Z.repair_keys(tables).items():
+        write_result(rows, f"{out}-{name}-all")
+        done = read_result(spark, f"{out}-{name}-all", rows.schema)
+        write_result(done.where("repaired").select(*tables[name].columns), f"{out}-{name}")
+        write_result(done.where("NOT repaired").select(*tables[name].columns), f"{out}-{name}-quarantine")
+        reports.append(done.select(
+            F.lit(name).alias("table_name"), *CORRECTED.key_columns, "source_candidates", "target_candidates", "repaired"
+        ))
+    return reports[0].unionByName(reports[1])
+
+
+def disputed_value_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which value a record's other pairs support, where prediction and truth differ."""
+    t = PairTables(spark, data_dir)
+    return O.disputed_value_evidence(_difference_frame(spark, data_dir), [t.predictions, t.truth])
+
+
+def unscored_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source and target records that look like one person but were never scored as a pair."""
+    return O.unscored_lookalikes(PairTables(spark, data_dir).predictions)
