@@ -19,6 +19,7 @@ from pairaudit.functions.sql import string
 from pairaudit.operators.labels import PRED_MATCHED, RULE_MATCHED, TRUTH_MATCHED
 from pairaudit.operators.reconcile import ERROR_CLASS_SQL as ERROR_CLASS_SQL_REF
 from pairaudit.operators.reconcile import IN_P, IN_T, P, T, error_matrix_class, in_prediction, side_name, side_ref
+from pairaudit.session import checkpoint_root
 from pairaudit.spec import CORRECTED, SCORE_COLUMNS, MatchRule
 
 CLASSES = ("TP", "TN", "FP", "FN")
@@ -181,12 +182,13 @@ def best_score_threshold(frame: DataFrame) -> DataFrame:
     score = F.col(f"{P}__er_score")
     rank1 = F.coalesce(F.col(f"{P}__er_rank") == 1, F.lit(False))
     truth = F.col(f"{T}__{TRUTH_MATCHED}")
-    per_score = (
-        rows.where(score.isNotNull())
-        .groupBy(score.alias("threshold"))
-        .agg(_count_if(rank1 & truth).alias("d_tp"), _count_if(rank1 & ~truth).alias("d_fp"))
-    )
-    truth_total = rows.select(_count_if(truth)).scalar()
+    checkpoint_root(frame.sparkSession)
+    # One row per score, NULL included: all further steps read this small table.
+    counts = rows.groupBy(score.alias("threshold")).agg(
+        _count_if(rank1 & truth).alias("d_tp"), _count_if(rank1 & ~truth).alias("d_fp"), _count_if(truth).alias("wanted")
+    ).checkpoint()
+    truth_total = counts.select(F.coalesce(F.sum("wanted"), F.lit(0))).scalar()
+    per_score = counts.where("threshold IS NOT NULL").drop("wanted")
     cum = running_totals(per_score, "threshold", ["d_tp", "d_fp"], descending=True)
     scored = cum.select(
         "threshold",

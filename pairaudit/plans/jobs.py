@@ -312,21 +312,17 @@ def validation_result_export(
 
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: input rows, survivor keys, truth rows and the four outcome counts."""
-    t = PairTables(spark, data_dir)
     frame = _difference_frame(spark, data_dir)
-    outcome = R.outcome_sql(frame)
-    counts = frame.selectExpr(f"{outcome} AS outcome").agg(
-        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("matched", "mismatched", "extra", "missing")]
-    )
-    prediction_rows = t.predictions.select(F.count(F.lit(1))).scalar()
-    truth_rows = t.truth.select(F.count(F.lit(1))).scalar()
-    prediction_keys = R.decided_survivors(t.predictions).select(F.count(F.lit(1))).scalar()
-    return counts.select(
-        prediction_rows.alias("prediction_rows"),
-        prediction_keys.alias("prediction_keys"),
-        truth_rows.alias("truth_rows"),
-        "matched", "mismatched", "extra", "missing",
-    )
+    outcomes = ("matched", "mismatched", "extra", "missing")
+    rows = frame.selectExpr(R.PAIR, f"{R.side_ref(R.P, R.ROWS_FOR_KEY)} AS rows", f"{R.outcome_sql(frame)} AS outcome")
+    # A key has one survivor but can have several truth rows.
+    keys = rows.groupBy(R.PAIR).agg(F.max("rows").alias("rows"), *[F.count_if(F.col("outcome") == o).alias(o) for o in outcomes])
+    truth_rows = PairTables(spark, data_dir).truth.select(F.count(F.lit(1))).scalar()
+    return keys.agg(
+        F.expr("coalesce(sum(rows), 0L) AS prediction_rows"),
+        F.expr("count(rows) AS prediction_keys"),
+        *[F.expr(f"coalesce(sum({o}), 0L) AS {o}") for o in outcomes],
+    ).select("prediction_rows", "prediction_keys", truth_rows.alias("truth_rows"), *outcomes)
 
 
 # -- decision quality --------------------------------------------------------
