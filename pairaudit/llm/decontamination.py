@@ -192,4 +192,8 @@ def benchmark_hits(
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, one_in: int = 20) -> DataFrame:
     """The documents that are not contaminated, with all their columns; no shuffle."""
-    return _scanned(docs, benchmark, "text", "item_id", WINDOW).where(~_is_contaminated(one_in)).select(docs.columns)
+    # The scan adds columns of its own, so the documents' columns go by number meanwhile.
+    numbered = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    text = numbered.columns[docs.columns.index("text")]
+    clean = _scanned(numbered, benchmark, text, "item_id", WINDOW).where(~_is_contaminated(one_in))
+    return clean.select(numbered.columns).toDF(*docs.columns)

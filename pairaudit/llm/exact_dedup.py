@@ -63,4 +63,4 @@ def without_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """The documents that stay, with all their columns."""
     groups = duplicate_groups(docs, id_column, text_column)
     dropped = groups.where(~F.col("kept")).select(F.col(id_column).alias("_dropped"))
-    return docs.join(dropped, docs[id_column] == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, docs[id_column] == dropped["_dropped"], "left_anti")

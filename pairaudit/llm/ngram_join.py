@@ -363,4 +363,4 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of every near-duplicate group, with all columns."""
     groups = near_duplicate_groups(docs)
     dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")

@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairaudit.llm.spans import with_spans
+from pairaudit.llm.spans import any_near, in_chunks, with_spans
 from pairaudit.session import checkpoint_root
 
 ROUNDS = 12
@@ -81,7 +81,8 @@ def _is_phone(span: Column) -> Column:
 
 
 def _overlaps(span: Column, others: str) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+    start, end = span["start"], span["end"]
+    return any_near(f"{others}_chunks", start, end, lambda o: (o["start"] < end) & (start < o["end"]))
 
 
 def _vote(condition: Column, against: Column | None = None) -> Column:
@@ -94,7 +95,6 @@ def _labelled(name: str) -> Column:
 
     def label(span: Column) -> Column:
         value, size = span["value"], F.char_length(_digits(span["value"]))
-        before = F.substring(F.col("_text"), F.greatest(span["start"] - CONTEXT + 1, F.lit(1)), F.least(span["start"], F.lit(CONTEXT)))
         if name in EXACT:
             pattern = F.lit(1)
         elif name == "number":
@@ -108,7 +108,7 @@ def _labelled(name: str) -> Column:
             F.lit(name).alias("kind"),
             pattern.alias("pattern"),
             gazetteer.alias("gazetteer"),
-            _vote(before.rlike(f"(?i){CONTEXT_WORDS}")).alias("context"),
+            _vote(span["part"].rlike(f"(?i){CONTEXT_WORDS}")).alias("context"),
             F.concat(F.lit(name[0]), F.least(size, F.lit(20)).cast("string")).alias("form"),
         )
 
@@ -120,10 +120,12 @@ def candidate_spans(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     rows = docs.select(
         F.col(id_column).alias("_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("_text")
     )
-    found = with_spans(rows, "_text", PATTERNS)
+    found = with_spans(rows, "_text", PATTERNS, before=CONTEXT)
     valid = {"ip": _is_ip, "card": _is_card, "phone": _is_phone}
     found = found.withColumns({name: F.filter(name, test) for name, test in valid.items()})
 
+    found = found.withColumns({f"{name}_chunks": in_chunks(name) for name in EXACT})
+
     def is_new(span: Column) -> Column:
         clash = _overlaps(span, "email")
         for name in EXACT[1:]:

@@ -214,4 +214,4 @@ def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the model accepts, with all their columns."""
     judged = judge_quality(docs, labels)
     rejected = judged.where(~F.col("accepted")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(rejected, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    return docs.join(rejected, docs["doc_id"] == rejected["_dropped"], "left_anti")

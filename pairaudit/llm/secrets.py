@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairaudit.llm.spans import with_spans
+from pairaudit.llm.spans import any_near, in_chunks, with_spans
 
 SCOPE = 300
 MIN_SECRET = 12
@@ -35,11 +35,13 @@ STRONG = ("assign", "access", "hex")
 
 def _near(span: Column, others: str) -> Column:
     """Whether any of the other spans lies within the scope."""
-    return F.exists(others, lambda o: (o["start"] < span["end"] + SCOPE) & (span["start"] < o["end"] + SCOPE))
+    start, end = span["start"] - SCOPE, span["end"] + SCOPE
+    return any_near(f"{others}_chunks", start, end, lambda o: (o["start"] < end) & (start < o["end"]))
 
 
 def _inside(span: Column, others: str) -> Column:
-    return F.exists(others, lambda o: (o["start"] <= span["start"]) & (span["end"] <= o["end"]))
+    inside = lambda o: (o["start"] <= span["start"]) & (span["end"] <= o["end"])
+    return any_near(f"{others}_chunks", span["start"], span["end"], inside)
 
 
 def _kind(name: str, rank: int) -> Column:
@@ -65,9 +67,11 @@ def secret_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     )
     found = with_spans(rows, "_text", PATTERNS).drop("_text")
     found = found.withColumn("assign", F.filter("assign", lambda s: F.char_length(s["part"]) >= MIN_SECRET))
+    found = found.withColumns({f"{name}_chunks": in_chunks(name) for name in STRONG})
     found = found.withColumn(
         "key", F.filter("key", lambda s: _near(s, "access") & ~_inside(s, "assign") & ~_inside(s, "hex"))
     )
+    found = found.withColumn("key_chunks", in_chunks("key"))
     found = found.withColumn(
         "endpoint",
         F.filter("endpoint", lambda s: _near(s, "access") & (_near(s, "key") | _near(s, "assign") | _near(s, "hex"))),

@@ -87,3 +87,18 @@ def test_kneser_ney_sums_to_one(spark):
             2 ** threes.get(context * 128 + c, rests.get(context, 0.0) + twos[context % 128 * 128 + c]) for c in range(128)
         ]
         assert sum(chances) == pytest.approx(1, abs=1e-6)
+
+
+def test_next_word_chances_are_probabilities(spark):
+    """The chances of all known words and of the end add up to at most 1."""
+    import zlib
+
+    held = (i for i in range(10**6) if zlib.crc32(str(i).encode()) % 10 == 0)
+    trained = (i for i in range(10**6) if zlib.crc32(str(i).encode()) % 10)
+    words = ["red", "green", "blue", "grey"]
+    rows = [(next(trained), f"{a} {b}") for a in words for b in words for _ in range(20)]
+    single = {next(held): text for text in ["", *words]}
+    docs = spark.createDataFrame([(i, t, None) for i, t in [*rows, *single.items()]], "doc_id long, text string, lang string")
+    score = {single[r.doc_id]: r.score for r in context_mixing.score_documents(docs).collect() if r.doc_id in single}
+    chances = [10 ** (score[w] - score[""]) for w in words]
+    assert 0.9 < sum(chances) + 10 ** score[""] <= 1
