@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairaudit.functions.sql import ident, string
@@ -15,16 +15,12 @@ from pairaudit.operators.verdicts import usable_keys_sql
 from pairaudit.spec import CORRECTED, AuditSpec
 
 
-def _shown_values(pairs: DataFrame, spec: AuditSpec) -> DataFrame:
-    """``(column_name, record, other, value)``: each attribute that a pair's row shows of either record."""
+def _records(pairs: DataFrame, spec: AuditSpec) -> DataFrame:
+    """``(side, record, other, *ATTRIBUTES)``: both records of each pair's row, with the attributes it shows of them."""
     entries = []
     for side, other in zip(SIDES, reversed(SIDES)):
-        for attribute in ATTRIBUTES:
-            column = f"{side}_{attribute}"
-            entries.append(
-                f"struct({string(column)} AS column_name, {side}_primary_key AS record, "
-                f"{other}_primary_key AS other, {ident(column)} AS value)"
-            )
+        values = ", ".join(f"{ident(f'{side}_{a}')} AS {ident(a)}" for a in ATTRIBUTES)
+        entries.append(f"struct('{side}' AS side, {side}_primary_key AS record, {other}_primary_key AS other, {values})")
     return pairs.where(usable_keys_sql(spec)).selectExpr("inline(array(" + ", ".join(entries) + "))")
 
 
@@ -36,23 +32,32 @@ def disputed_value_evidence(frame: DataFrame, tables: list[DataFrame], spec: Aud
     support both. Pairs are counted per record and value before they meet the
     disputes, so the pairs of a hub record are never joined with each other. Each
     dispute's own pair is among those counted, for both values, and is taken off.
+
+    Rows travel to their record whole, and only there split into the disputed
+    attributes: that moves each row once per side, not once per attribute.
     """
     attributes = [f"{s}_{a}" for s in SIDES for a in ATTRIBUTES]
-    record = "CASE WHEN startswith(column_name, 'source_') THEN source_primary_key ELSE target_primary_key END"
-    disputes = column_value_diff(frame, spec).where(usable_keys_sql(spec) + f" AND column_name IN {tuple(attributes)}").withColumn(
-        "record", F.expr(record)
+    side = "CASE WHEN startswith(column_name, 'source_') THEN 'source' ELSE 'target' END"
+    disputes = column_value_diff(frame, spec).where(usable_keys_sql(spec) + f" AND column_name IN {tuple(attributes)}")
+    disputes = disputes.withColumn("side", F.expr(side)).withColumn(
+        "record", F.expr("CASE WHEN side = 'source' THEN source_primary_key ELSE target_primary_key END")
     )
-    asked = disputes.select("column_name", "record").distinct()
-    shown = reduce(DataFrame.unionByName, [_shown_values(t, spec) for t in tables])
-    shown = shown.join(asked, ["column_name", "record"], "left_semi").distinct()
-    support = shown.groupBy("column_name", "record", "value").agg(F.count(F.lit(1)).alias("pairs"))
-    everyone = shown.select("column_name", "record", "other").distinct().groupBy("column_name", "record").agg(
-        F.expr("count(1) - 1 AS other_pairs")
+    asked = disputes.groupBy("side", "record").agg(F.collect_set("column_name").alias("asked"))
+    shown = ", ".join(f"struct(concat(side, {string('_' + a)}) AS column_name, {ident(a)} AS value)" for a in ATTRIBUTES)
+    rows = reduce(DataFrame.unionByName, [_records(t, spec) for t in tables]).join(asked, ["side", "record"])
+    rows = rows.selectExpr(
+        "side", "record", "other", f"inline(filter(array({shown}), shown -> array_contains(asked, shown.column_name)))"
+    ).distinct()
+    # One row of each pair stands for the pair, the others for further values it shows.
+    pair = Window.partitionBy("side", "record", "column_name", "other").orderBy("value")
+    support = rows.withColumn("first", F.row_number().over(pair) == 1).groupBy("side", "record", "column_name", "value").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if("first").alias("firsts")
     )
+    everyone = support.groupBy("column_name", "record").agg(F.expr("sum(firsts) - 1 AS other_pairs"))
     found = disputes.join(everyone, ["column_name", "record"])
-    for side in ("prediction", "truth"):
-        named = support.selectExpr("column_name AS _c", "record AS _r", "value AS _v", f"pairs - 1 AS {side}_support")
-        found = found.join(named, F.expr(f"column_name = _c AND record = _r AND {side}_value <=> _v")).drop("_c", "_r", "_v")
+    for named_side in ("prediction", "truth"):
+        named = support.selectExpr("column_name AS _c", "record AS _r", "value AS _v", f"pairs - 1 AS {named_side}_support")
+        found = found.join(named, F.expr(f"column_name = _c AND record = _r AND {named_side}_value <=> _v")).drop("_c", "_r", "_v")
     return found.selectExpr(
         *[ident(k) for k in spec.key_columns], "column_name", "prediction_value", "truth_value",
         "other_pairs", "prediction_support", "truth_support",

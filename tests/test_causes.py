@@ -8,12 +8,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from pairaudit.operators import evidence
 from pairaudit.operators.causes import RULE_INPUTS
 from pairaudit.operators.repair import ATTRIBUTES
 from pairaudit.operators.reconcile import audit_frame
 from pairaudit.plans import jobs
 from pairaudit.sources.tables import PairTables
-from pairaudit.spec import COMPARED_COLUMNS
+from pairaudit.spec import COMPARED_COLUMNS, CORRECTED
 
 from test_reviews import _matches
 
@@ -183,6 +184,15 @@ def test_disputed_value_evidence(spark, folder):
     assert Counter(map(tuple, jobs.disputed_value_evidence(spark, folder).collect())) == want
 
 
+def test_evidence_moves_rows_once_per_side(spark, folder):
+    """Each usable row goes to its two records whole, not once for each of the 16 attributes."""
+    pairs = PairTables(spark, folder).predictions
+    usable = [r for r in _rows(pairs) if r[KEYS[0]] and r[KEYS[1]]]
+    moved = evidence._records(pairs, CORRECTED)
+    assert moved.columns == ["side", "record", "other", *ATTRIBUTES]
+    assert moved.count() == 2 * len(usable)
+
+
 def test_unscored_lookalikes(spark, folder):
     rows = _rows(PairTables(spark, folder).predictions)
     tokens = {r.name: set(r.tokens) for r in jobs.name_tokens_letters(spark, folder).collect()} | {None: set()}
