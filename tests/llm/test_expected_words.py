@@ -69,6 +69,15 @@ def test_outcomes_match_plain_counts():
         assert (found.state >> expected_words.RECENT).tolist() == want_counts
 
 
+def test_contexts_do_not_depend_on_stretches(monkeypatch):
+    word = np.random.default_rng(3).integers(0, 1 << 32, 40).astype(np.uint32)
+    position = np.concatenate([np.arange(23), np.arange(17)]).astype(np.int32)
+    whole = expected_words.contexts(word, position, 6)
+    for size in (1, 2, 7):
+        monkeypatch.setattr(expected_words, "STRETCH", size)
+        assert (expected_words.contexts(word, position, 6) == whole).all()
+
+
 def test_trust_follows_outcomes():
     came, missed = np.zeros(expected_words.STATES), np.zeros(expected_words.STATES)
     came[::2], missed[::2], came[1::2], missed[1::2] = 10, 90, 90, 10

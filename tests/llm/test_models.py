@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import glob
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import plain
 from odd_texts import table, texts_of
 from pairaudit.llm import context_mixing, quality, queries
+from pairaudit.session import checkpoint_root
 
 
 @pytest.mark.parametrize("source", ["odd", "small", "empty"])
@@ -102,3 +106,15 @@ def test_next_word_chances_are_probabilities(spark):
     score = {single[r.doc_id]: r.score for r in context_mixing.score_documents(docs).collect() if r.doc_id in single}
     chances = [10 ** (score[w] - score[""]) for w in words]
     assert 0.9 < sum(chances) + 10 ** score[""] <= 1
+
+
+def test_stored_blocks_are_read_one_at_a_time(spark):
+    """A task's blocks of text don't share a row group, which would be held in memory whole."""
+    root = checkpoint_root(spark)
+    before = set(glob.glob(f"{root}/blocks-*"))
+    docs = spark.range(0, 25_000, 1, 1).selectExpr("id AS doc_id", "'a b' AS text", "'en' AS lang")
+    context_mixing.score_documents(docs)
+    (folder,) = set(glob.glob(f"{root}/blocks-*")) - before
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{folder}/*.parquet")]
+    assert sum(f.num_rows for f in files) > 1
+    assert all(f.num_row_groups == f.num_rows for f in files)
