@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pairaudit.llm import running_words
-from pairaudit.llm.expected_words import running_text
+from pairaudit.llm import context_mixing, running_words
+from pairaudit.llm.expected_words import packed, running_text
 
 
 def _block(texts: list[str], held: list[bool]) -> dict:
@@ -55,3 +55,16 @@ def test_words_before_decide(mixer):
     after_red, after_blue = _chances(mixer, "grey red grey", 2), _chances(mixer, "green blue grey", 2)
     assert after_red[_group("green")] > 0.5 > 0.1 > after_red[_group("grey")]
     assert after_blue[_group("grey")] > 0.5 > 0.1 > after_blue[_group("red")]
+
+
+def test_words_of_a_block_are_passed_on_in_small_batches(monkeypatch):
+    """A block's dictionary doesn't become one large row, and keeps places and counts."""
+    monkeypatch.setattr(context_mixing, "REQUESTS", 2)
+    words, train = ["", "the", "é", "then", "a"], np.arange(5 * context_mixing.LANGUAGES).reshape(-1, 5)
+    text = "".join(f"{w} " for w in words).encode()
+    stored = {"block": 7, "words": pa.compress(text, "zstd", asbytes=True), "letters": len(text), "train": packed(train)}
+    batches = list(context_mixing._requests(iter([pa.RecordBatch.from_pylist([stored])])))
+    assert [b.num_rows for b in batches] == [2, 2, 1]
+    found = pa.Table.from_batches(batches)
+    assert found.column("word").to_pylist() == words and found.column("place").to_pylist() == list(range(5))
+    assert [found.column(n).to_pylist() for n in context_mixing.COUNTS] == train.tolist()
